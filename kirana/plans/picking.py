@@ -292,3 +292,10 @@ SELECT picker, CAST(picked_at + INTERVAL 330 MINUTE AS DATE) AS day, count(*) AS
        min(picked_at) AS first_pick, max(picked_at) AS last_pick
 FROM subs GROUP BY ALL
 """
+
+CONTAINER_STATE_SQL = _FOLDED + """
+SELECT h.container, h.destination, h.sk_block, h.picker, h.session,
+       (SELECT count(*) FROM lines l WHERE l.container = h.container) AS lines,
+       (SELECT count(*) FROM validated v WHERE v.container = h.container AND v.status <> 'accepted') AS rejected
+FROM heads h
+"""
