@@ -698,3 +698,58 @@ FROM billing_docs
 WHERE creation >= TIMESTAMP '2024-01-09 18:30:00' AND creation < TIMESTAMP '2024-01-11 18:30:00'
 GROUP BY doctype, is_return, docstatus
 """
+
+
+# ---------------------------------------------------------------- the whole correction run
+
+def correction_documents(corrections: DataFrame) -> DataFrame:
+    """One row per new document with its header fields and its lines as an array, so both
+    documents of every pair, headers and lines, are written in one write."""
+    line = F.struct("source_line", "item_code", "qty", "rate", "retail_rate", "amount")
+    return corrections.groupBy("doc_name", "kind", "original", "source_kind", "customer").agg(
+        F.sum("amount").cast("decimal(28,2)").alias("total"),
+        F.array_sort(F.collect_list(line)).alias("lines"))
+
+
+def run_price_correction(spark: SparkSession, t: Tables, out: str, window: Window = AUDIT_WINDOW) -> DataFrame:
+    """Audit, build correcting pairs, and write them under ``out``; safe to rerun.
+
+    Originals already in the ledger (or whose documents were written by a run that
+    stopped before its ledger entry) are skipped, so nothing is corrected twice.
+    Writes ``documents`` (append), ``rejects`` (lines without a list price), ``ledger``
+    (append) and ``summary``; returns the originals corrected by this run.
+    """
+    from kirana.session import cut_lineage, path_exists
+    import uuid
+    run_id = uuid.uuid4().hex
+    inv = audit_invoice_prices(t.billing_docs, t.billing_lines, t.item_prices, window).withColumn(
+        "source_kind", F.lit("invoice"))
+    cn = audit_credit_note_prices(t.billing_docs, t.billing_lines, t.item_prices, window).withColumn(
+        "source_kind", F.lit("credit_note"))
+    audited = cut_lineage(inv.unionByName(cn))
+    done = None
+    for part in ("ledger", "documents"):
+        if path_exists(spark, f"{out}/{part}"):
+            seen = spark.read.parquet(f"{out}/{part}").select("original")
+            done = seen if done is None else done.unionByName(seen)
+    todo = audited if done is None else audited.join(done.distinct().withColumnRenamed("original", "parent"),
+                                                     "parent", "left_anti")
+    todo = cut_lineage(todo)
+    corr = corrections_with_kind(todo.where(F.col("source_kind") == "invoice"),
+                                 todo.where(F.col("source_kind") == "credit_note"))
+    docs = cut_lineage(correction_documents(corr).withColumn("run_id", F.lit(run_id)))
+    docs.write.mode("append").parquet(f"{out}/documents")
+    todo.where(F.col("status") == "no_price").withColumn("run_id", F.lit(run_id)) \
+        .write.mode("append").parquet(f"{out}/rejects")
+    written = spark.read.parquet(f"{out}/documents").where(F.col("run_id") == run_id)
+    lines = written.select("original", "source_kind", "customer", "kind", F.inline("lines"))
+    originals = per_original(lines).withColumn("run_id", F.lit(run_id))
+    originals.write.mode("append").parquet(f"{out}/ledger")
+    result = spark.read.parquet(f"{out}/ledger").where(F.col("run_id") == run_id).drop("run_id")
+    correction_summary(result).write.mode("overwrite").parquet(f"{out}/summary/run_id={run_id}")
+    return result
+
+
+def run_price_correction_run(spark: SparkSession, root: str) -> DataFrame:
+    from kirana.session import new_run_dir
+    return run_price_correction(spark, Tables(spark, root), new_run_dir(spark, "price_correction"))

@@ -36,3 +36,19 @@ KV_EXPORT_ROUND_TRIP_SQL = "SELECT * FROM app_variants"
 
 REPLICATE_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS \"table\", count(*) AS rows_written FROM {name}" for name in TABLES if name != "picks")
+
+
+def delivery_stats(acks: DataFrame) -> DataFrame:
+    """Per delivery run: successes (status 200), failures, the failed keys in send order,
+    the mean latency, and the number of replies per status."""
+    from pyspark.sql import functions as F
+    failed = F.col("status") != 200
+    per_status = acks.groupBy("run", "status").agg(F.count(F.lit(1)).alias("n")).groupBy("run").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col("status").cast("string"), "n"))))
+        .alias("replies_by_status"))
+    stats = acks.groupBy("run").agg(
+        F.count_if(~failed).alias("successes"), F.count_if(failed).alias("failures"),
+        F.transform(F.array_sort(F.collect_list(F.when(failed, F.struct("seq", "key")))), lambda x: x["key"])
+        .alias("failed_keys"),
+        F.avg("seconds").cast("decimal(18,6)").alias("mean_seconds"))
+    return stats.join(per_status, "run")

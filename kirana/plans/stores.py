@@ -123,10 +123,3 @@ SELECT id, role, arg_min(name, store_id) FILTER (WHERE name IS NOT NULL) AS name
        count(DISTINCT store_id) AS stores
 FROM p GROUP BY id, role
 """
-
-REASSIGN_STORES_SQL = _PEOPLE + """
-SELECT id AS partner_id, arg_min(name, store_id) FILTER (WHERE name IS NOT NULL AND name <> '') AS name,
-       CASE WHEN bool_or(role = 'AM') THEN 'AM' ELSE 'SAE' END AS role,
-       list_sort(list_distinct(list(store_id))) AS stores
-FROM p GROUP BY id
-"""

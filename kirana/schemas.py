@@ -69,9 +69,18 @@ KEYED_TABLES = {name: [schema.fields[0].name] for name, schema in TABLES.items()
                 ("product_details", "stock_warehouse", "picks")}
 
 # Files exchanged with people and other systems; every CSV has a header row.
-STOCK_REVERSAL_FILE = _st(("item_code", S), ("qty", QTY))               # by position
-CATEGORY_MAPPING_FILE = _st(("product_code", S), ("category", S))       # by position
+# A file's row order is not observable once it is split over tasks, so files whose rules
+# depend on order ("the last row wins") carry their row number in a ``seq`` column.
+STOCK_REVERSAL_FILE = _st(("item_code", S), ("qty", QTY), ("seq", L))   # by position
+CATEGORY_MAPPING_FILE = _st(("product_code", S), ("category", S), ("seq", L))  # by position
 BUNDLE_FILE = _st(("id", S), ("product_id", S), ("bundle_qty", S))      # by name; bundle_qty parsed later
 ORDER_LINES_FILE = _st(("store", S), ("order_id", S), ("product_id", S), ("quantity", S))  # by position
 ROSTER_FILE = _st(("store_name", S), ("store_id", S), ("am", S), ("am_ph", S), ("am_id", S),
                   ("sae", S), ("sae_ph", S), ("sae_id", S))              # by name
+
+RULES = _st(("productLevel", S), ("locationLevel", S), ("maxLimit", T.StructType([T.StructField("value", L)])))
+ISSUES = _st(("name", S), ("raised_by", S), ("product_id", S), ("subject", S))
+ORDER_LINES = _st(("store", S), ("order_id", S), ("product_id", S), ("requestedQuantity", L), ("stockOrderType", S))
+ITEM_REQUESTS = _st(("name", S), ("product_code", S), ("picking_status", S), ("picklist_name", S),
+                    ("tr_category", S), ("destination", S))
+ACKS = _st(("run", S), ("seq", L), ("key", S), ("status", I), ("seconds", T.DecimalType(18, 6)))
