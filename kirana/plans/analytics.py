@@ -130,53 +130,63 @@ def weekly_demand_forecast(docs: DataFrame, lines: DataFrame, items: DataFrame,
                            horizon: int = FORECAST_WEEKS, spans=LEVEL_SPANS) -> DataFrame:
     """Forecast the last ``horizon`` complete weeks from the weeks before them.
 
-    The model is a level: the mean weekly quantity of a product over its last ``s``
-    training weeks, missing weeks counting as 0. The span ``s`` is learned by backtesting
-    on the training weeks: each candidate forecasts the last ``horizon`` training weeks
-    from the weeks before them, and the span with the least total absolute error over
-    all products wins (span 1 is the repeat-last-week forecast, so the choice never does
-    worse than it on the backtest). Everything is a per-product aggregate joined with
-    one-row tables; no product-by-week grid is built.
+    Each candidate model forecasts a flat level per product from its last ``s`` training
+    weeks, missing weeks counting as 0: the mean, or the lower median (which minimises
+    absolute error and is 0 for products sold in fewer than half of the weeks). The
+    candidate is learned by backtesting on the training weeks: each one forecasts the
+    last ``horizon`` training weeks from the weeks before them, and the one with the
+    least total absolute error over all products is used for the test weeks. Span 1 is
+    the repeat-last-week forecast, so the choice never does worse than it on the backtest.
+
+    Per product only the last ``horizon + max(spans)`` weeks are kept, as a small map from
+    week to quantity; candidate levels and backtest errors are array expressions on it,
+    so no product-by-week grid is built and nothing beyond a bounded list is collected.
     """
     wk = weekly_demand(docs, lines, items)
     # Start of the last complete week: the data runs up to its latest local creation.
     latest = F.convert_timezone(F.lit("UTC"), F.lit("Asia/Kolkata"), F.col("_max") + F.expr("INTERVAL 1 MICROSECOND"))
     bounds = wk.agg(F.max("_last").alias("_max")).select(
         F.date_sub(F.date_trunc("week", latest).cast("date"), 7).alias("last_week"))
-    # t = weeks before the first test week's predecessor: t < 0 test weeks, t >= 0 training
-    # (t = 0 the last training week).
+    # t = weeks before the first test week: t < 0 test weeks, t >= 0 training (0 = the last).
     wk = (wk.drop("_last").crossJoin(F.broadcast(bounds))
           .withColumn("t", (F.datediff(F.col("last_week"), F.col("week_start")) / 7).cast("int") - horizon))
-    train = wk.where(F.col("t") >= 0)
     spans = sorted(set(spans))
-
-    def mean_over(lo: int, s: int):
-        inside = (F.col("t") >= lo) & (F.col("t") < lo + s)
-        return F.coalesce(F.sum(F.when(inside, F.col("qty"))), F.lit(0.0)) / F.lit(float(s))
-
-    per_product = (train.groupBy("product").agg(
-        F.sum("qty").alias("train_total"),
-        *[mean_over(horizon, s).alias(f"v{s}") for s in spans],   # level seen by the backtest
-        *[mean_over(0, s).alias(f"f{s}") for s in spans])          # level used for the forecast
-        .where(F.col("train_total") > 0))
-    actual = train.where(F.col("t") < horizon).groupBy("product", "t").agg(F.sum("qty").alias("a"))
-    seen = actual.groupBy("product").agg(F.count(F.lit(1)).alias("seen"))
-    # Weeks with quantity contribute |level - actual|; the other validation weeks |level|.
-    with_qty = per_product.join(actual, "product").groupBy().agg(
-        *[F.sum(F.abs(F.col(f"v{s}") - F.col("a"))).alias(f"e{s}") for s in spans])
-    without = per_product.join(seen, "product", "left").groupBy().agg(
-        *[F.sum(F.abs(F.col(f"v{s}")) * (F.lit(horizon) - F.coalesce(F.col("seen"), F.lit(0))))
-          .alias(f"m{s}") for s in spans])
-    scores = with_qty.crossJoin(without).select(F.array(*[
-        F.struct((F.coalesce(F.col(f"e{s}"), F.lit(0.0)) + F.coalesce(F.col(f"m{s}"), F.lit(0.0))).alias("err"),
-                 F.lit(s).alias("span")) for s in spans]).alias("c"))
-    best = scores.select(F.array_min("c")["span"].alias("span"))
-    level = F.coalesce(*[F.when(F.col("span") == s, F.col(f"f{s}")) for s in spans])
+    depth = horizon + max(spans)
+    recent = F.when((F.col("t") >= 0) & (F.col("t") < depth), F.struct("t", "qty"))
+    per_product = (wk.where(F.col("t") >= 0).groupBy("product")
+                   .agg(F.sum("qty").alias("train_total"),
+                        F.map_from_entries(F.collect_list(recent)).alias("m"))
+                   .where(F.col("train_total") > 0))
+
+    def week(i):
+        return F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0))
+
+    def window_values(lo: int, s: int):
+        return F.transform(F.sequence(F.lit(lo), F.lit(lo + s - 1)), week)
+
+    def level(kind: str, lo: int, s: int):
+        vals = window_values(lo, s)
+        if kind == "mean":
+            return F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(s))
+        return F.element_at(F.array_sort(vals), (s + 1) // 2)
+
+    candidates = [(k, s) for s in spans for k in ("mean", "median")]
+    actual = window_values(0, horizon)
+
+    def backtest_error(k, s):
+        v = level(k, horizon, s)
+        return F.aggregate(actual, F.lit(0.0), lambda acc, a: acc + F.abs(v - a))
+
+    scores = per_product.agg(*[F.sum(backtest_error(k, s)).alias(f"e_{k}_{s}") for k, s in candidates])
+    best = scores.select(F.array_min(F.array(*[
+        F.struct(F.col(f"e_{k}_{s}").alias("err"), F.lit(i).alias("i")) for i, (k, s) in enumerate(candidates)]))
+        ["i"].alias("choice"))
+    forecast = F.coalesce(*[F.when(F.col("choice") == i, level(k, 0, s)) for i, (k, s) in enumerate(candidates)])
     weeks = F.transform(F.sequence(F.lit(0), F.lit(horizon - 1)),
                         lambda i: F.date_sub(F.col("last_week"), (F.lit(horizon - 1) - i) * 7))
     return (per_product.crossJoin(F.broadcast(best)).crossJoin(F.broadcast(bounds))
             .select("product", F.explode(weeks).alias("week_start"),
-                    F.greatest(level, F.lit(0.0)).alias("forecast_qty")))
+                    F.greatest(forecast, F.lit(0.0)).alias("forecast_qty")))
 
 
 def forecast_quality(docs: DataFrame, lines: DataFrame, items: DataFrame, forecast: DataFrame) -> DataFrame:
