@@ -26,7 +26,8 @@ LATE_AFTER = "2 hours"       # a submission received later than this after picki
 def read_picks_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
                       glob: str | None = None) -> DataFrame:
     """The pick submissions in the folder ``path`` (files matching ``glob``, if given) as a
-    stream, with an explicit schema. New files are picked up in name order."""
+    stream, with an explicit schema. Files are taken in arrival (modification time) order,
+    so producers must deliver them in seq order."""
     reader = spark.readStream.schema(TABLES["picks"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
