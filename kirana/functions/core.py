@@ -103,6 +103,43 @@ def leading_int(text) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def receipt_fields(text) -> Column:
+    """Fields of a pipe-separated document receipt: ``name`` is the first field and
+    ``total`` the last word of the third, as a decimal (null when unreadable). The split
+    is literal: ``split`` would read the pipe as a regular-expression alternation."""
+    t = _c(text)
+    third = F.split_part(t, F.lit("|"), F.lit(3))
+    last_word = F.element_at(F.split(F.trim(third), r"\s+"), -1)
+    return F.struct(F.split_part(t, F.lit("|"), F.lit(1)).alias("name"),
+                    last_word.try_cast("decimal(18,2)").alias("total"))
+
+
+def map_attribute(json_text, path: list[str], value_tag: str = "S") -> Column:
+    """One nested attribute from every entry of a JSON map of typed attributes, e.g.
+    ``{"k1": {"M": {"itemRequest": {"S": "IR-1"}}}, ...}`` with path ``["M", "itemRequest"]``
+    gives ``["IR-1", ...]``. Parsed by Spark's JSON reader into a map of structs."""
+    from pyspark.sql import types as T
+    leaf: T.DataType = T.StructType([T.StructField(value_tag, T.StringType())])
+    for name in reversed(path):
+        leaf = T.StructType([T.StructField(name, leaf)])
+    parsed = F.from_json(_c(json_text), T.MapType(T.StringType(), leaf))
+
+    def pick(v):
+        for name in path:
+            v = v[name]
+        return v[value_tag]
+    return F.transform(F.map_values(parsed), pick)
+
+
+def patch_json(changed, fields: list[str]) -> Column:
+    """A JSON object holding only the fields named in the array column ``changed``, in the
+    order of ``fields``; a field changed to null is written as null, not dropped."""
+    def member(f: str) -> Column:
+        one = F.to_json(F.struct(F.col(f)), {"ignoreNullFields": "false"})
+        return F.when(F.array_contains(_c(changed), F.lit(f)), F.regexp_extract(one, r"^\{(.*)\}$", 1))
+    return F.concat(F.lit("{"), F.concat_ws(",", *[member(f) for f in fields]), F.lit("}"))
+
+
 # ---------------------------------------------------------------- catalogue
 
 def category_path(cat_2, cat_3) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import local_month, local_window, money, net_of_tax_exact
 from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices
-from kirana.sources import Tables
+from kirana.sources import Tables, write_table
 
 DN, SI = "Delivery Note", "Sales Invoice"
 
@@ -415,8 +415,8 @@ def run_correction_progress(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_reprice_delivery_notes(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return reprice_delivery_notes(t.billing_docs, t.billing_lines, t.item_prices, t.erp_items)
+    from kirana.session import new_run_dir
+    return reprice_delivery_notes_job(spark, Tables(spark, root), new_run_dir(spark, "reprice_delivery_notes"))
 
 
 def run_delivery_note_reprice_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -425,13 +425,13 @@ def run_delivery_note_reprice_totals(spark: SparkSession, root: str) -> DataFram
 
 
 def run_recompute_retail_totals(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return recompute_retail_totals(t.billing_docs, t.billing_lines)
+    from kirana.session import new_run_dir
+    return recompute_retail_totals_job(spark, Tables(spark, root), new_run_dir(spark, "retail_totals"))
 
 
 def run_tcs_reversal_notes(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return tcs_reversal_notes(t.billing_docs, t.stores)
+    from kirana.session import new_run_dir
+    return tcs_reversal_job(spark, Tables(spark, root), new_run_dir(spark, "tcs_reversal"))
 
 
 def run_header_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -750,6 +750,35 @@ def run_price_correction(spark: SparkSession, t: Tables, out: str, window: Windo
     return result
 
 
+# ---------------------------------------------------------------- write jobs
+
+def reprice_delivery_notes_job(spark: SparkSession, t: Tables, out: str, window: Window = REPRICE_WINDOW) -> DataFrame:
+    """Write the next line-table version with every selected note's lines rebuilt, and the
+    lines whose prices move; returns the moved lines as written."""
+    write_table(rebuilt_line_table(t.billing_docs, t.billing_lines, t.item_prices, t.erp_items, window),
+                f"{out}/billing_lines")
+    return write_table(reprice_delivery_notes(t.billing_docs, t.billing_lines, t.item_prices, t.erp_items, window),
+                       f"{out}/moved_lines")
+
+
+def recompute_retail_totals_job(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    """Write the four retail fields back to the invoice headers (a new header version) and
+    the failed invoices separately; returns the recomputed values as written."""
+    res = write_table(recompute_retail_totals(t.billing_docs, t.billing_lines), f"{out}/retail_totals")
+    fields = ["retail_net_total", "retail_total_taxes_and_charges", "retail_grand_total", "retail_discount_amount"]
+    heads = t.billing_docs.join(res.where(F.col("status") == "ok").select("name", *fields), "name", "left")
+    write_table(heads, f"{out}/billing_docs")
+    write_table(res.where(F.col("status") == "failed").select("name"), f"{out}/failed_invoices")
+    return res
+
+
+def tcs_reversal_job(spark: SparkSession, t: Tables, out: str, fy: Window = FY24, label: str = "FY24") -> DataFrame:
+    """Write one draft reversal credit note per store; returns the notes as written."""
+    notes = write_table(tcs_reversal_notes(t.billing_docs, t.stores, fy, label), f"{out}/notes")
+    write_table(tcs_draft_documents(notes), f"{out}/draft_documents")
+    return notes
+
+
 def run_price_correction_run(spark: SparkSession, root: str) -> DataFrame:
     from kirana.session import new_run_dir
     return run_price_correction(spark, Tables(spark, root), new_run_dir(spark, "price_correction"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from kirana.functions import local_date
 from kirana.operators import keep_first, keep_last
-from kirana.sources import Tables
+from kirana.session import new_run_dir
+from kirana.sources import Tables, write_table
 
 DN = "Delivery Note"
 
@@ -162,21 +163,64 @@ def recategorize_requests(requests: DataFrame, mapping: DataFrame) -> DataFrame:
                     F.col("new_category").alias("tr_category")))
 
 
+def reconcile_requests(requests: DataFrame, order_export: DataFrame, path: list[str] | None = None) -> DataFrame:
+    """Item requests (column ``item_request``) that appear in no exported order. Each
+    export row holds one order's lines as a JSON map of typed attributes; the requests
+    are pulled out of every entry, exploded and removed from the list by an anti join."""
+    from kirana.functions import map_attribute
+    in_orders = (order_export.select(F.explode(map_attribute("order_lines", path or ["M", "itemRequest"]))
+                                     .alias("item_request"))
+                 .where(F.col("item_request").isNotNull()).distinct())
+    return requests.join(in_orders, "item_request", "left_anti")
+
+
+# ---------------------------------------------------------------- write jobs
+
+def validate_picks_job(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    """Write every submission's status, and the rejected ones with their reason; accepted
+    plus rejected is the number of distinct submissions."""
+    v = write_table(validate_picks(t.picks, t.erp_items), f"{out}/validated")
+    write_table(v.where(F.col("status") != "accepted").withColumnRenamed("status", "reason"), f"{out}/rejected")
+    return v.select("pick_id", "seq", "container", "status")
+
+
+def container_tables_job(spark: SparkSession, t: Tables, out: str, container_lines_table: DataFrame | None = None):
+    """Upsert the lines that accepted picks create or update into the container line table
+    (keyed by container and item request) and write the container header table."""
+    from kirana.operators import upsert
+    acc = accepted_picks(t.picks, t.erp_items)
+    lines = write_table(container_lines(acc), f"{out}/new_lines")
+    table = lines if container_lines_table is None else upsert(container_lines_table, lines,
+                                                                ["container", "item_request"])
+    write_table(table, f"{out}/container_lines")
+    heads = write_table(container_headers(acc, lines), f"{out}/container_headers")
+    return lines, heads
+
+
+def release_containers_job(spark: SparkSession, t: Tables, out: str, cutoff: str = "2025-03-01 00:00:00"):
+    """Release containers: delete their lines, reset the headers (eight fields nulled,
+    status Free) and write both tables; returns the released containers."""
+    from kirana.operators import delete_matching
+    lines, heads = container_tables_job(spark, t, f"{out}/before")
+    released = write_table(release_containers(heads, cutoff), f"{out}/released")
+    write_table(delete_matching(lines, released, ["container"]), f"{out}/container_lines")
+    full = heads.withColumn("categories_concatenated", F.lit(None).cast("string")) \
+        .withColumn("destination_name", F.lit(None).cast("string"))
+    write_table(released_header_table(full, released), f"{out}/container_headers")
+    return released
+
+
 # ---------------------------------------------------------------- entry points
 
 RELEASE_CUTOFF = "2025-03-01 00:00:00"
 
 
 def run_validate_picks(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return validate_picks(t.picks, t.erp_items).select("pick_id", "seq", "container", "status")
+    return validate_picks_job(spark, Tables(spark, root), new_run_dir(spark, "validate_picks"))
 
 
 def _lines_and_headers(spark: SparkSession, root: str):
-    t = Tables(spark, root)
-    acc = accepted_picks(t.picks, t.erp_items)
-    lines = container_lines(acc)
-    return lines, container_headers(acc, lines)
+    return container_tables_job(spark, Tables(spark, root), new_run_dir(spark, "container_tables"))
 
 
 def run_container_lines_from_picks(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +232,8 @@ def run_container_headers_from_picks(spark: SparkSession, root: str) -> DataFram
 
 
 def run_release_containers(spark: SparkSession, root: str) -> DataFrame:
-    return release_containers(_lines_and_headers(spark, root)[1], RELEASE_CUTOFF)
+    return release_containers_job(spark, Tables(spark, root), new_run_dir(spark, "release_containers"),
+                                  RELEASE_CUTOFF)
 
 
 def run_unshipped_item_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import collect_ordered
-from kirana.sources import Tables
+from kirana.session import new_run_dir
+from kirana.sources import Tables, write_table
+from kirana.sources.outbox import request_body, write_outbox
 
 
 def build_users(stores: DataFrame, role: str = "SAE", country_code: str = "+91") -> DataFrame:
@@ -89,10 +91,33 @@ def stores_as_roster(stores: DataFrame) -> DataFrame:
                          F.col("sae_details.id").alias("sae_id"))
 
 
+# ---------------------------------------------------------------- write jobs
+
+def build_users_job(spark: SparkSession, t: Tables, outbox: str) -> DataFrame:
+    """Write one account-creation request per staff phone number to the outbox."""
+    users = build_users(t.stores)
+    write_outbox(request_body(users, users.columns), outbox, "phone")
+    return users
+
+
+def reassign_stores_job(spark: SparkSession, stores: DataFrame, roster_path: str, out: str) -> DataFrame:
+    """Read a headed roster by column name; write the next stores table with each roster
+    store's area manager and staff member, and each partner's sorted store list (which
+    replaces their previous stores). Returns the partners."""
+    from kirana.schemas import ROSTER_FILE
+    from kirana.sources.files import read_csv
+    res = reassign_stores(read_csv(spark, roster_path, ROSTER_FILE, by="name"))
+    a = res["assignments"]
+    next_stores = (stores.drop("area_manager", "sae_details").join(a, "store_id", "left")
+                   .select(*stores.columns))
+    write_table(next_stores, f"{out}/stores")
+    return write_table(res["partners"], f"{out}/partners")
+
+
 # ---------------------------------------------------------------- entry points
 
 def run_build_users(spark: SparkSession, root: str) -> DataFrame:
-    return build_users(Tables(spark, root).stores)
+    return build_users_job(spark, Tables(spark, root), new_run_dir(spark, "user_outbox"))
 
 
 def run_store_staff_directory(spark: SparkSession, root: str) -> DataFrame:

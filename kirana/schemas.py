@@ -75,6 +75,7 @@ STOCK_REVERSAL_FILE = _st(("item_code", S), ("qty", QTY), ("seq", L))   # by pos
 CATEGORY_MAPPING_FILE = _st(("product_code", S), ("category", S), ("seq", L))  # by position
 BUNDLE_FILE = _st(("id", S), ("product_id", S), ("bundle_qty", S))      # by name; bundle_qty parsed later
 ORDER_LINES_FILE = _st(("store", S), ("order_id", S), ("product_id", S), ("quantity", S))  # by position
+EXPORT_FILE = _st(("order_lines", S))                                   # first column: JSON map per order
 ROSTER_FILE = _st(("store_name", S), ("store_id", S), ("am", S), ("am_ph", S), ("am_id", S),
                   ("sae", S), ("sae_ph", S), ("sae_id", S))              # by name
 

@@ -33,3 +33,10 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the table as written. New table
+    versions go to new paths, so a job never overwrites the data it is reading."""
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
