@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kirana.functions import local_month, local_week_start
 from kirana.plans.billing import SI, price_status
 from kirana.plans.prices import attach_list_prices
+from kirana.session import cut_lineage
 from kirana.sources import Tables
 
 
@@ -142,7 +143,8 @@ def weekly_demand_forecast(docs: DataFrame, lines: DataFrame, items: DataFrame,
     week to quantity; candidate levels and backtest errors are array expressions on it,
     so no product-by-week grid is built and nothing beyond a bounded list is collected.
     """
-    wk = weekly_demand(docs, lines, items)
+    # One row per product and week: far smaller than the lines, and read twice below.
+    wk = cut_lineage(weekly_demand(docs, lines, items))
     # Start of the last complete week: the data runs up to its latest local creation.
     latest = F.convert_timezone(F.lit("UTC"), F.lit("Asia/Kolkata"), F.col("_max") + F.expr("INTERVAL 1 MICROSECOND"))
     bounds = wk.agg(F.max("_last").alias("_max")).select(
@@ -157,6 +159,8 @@ def weekly_demand_forecast(docs: DataFrame, lines: DataFrame, items: DataFrame,
                    .agg(F.sum("qty").alias("train_total"),
                         F.map_from_entries(F.collect_list(recent)).alias("m"))
                    .where(F.col("train_total") > 0))
+    # Scored once for every candidate and read again for the forecast: materialise it.
+    per_product = cut_lineage(per_product)
 
     def week(i):
         return F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0))

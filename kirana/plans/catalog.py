@@ -356,129 +356,34 @@ def mirror_until_converged(alias_info: DataFrame, details: DataFrame, stock: Dat
                            app_variants: DataFrame, run_ts: str = "2025-04-01 00:00:00",
                            max_rounds: int = 10) -> DataFrame:
     """Repeat mirror-and-apply rounds until a round changes nothing; one row of change
-    counts per round. Each round's tables are checkpointed, so the plan does not grow."""
+    counts per round.
+
+    The derived sources are the same in every round and are materialised once; each
+    round's change sets and table versions are checkpointed, so counting them does not
+    recompute the round and the plan does not grow from round to round.
+    """
     from kirana.session import cut_lineage
     spark = alias_info.sparkSession
     ts = F.lit(run_ts).cast("timestamp_ntz")
+    src_products = cut_lineage(derive_products(alias_info))
+    src_variants = cut_lineage(derive_variants(details, stock, alias_info))
     products, variants, rows = app_products, app_variants, []
     for n in range(1, max_rounds + 1):
-        r = mirror_round(alias_info, details, stock, products, variants, ts)
-        pcount = r.product_changes.count()
-        counts = {row["action"]: row["count"] for row in
-                  r.variant_changes.groupBy("action").agg(F.count(F.lit(1)).alias("count")).collect()}
-        row = (n, pcount, counts.get("create", 0), counts.get("update", 0), counts.get("move", 0),
+        pchg = cut_lineage(mirror_products(src_products, products))
+        products = cut_lineage(apply_product_changes(products, pchg, ts))
+        vchg = cut_lineage(mirror_variants(src_variants, variants, products))
+        counts = {r["action"]: r["count"] for r in
+                  vchg.groupBy("action").agg(F.count(F.lit(1)).alias("count")).collect()}
+        row = (n, pchg.count(), counts.get("create", 0), counts.get("update", 0), counts.get("move", 0),
                counts.get("reject", 0))
         rows.append(row)
         if sum(row[1:5]) == 0:
             break
-        products, variants = cut_lineage(r.products), cut_lineage(r.variants)
+        variants = cut_lineage(apply_variant_changes(variants, vchg, ts))
     return spark.createDataFrame(rows, "round int, product_changes bigint, variant_creates bigint, "
                                        "variant_updates bigint, variant_moves bigint, rejects bigint")
 
 
-# ---------------------------------------------------------------- write jobs
-
-RUN_TS = "2025-04-01 00:00:00"
-
-
-def mirror_products_job(spark: SparkSession, t: Tables, out: str, run_ts: str = RUN_TS) -> DataFrame:
-    """Write the product change set and the next app product table (creates upserted,
-    sparse patches applied); returns the change set as written."""
-    chg = write_table(mirror_products(derive_products(t.alias_info), t.app_products), f"{out}/changes")
-    write_table(apply_product_changes(t.app_products, chg, F.lit(run_ts).cast("timestamp_ntz")), f"{out}/app_products")
-    updates = chg.where(F.col("action") == "update").withColumn("body", patch_json("changed", ["name", "brand"]))
-    write_outbox(updates.select(F.col("id").alias("request"), "body"), f"{out}/patch_requests", "request", "body")
-    return chg
-
-
-def mirror_variants_job(spark: SparkSession, t: Tables, out: str, run_ts: str = RUN_TS) -> DataFrame:
-    """Write the variant change set, the rejects (reason unknown_product) and the next app
-    variant table with creates, patches and moves applied; returns the change set."""
-    src = derive_variants(t.product_details, t.stock_warehouse, t.alias_info)
-    chg = write_table(mirror_variants(src, t.app_variants, t.app_products), f"{out}/changes")
-    write_table(chg.where(F.col("action") == "reject").select("erpId", F.lit("unknown_product").alias("reason")),
-                f"{out}/rejects")
-    patches = chg.where(F.col("action").isin("update", "move")).withColumn(
-        "body", patch_json("changed", sorted(VARIANT_FIELDS + ["productId"])))
-    write_outbox(patches.select(F.col("id").alias("request"), "body"), f"{out}/patch_requests", "request", "body")
-    write_table(apply_variant_changes(t.app_variants, chg, F.lit(run_ts).cast("timestamp_ntz")), f"{out}/app_variants")
-    return chg
-
-
-def backlink_items_job(spark: SparkSession, t: Tables, out: str) -> DataFrame:
-    """Write the stale back-links and the next item table with the new ids applied."""
-    links = write_table(backlink_items(t.erp_items, t.app_variants), f"{out}/changes")
-    write_table(apply_backlinks(t.erp_items, links), f"{out}/erp_items")
-    return links
-
-
-def variant_id_crosswalk_job(spark: SparkSession, t: Tables, out: str) -> DataFrame:
-    """Export the crosswalk as one CSV folder with a header row."""
-    walk = variant_id_crosswalk(t.app_variants)
-    write_csv(walk, f"{out}/crosswalk")
-    return walk
-
-
-def set_visibility_flags_job(spark: SparkSession, t: Tables, out: str) -> DataFrame:
-    """Write the products being switched on and the next app product table."""
-    flags = write_table(set_visibility_flags(t.app_products), f"{out}/changes")
-    write_table(apply_patch(t.app_products, flags, ["id"], ["showInApp", "showInAppList"], changed=None),
-                f"{out}/app_products")
-    return flags
-
-
-def bundle_qty_job(spark: SparkSession, app_variants: DataFrame, bundle_path: str, out: str) -> DataFrame:
-    """Read a headed bundle file by column name, write the changed bundle sizes and the next
-    app variant table with only ``bundleQty`` patched."""
-    from kirana.schemas import BUNDLE_FILE
-    from kirana.sources.files import read_csv
-    chg = write_table(bundle_changes(app_variants, read_csv(spark, bundle_path, BUNDLE_FILE, by="name")),
-                      f"{out}/changes")
-    write_table(apply_patch(app_variants, chg.select("id", "bundleQty"), ["id"], ["bundleQty"], changed=None),
-                f"{out}/app_variants")
-    return chg
-
-
-SKU_FIELDS = ["sku_id", "name", "threshold", "sku_type", "barcodes"]
-
-
-def sku_outbox_job(spark: SparkSession, t: Tables, outbox: str, size: int = 1000) -> DataFrame:
-    """Write one JSON body per batch of ``size`` product SKUs to the outbox; batches already
-    recorded as sent are skipped, so a restarted run resumes after the last one.
-    Returns every batch of the feed."""
-    batches = sku_batches(product_sku_feed(t.app_products, t.app_variants), size)
-    batches = write_table(batches, f"{outbox}/_batches/{uuid.uuid4().hex}")
-    write_outbox(batches, outbox, "batch", folder_per_key=True)
-    return batches
-
-
-def product_sku_feed_job(spark: SparkSession, t: Tables, outbox: str) -> DataFrame:
-    sku_outbox_job(spark, t, outbox)
-    return product_sku_feed(t.app_products, t.app_variants)
-
-
-def variant_sku_feed_job(spark: SparkSession, t: Tables, outbox: str) -> DataFrame:
-    """Write one JSON request body per variant SKU into the outbox (skipping SKUs already
-    sent); returns the feed."""
-    feed = variant_sku_feed(t.app_variants, t.app_products)
-    write_outbox(request_body(feed, feed.columns), outbox, "sku_id")
-    return feed
-
-
-def load_catalog_job(spark: SparkSession, t: Tables, out: str) -> DataFrame:
-    """Write the products with their assigned ids, the variants with wave and batch, and
-    the orphans as rejects; returns every variant's placement as written."""
-    placed = write_table(load_catalog(t.alias_info, t.product_details, t.stock_warehouse), f"{out}/placements")
-    products = derive_products(t.alias_info).withColumn("id", stable_id("product", F.col("erpId")))
-    write_table(products, f"{out}/products")
-    variants = one_variant_per_key(derive_variants(t.product_details, t.stock_warehouse, t.alias_info))
-    ok = placed.where(F.col("status") == "ok").select("erpId", "productId", "wave", "batch")
-    write_table(variants.join(ok, "erpId").withColumn("id", stable_id("variant", F.col("erpId"))), f"{out}/variants")
-    write_table(placed.where(F.col("status") == "orphan").select("erpId", "alias", F.lit("orphan").alias("reason")),
-                f"{out}/rejects")
-    return placed
-
-
 # ---------------------------------------------------------------- entry points
 
 def run_derive_products(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ session time zone is UTC, so the casts between the two are exact.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,7 +139,7 @@ def container_state_batch(spark: SparkSession, batch: DataFrame, items: DataFram
               .when(after & ~F.col("sk_block").eqNullSafe(F.col("block0")), F.lit("block"))
               .when(F.col("item_fail").isNotNull(), F.col("item_fail"))
               .otherwise(F.lit("accepted")))
-    v = j.withColumn("status", status)
+    v = j.withColumn("status", status).persist(StorageLevel.MEMORY_AND_DISK)  # read by four writes below
     acc = v.where(F.col("status") == "accepted")
     prior_lines = _prior(spark, f"{out}/lines", batch_id, LINE_SCHEMA)
     new_lines = (acc.select("container", "item_request").distinct()
@@ -150,6 +151,7 @@ def container_state_batch(spark: SparkSession, batch: DataFrame, items: DataFram
     new_lines.write.mode("overwrite").parquet(f"{out}/lines/{part}")
     heads.write.mode("overwrite").parquet(f"{out}/heads/{part}")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected/{part}")
+    v.unpersist()
 
 
 def start_container_state(spark: SparkSession, source: str, items: DataFrame, out: str, checkpoint: str,
