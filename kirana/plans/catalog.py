@@ -202,6 +202,22 @@ def variant_key_check(app_variants: DataFrame) -> DataFrame:
             .select("id", "erpId", "expected"))
 
 
+def duplicate_catalog_keys(app_products: DataFrame) -> DataFrame:
+    """App products sharing an erpId: each duplicate row with the id the mirror treats as
+    current (latest createdAt, ties by greatest id) and whether it is that row."""
+    keyed = app_products.where(F.col("erpId").isNotNull())
+    dup = keyed.groupBy("erpId").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    winner = current_products(keyed).select("erpId", F.col("id").alias("current_id"))
+    return (keyed.select("erpId", "id", "name", "createdAt").join(dup, "erpId").join(winner, "erpId")
+            .withColumn("is_current", F.col("id") == F.col("current_id")))
+
+
+def orphan_variants(app_variants: DataFrame, app_products: DataFrame) -> DataFrame:
+    """App variants whose productId names no app product."""
+    return (app_variants.join(app_products.select(F.col("id").alias("productId")), "productId", "left_anti")
+            .select("id", "productId", "erpId", "barcode", "mrp"))
+
+
 # ---------------------------------------------------------------- bulk attribute updates
 
 def set_visibility_flags(app_products: DataFrame) -> DataFrame:
@@ -386,6 +402,15 @@ def mirror_until_converged(alias_info: DataFrame, details: DataFrame, stock: Dat
 
 # ---------------------------------------------------------------- entry points
 
+def run_duplicate_catalog_keys(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_catalog_keys(Tables(spark, root).app_products)
+
+
+def run_orphan_variants(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orphan_variants(t.app_variants, t.app_products)
+
+
 def run_derive_products(spark: SparkSession, root: str) -> DataFrame:
     return derive_products(Tables(spark, root).alias_info)
 
@@ -605,3 +630,16 @@ SELECT erpId, alias, productId, CASE WHEN productId IS NULL THEN 'orphan' ELSE '
        CAST(wave AS INTEGER) AS wave, CAST(f + (slot - 1) // 600 + 1 AS INTEGER) AS batch
 FROM v3 JOIN wo USING (wave)
 """
+
+DUPLICATE_CATALOG_KEYS_SQL = """
+WITH k AS (SELECT * FROM app_products WHERE erpId IS NOT NULL),
+d AS (SELECT erpId, count(*) AS copies FROM k GROUP BY erpId HAVING count(*) > 1),
+w AS (SELECT erpId, arg_max(id, (createdAt, id)) AS current_id FROM k GROUP BY erpId)
+SELECT k.erpId, k.id, k.name, k.createdAt, d.copies, w.current_id, k.id = w.current_id AS is_current
+FROM k JOIN d USING (erpId) JOIN w USING (erpId)
+"""
+
+ORPHAN_VARIANTS_SQL = """
+SELECT id, productId, erpId, barcode, mrp FROM app_variants v
+WHERE NOT EXISTS (SELECT 1 FROM app_products p WHERE p.id = v.productId)
+"""

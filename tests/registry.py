@@ -6,6 +6,9 @@ from kirana.streaming import jobs as streams
 WITH_SQL = {
     "resolve_line_prices": (prices.run_resolve_line_prices, prices.RESOLVE_LINE_PRICES_SQL),
     "current_price_list": (prices.run_current_price_list, prices.CURRENT_PRICE_LIST_SQL),
+    "store_price_overrides": (prices.run_store_price_overrides, prices.STORE_PRICE_OVERRIDES_SQL),
+    "duplicate_catalog_keys": (catalog.run_duplicate_catalog_keys, catalog.DUPLICATE_CATALOG_KEYS_SQL),
+    "orphan_variants": (catalog.run_orphan_variants, catalog.ORPHAN_VARIANTS_SQL),
     "audit_invoice_prices": (billing.run_audit_invoice_prices, billing.AUDIT_INVOICE_PRICES_SQL),
     "audit_credit_note_prices": (billing.run_audit_credit_note_prices, billing.AUDIT_CREDIT_NOTE_PRICES_SQL),
     "correct_invoices": (billing.run_correct_invoices, billing.CORRECT_INVOICES_SQL),
