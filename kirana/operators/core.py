@@ -59,7 +59,7 @@ def split_rejects(df: DataFrame, checks: Sequence[tuple[str, Column]],
 def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The next version of ``target``: rows whose key appears in ``rows`` are replaced whole,
     new keys are added, all other rows stay."""
-    kept = target.join(rows.select(*keys), list(keys), "left_anti")
+    kept = target.join(rows.select(*keys), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(rows.select(*target.columns))
 
 
@@ -91,7 +91,7 @@ def delete_matching(target: DataFrame, keys: DataFrame, on: Sequence[str], pred:
     ``pred``, a condition on the target row (all listed rows when it is omitted)."""
     listed = keys.select(*on).distinct()
     if pred is None:
-        return target.join(listed, list(on), "left_anti")
+        return target.join(listed, list(on), "left_anti").select(*target.columns)
     flagged = target.join(listed.withColumn("_listed", F.lit(True)), list(on), "left")
     doomed = F.coalesce(F.col("_listed"), F.lit(False)) & F.coalesce(pred, F.lit(False))
     return flagged.where(~doomed).select(*target.columns)
