@@ -7,15 +7,19 @@ are sales invoices with ``is_return = 1``); their lines are ``billing_lines``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions import local_month, local_window, money, net_of_tax_exact
+from kirana.operators import running_totals
 from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices
+from kirana.session import cut_lineage, new_run_dir, path_exists
 from kirana.sources import Tables, write_table
 
+
 DN, SI = "Delivery Note", "Sales Invoice"
 
 
@@ -184,7 +188,6 @@ def excess_by_customer(originals: DataFrame) -> DataFrame:
 def correction_progress(originals: DataFrame) -> DataFrame:
     """Position, count and running excess and lines of each original within its kind,
     in ascending original order (ranges of the order are ranked in parallel)."""
-    from kirana.operators.ordering import running_totals
     out = running_totals(originals, by=["source_kind"], order=["original"],
                          sums={"excess_billed": "cumulative_excess", "lines": "cumulative_lines"},
                          position="position", count="n")
@@ -354,7 +357,6 @@ def delivery_to_invoice_lag(docs: DataFrame) -> DataFrame:
     """Per local month of submitted delivery notes: notes, invoiced notes and the lower
     median of hours to the first invoice. The median is the exact lower median, taken by
     ranking lags inside ranges of (month, lag) rather than buffering a month in one task."""
-    from kirana.operators.ordering import running_totals
     notes = docs.where((F.col("doctype") == DN) & (F.col("docstatus") == 1)).select("name", "creation")
     first_inv = (docs.where((F.col("doctype") == SI) & (F.col("docstatus") == 1) & (F.col("is_return") == 0))
                  .groupBy(F.col("delivery_challan").alias("name")).agg(F.min("creation").alias("inv_at")))
@@ -415,7 +417,6 @@ def run_correction_progress(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_reprice_delivery_notes(spark: SparkSession, root: str) -> DataFrame:
-    from kirana.session import new_run_dir
     return reprice_delivery_notes_job(spark, Tables(spark, root), new_run_dir(spark, "reprice_delivery_notes"))
 
 
@@ -425,12 +426,10 @@ def run_delivery_note_reprice_totals(spark: SparkSession, root: str) -> DataFram
 
 
 def run_recompute_retail_totals(spark: SparkSession, root: str) -> DataFrame:
-    from kirana.session import new_run_dir
     return recompute_retail_totals_job(spark, Tables(spark, root), new_run_dir(spark, "retail_totals"))
 
 
 def run_tcs_reversal_notes(spark: SparkSession, root: str) -> DataFrame:
-    from kirana.session import new_run_dir
     return tcs_reversal_job(spark, Tables(spark, root), new_run_dir(spark, "tcs_reversal"))
 
 
@@ -719,8 +718,6 @@ def run_price_correction(spark: SparkSession, t: Tables, out: str, window: Windo
     Writes ``documents`` (append), ``rejects`` (lines without a list price), ``ledger``
     (append) and ``summary``; returns the originals corrected by this run.
     """
-    from kirana.session import cut_lineage, path_exists
-    import uuid
     run_id = uuid.uuid4().hex
     inv = audit_invoice_prices(t.billing_docs, t.billing_lines, t.item_prices, window).withColumn(
         "source_kind", F.lit("invoice"))
@@ -780,5 +777,4 @@ def tcs_reversal_job(spark: SparkSession, t: Tables, out: str, fy: Window = FY24
 
 
 def run_price_correction_run(spark: SparkSession, root: str) -> DataFrame:
-    from kirana.session import new_run_dir
     return run_price_correction(spark, Tables(spark, root), new_run_dir(spark, "price_correction"))

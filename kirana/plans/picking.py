@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.functions import local_date
-from kirana.operators import keep_first, keep_last
+from kirana.functions import local_date, map_attribute
+from kirana.operators import delete_matching, keep_first, keep_last, upsert
 from kirana.session import new_run_dir
 from kirana.sources import Tables, write_table
 
@@ -167,7 +167,6 @@ def reconcile_requests(requests: DataFrame, order_export: DataFrame, path: list[
     """Item requests (column ``item_request``) that appear in no exported order. Each
     export row holds one order's lines as a JSON map of typed attributes; the requests
     are pulled out of every entry, exploded and removed from the list by an anti join."""
-    from kirana.functions import map_attribute
     in_orders = (order_export.select(F.explode(map_attribute("order_lines", path or ["M", "itemRequest"]))
                                      .alias("item_request"))
                  .where(F.col("item_request").isNotNull()).distinct())
@@ -187,7 +186,6 @@ def validate_picks_job(spark: SparkSession, t: Tables, out: str) -> DataFrame:
 def container_tables_job(spark: SparkSession, t: Tables, out: str, container_lines_table: DataFrame | None = None):
     """Upsert the lines that accepted picks create or update into the container line table
     (keyed by container and item request) and write the container header table."""
-    from kirana.operators import upsert
     acc = accepted_picks(t.picks, t.erp_items)
     lines = write_table(container_lines(acc), f"{out}/new_lines")
     table = lines if container_lines_table is None else upsert(container_lines_table, lines,
@@ -200,7 +198,6 @@ def container_tables_job(spark: SparkSession, t: Tables, out: str, container_lin
 def release_containers_job(spark: SparkSession, t: Tables, out: str, cutoff: str = "2025-03-01 00:00:00"):
     """Release containers: delete their lines, reset the headers (eight fields nulled,
     status Free) and write both tables; returns the released containers."""
-    from kirana.operators import delete_matching
     lines, heads = container_tables_job(spark, t, f"{out}/before")
     released = write_table(release_containers(heads, cutoff), f"{out}/released")
     write_table(delete_matching(lines, released, ["container"]), f"{out}/container_lines")
