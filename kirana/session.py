@@ -20,13 +20,30 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for large clusters and tables of many terabytes: many shuffle partitions that
+# adaptive execution coalesces to about 256 MB each, 256 MB scan splits, skewed join
+# partitions split from 5x the median or 512 MB, runtime broadcasts only under 64 MB of
+# measured size, and the RocksDB state store for streaming state that outgrows memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app: str = "kirana", shuffle_partitions: int | None = None,
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  extra: dict | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect; ``cluster`` adds the
+    large-cluster sizing of ``CLUSTER_CONF``."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for k, v in DEFAULT_CONF.items():
+    for k, v in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}.items():
         builder = builder.config(k, v)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -97,5 +114,5 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "shared_dir", "new_run_dir", "cut_lineage", "path_exists", "list_dirs",
+__all__ = ["CLUSTER_CONF", "build_session", "shared_dir", "new_run_dir", "cut_lineage", "path_exists", "list_dirs",
            "local_path", "DEFAULT_CONF"]

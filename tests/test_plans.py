@@ -12,12 +12,26 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [
-    billing.run_audit_invoice_prices, billing.run_recompute_retail_totals, billing.run_excess_billed_by_customer,
-    analytics.run_item_price_error_rate, analytics.run_weekly_demand_forecast, catalog.run_mirror_variants,
-    stock.run_move_stock, picking.run_validate_picks, picking.run_container_lines_from_picks])
-def test_no_python_in_plan(spark, sf001, job):
-    plan = _plan(job(spark, sf001))
+def _pure_jobs():
+    return [
+        lambda t: billing.audit_invoice_prices(t.billing_docs, t.billing_lines, t.item_prices),
+        lambda t: billing.recompute_retail_totals(t.billing_docs, t.billing_lines),
+        lambda t: billing.excess_by_customer(billing.per_original(billing.corrections_with_kind(
+            billing.audit_invoice_prices(t.billing_docs, t.billing_lines, t.item_prices),
+            billing.audit_credit_note_prices(t.billing_docs, t.billing_lines, t.item_prices)))),
+        lambda t: analytics.item_price_error_rate(t.billing_docs, t.billing_lines, t.item_prices),
+        lambda t: analytics.weekly_demand_forecast(t.billing_docs, t.billing_lines, t.erp_items),
+        lambda t: catalog.mirror_variants(catalog.derive_variants(t.product_details, t.stock_warehouse, t.alias_info),
+                                          t.app_variants, t.app_products),
+        lambda t: stock.move_stock(t.bins, t.billing_docs, t.billing_lines),
+        lambda t: picking.validate_picks(t.picks, t.erp_items),
+        lambda t: picking.container_lines(picking.accepted_picks(t.picks, t.erp_items)),
+    ]
+
+
+@pytest.mark.parametrize("i", range(9))
+def test_no_python_in_plan(spark, sf001, i):
+    plan = _plan(_pure_jobs()[i](Tables(spark, sf001)))
     assert not any(n in plan for n in PYTHON_NODES)
 
 
@@ -30,3 +44,28 @@ def test_window_filter_and_pruning_reach_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(creation,2023-12-31T18:30)" in pushed and "LessThan(creation,2024-03-31T18:30)" in pushed
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "remarks" not in scan and "grand_total" not in scan
+
+
+def _validated(t):
+    return picking.validate_picks(t.picks, t.erp_items)
+
+
+def _lines(t):
+    return picking.container_lines(picking.accepted_picks(t.picks, t.erp_items))
+
+
+def _mirrored(t):
+    src = catalog.derive_variants(t.product_details, t.stock_warehouse, t.alias_info)
+    return catalog.mirror_variants(src, t.app_variants, t.app_products)
+
+
+def _audited(t):
+    return billing.audit_invoice_prices(t.billing_docs, t.billing_lines, t.item_prices)
+
+
+@pytest.mark.parametrize("build, partial", [(_validated, "partial_min_by"), (_lines, "partial_max_by"),
+                                            (_mirrored, "partial_max_by"), (_audited, "partial_max_by")])
+def test_per_key_choices_combine_before_the_shuffle(spark, sf001, build, partial):
+    """First/last-row rules run as aggregates with a map-side partial step, so a key that
+    holds a large share of the rows is combined inside each task before it is shuffled."""
+    assert partial in _plan(build(Tables(spark, sf001)))
