@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.functions import local_month, local_window, money, net_of_tax_exact
+from kirana.functions import hours_between, local_month, local_window, money, net_of_tax_exact
 from kirana.operators import running_totals
 from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices
 from kirana.session import cut_lineage, new_run_dir, path_exists
@@ -361,8 +361,7 @@ def delivery_to_invoice_lag(docs: DataFrame) -> DataFrame:
     first_inv = (docs.where((F.col("doctype") == SI) & (F.col("docstatus") == 1) & (F.col("is_return") == 0))
                  .groupBy(F.col("delivery_challan").alias("name")).agg(F.min("creation").alias("inv_at")))
     j = notes.join(first_inv, "name", "left").withColumn("month", local_month("creation"))
-    lag = (F.unix_micros(F.col("inv_at").cast("timestamp")) - F.unix_micros(F.col("creation").cast("timestamp")))
-    j = j.withColumn("lag", lag.cast("double") / F.lit(3.6e9))
+    j = j.withColumn("lag", hours_between("creation", "inv_at"))
     counts = j.groupBy("month").agg(F.count(F.lit(1)).alias("notes"), F.count("inv_at").alias("invoiced"))
     ranked = running_totals(j.where(F.col("inv_at").isNotNull()).select("month", "name", "lag"),
                             by=["month"], order=["lag", "name"], sums={}, position="pos", count="k")

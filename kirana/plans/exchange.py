@@ -18,7 +18,8 @@ def run_replicate_tables(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     sources = {name: t[name] for name in TABLES}
     dst = new_run_dir(spark, "replicate_tables")
-    return replicate_tables(spark, sources, dst, KEYED_TABLES, exclude=["picks"], tables=list(TABLES))
+    # The destination starts empty, so its listing falls back to every source table.
+    return replicate_tables(spark, sources, dst, KEYED_TABLES, exclude=["picks"])
 
 
 def kv_round_trip(df: DataFrame, path: str) -> DataFrame:

@@ -5,8 +5,9 @@ Submissions arrive in ``seq`` order; ``received_at`` is the arrival time and
 (same ``pick_id``, same times), so deduplication keyed by ``pick_id`` with a watermark
 on arrival time only has to remember the ids of the last few days.
 
-Watermarks need ``TIMESTAMP``; the tables hold UTC wall-clock ``TIMESTAMP_NTZ``, and the
-session time zone is UTC, so the casts between the two are exact.
+Watermarks need ``TIMESTAMP``; the tables hold UTC wall-clock ``TIMESTAMP_NTZ``. The
+conversions go through microseconds since the epoch, so they are exact whatever the
+session time zone, and hour windows align to whole UTC hours.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kirana.functions import utc_instant, utc_wall_clock
 from kirana.operators import keep_last
 from kirana.plans.picking import item_check
 from kirana.schemas import TABLES
@@ -39,7 +41,7 @@ def read_picks_stream(spark: SparkSession, path: str, files_per_batch: int | Non
 
 def dedupe_submissions(stream: DataFrame) -> DataFrame:
     """Each pick_id once: the state holds ids for the retry horizon of arrival time."""
-    return (stream.withColumn("_arrived", F.col("received_at").cast("timestamp"))
+    return (stream.withColumn("_arrived", utc_instant("received_at"))
             .withWatermark("_arrived", RETRY_HORIZON)
             .dropDuplicatesWithinWatermark(["pick_id"]))
 
@@ -74,14 +76,14 @@ def start_hourly_throughput(spark: SparkSession, source: str, out: str, checkpoi
     # One watermark on event time serves both the deduplication and the windows: copies of
     # a submission share its picking time, and a submission kept by the lateness rule is
     # never behind the watermark when it arrives, as arrivals come in received_at order.
-    agg = (s.where(on_time).withColumn("_event", F.col("picked_at").cast("timestamp"))
+    agg = (s.where(on_time).withColumn("_event", utc_instant("picked_at"))
            .withWatermark("_event", LATE_AFTER)
            .dropDuplicatesWithinWatermark(["pick_id"])
            .groupBy("source_warehouse", F.window("_event", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("picks"), F.sum("picked").cast("decimal(28,3)").alias("picked")))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        (df.select("source_warehouse", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "picks",
+        (df.select("source_warehouse", utc_wall_clock(F.col("w.start")).alias("window_start"), "picks",
                    "picked", F.lit(batch_id).cast("bigint").alias("batch_id"))
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 
