@@ -98,12 +98,25 @@ def read_hourly_throughput(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- continuous container state
 
-def _prior(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by earlier micro-batches (folders ``batch_id=<n>``, n < batch_id)."""
-    done = [d for d in list_dirs(spark, path) if d.startswith("batch_id=") and int(d.split("=")[1]) < batch_id]
-    if not done:
+def _folders(spark: SparkSession, path: str, before: float) -> list[str]:
+    """The folders holding everything written by micro-batches numbered below ``before``:
+    the newest complete compaction (``compacted=<n>``, covering batches up to n) and the
+    batch folders after it (``batch_id=<k>``)."""
+    names = list_dirs(spark, path)
+    done = [int(d.split("=")[1]) for d in names if d.startswith("compacted=")
+            and int(d.split("=")[1]) < before and path_exists(spark, f"{path}/{d}/_SUCCESS")]
+    base = max(done) if done else -1
+    batches = sorted(int(d.split("=")[1]) for d in names if d.startswith("batch_id="))
+    keep = [f"{path}/compacted={base}"] if done else []
+    return keep + [f"{path}/batch_id={k}" for k in batches if base < k < before]
+
+
+def _prior(spark: SparkSession, path: str, batch_id: float, schema: str) -> DataFrame:
+    """Rows written by micro-batches numbered below ``batch_id``."""
+    folders = _folders(spark, path, batch_id)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/{d}" for d in done])
+    return spark.read.schema(schema).parquet(*folders)
 
 
 STATE_SCHEMA = "container string, seq0 bigint, pick0 string, dest0 string, block0 string"
@@ -123,6 +136,15 @@ def container_state_batch(spark: SparkSession, batch: DataFrame, items: DataFram
     picks are validated as in the batch job: the first item-valid pick of a container
     without state fixes it, later picks are compared with it.
     """
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # every write below reads it
+    try:
+        if not batch.isEmpty():
+            _advance(spark, batch, items, out, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def _advance(spark: SparkSession, batch: DataFrame, items: DataFrame, out: str, batch_id: int) -> None:
     subs = item_check(batch, items)
     keys = subs.select("container").distinct()
     prior_state = _prior(spark, f"{out}/state", batch_id, STATE_SCHEMA).join(keys, "container", "left_semi")
@@ -132,6 +154,7 @@ def container_state_batch(spark: SparkSession, batch: DataFrame, items: DataFram
                       .alias("f"))
                  .select("container", F.col("f.seq").alias("seq0"), F.col("f.pick_id").alias("pick0"),
                          F.col("f.destination").alias("dest0"), F.col("f.sk_block").alias("block0")))
+    new_first = new_first.persist(StorageLevel.MEMORY_AND_DISK)
     state = prior_state.unionByName(new_first)
     j = subs.join(state, "container", "left")
     after = F.col("seq0").isNotNull() & (F.struct("seq", "pick_id") >= F.struct("seq0", "pick0"))
@@ -154,23 +177,54 @@ def container_state_batch(spark: SparkSession, batch: DataFrame, items: DataFram
     heads.write.mode("overwrite").parquet(f"{out}/heads/{part}")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected/{part}")
     v.unpersist()
+    new_first.unpersist()
 
 
 def start_container_state(spark: SparkSession, source: str, items: DataFrame, out: str, checkpoint: str,
-                          files_per_batch: int | None = None, glob: str | None = None):
+                          files_per_batch: int | None = None, glob: str | None = None, compact_every: int = 20):
+    """Keep container state across micro-batches; every ``compact_every`` batches the
+    state tables are compacted so a batch's reads stay bounded."""
     subs = dedupe_submissions(read_picks_stream(spark, source, files_per_batch, glob)).drop("_arrived")
-    return (subs.writeStream.foreachBatch(lambda df, bid: container_state_batch(spark, df, items, out, bid))
+
+    def step(df: DataFrame, batch_id: int) -> None:
+        container_state_batch(spark, df, items, out, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_container_state(spark, out, batch_id)
+
+    return (subs.writeStream.foreachBatch(step)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _reduce(name: str, df: DataFrame) -> DataFrame:
+    """Fold a state table's rows to one row per key: the latest header candidate, summed
+    rejections; state and lines rows are already unique."""
+    if name == "heads":
+        return keep_last(df, ["container"], [F.struct("seq", "pick_id")])
+    if name == "rejected":
+        return df.groupBy("container").agg(F.sum("rejected").alias("rejected"))
+    return df
+
+
+STATE_TABLES = {"state": STATE_SCHEMA, "lines": LINE_SCHEMA, "heads": HEAD_SCHEMA, "rejected": REJECT_SCHEMA}
+
+
+def compact_container_state(spark: SparkSession, out: str, through: int) -> None:
+    """Fold everything written by batches up to ``through`` into ``compacted=<through>``
+    folders, so later batches read one folder per table instead of every earlier one.
+    Readers use a compaction only once its write has completed (``_SUCCESS``)."""
+    for name, schema in STATE_TABLES.items():
+        path = f"{out}/{name}"
+        _reduce(name, _prior(spark, path, through + 1, schema)).write.mode("overwrite") \
+            .parquet(f"{path}/compacted={through}")
+
+
 def read_container_state(spark: SparkSession, out: str) -> DataFrame:
     """Current container headers: last accepted pick's fields, line and rejection counts."""
-    def table(name, schema):
-        p = f"{out}/{name}"
-        return spark.read.schema(schema).parquet(p) if path_exists(spark, p) else spark.createDataFrame([], schema)
-    heads = keep_last(table("heads", HEAD_SCHEMA), ["container"], [F.struct("seq", "pick_id")])
-    lines = table("lines", LINE_SCHEMA).groupBy("container").agg(F.count(F.lit(1)).alias("lines"))
-    rejected = table("rejected", REJECT_SCHEMA).groupBy("container").agg(F.sum("rejected").alias("rejected"))
+    def table(name):
+        return _prior(spark, f"{out}/{name}", float("inf"), STATE_TABLES[name])
+    heads = keep_last(table("heads"), ["container"], [F.struct("seq", "pick_id")])
+    lines = table("lines").groupBy("container").agg(F.count(F.lit(1)).alias("lines"))
+    rejected = table("rejected").groupBy("container").agg(F.sum("rejected").alias("rejected"))
     return (heads.join(lines, "container", "left").join(rejected, "container", "left")
             .select("container", "destination", "sk_block", "picker", "session",
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),

@@ -48,13 +48,15 @@ def stream_dirs(workdir):
 
 
 def test_container_state_stream_matches_batch(spark, odd, stream_dirs):
+    import os
     t = Tables(spark, odd)
     parts = _split_by_seq(spark, t.picks, stream_dirs)
     src, out, ck = f"{stream_dirs}/source", f"{stream_dirs}/out", f"{stream_dirs}/ck"
     _feed(spark, parts, src, 2)
-    P.start_container_state(spark, src, t.erp_items, out, ck, files_per_batch=1).awaitTermination()
+    P.start_container_state(spark, src, t.erp_items, out, ck, files_per_batch=1, compact_every=2).awaitTermination()
     _feed(spark, parts, src, 4)  # restart from the checkpoint with more input
-    P.start_container_state(spark, src, t.erp_items, out, ck, files_per_batch=1).awaitTermination()
+    P.start_container_state(spark, src, t.erp_items, out, ck, files_per_batch=1, compact_every=2).awaitTermination()
+    assert any(d.startswith("compacted=") for d in os.listdir(f"{out}/heads"))
     got = P.read_container_state(spark, out)
     acc = picking.accepted_picks(t.picks, t.erp_items)
     heads = picking.container_headers(acc, picking.container_lines(acc))
