@@ -742,7 +742,7 @@ def run_price_correction(spark: SparkSession, t: Tables, out: str, window: Windo
     originals = per_original(lines).withColumn("run_id", F.lit(run_id))
     originals.write.mode("append").parquet(f"{out}/ledger")
     result = spark.read.parquet(f"{out}/ledger").where(F.col("run_id") == run_id).drop("run_id")
-    correction_summary(result).write.mode("overwrite").parquet(f"{out}/summary/run_id={run_id}")
+    write_table(correction_summary(result), f"{out}/summary/run_id={run_id}")
     return result
 
 

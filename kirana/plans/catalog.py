@@ -350,20 +350,20 @@ def catalog_sync(spark: SparkSession, root: str, out: str, run_ts: str = "2025-0
     r = mirror_round(t.alias_info, t.product_details, t.stock_warehouse, t.app_products, t.app_variants, ts)
     pchg = r.product_changes
     vchg = r.variant_changes
-    pchg.write.mode("overwrite").parquet(f"{out}/changes/app_products")
-    vchg.write.mode("overwrite").parquet(f"{out}/changes/app_variants")
+    pchg.write.mode("errorifexists").parquet(f"{out}/changes/app_products")
+    vchg.write.mode("errorifexists").parquet(f"{out}/changes/app_variants")
     pchg = spark.read.parquet(f"{out}/changes/app_products")
     vchg = spark.read.parquet(f"{out}/changes/app_variants")
     vchg.where(F.col("action") == "reject").withColumn("reason", F.lit("unknown_product")) \
-        .write.mode("overwrite").parquet(f"{out}/rejects/app_variants")
-    apply_product_changes(t.app_products, pchg, ts).write.mode("overwrite").parquet(f"{out}/app_products")
-    apply_variant_changes(t.app_variants, vchg, ts).write.mode("overwrite").parquet(f"{out}/app_variants")
+        .write.mode("errorifexists").parquet(f"{out}/rejects/app_variants")
+    apply_product_changes(t.app_products, pchg, ts).write.mode("errorifexists").parquet(f"{out}/app_products")
+    apply_variant_changes(t.app_variants, vchg, ts).write.mode("errorifexists").parquet(f"{out}/app_variants")
     new_variants = spark.read.parquet(f"{out}/app_variants")
     links = backlink_items(t.erp_items, new_variants)
-    links.write.mode("overwrite").parquet(f"{out}/changes/erp_items")
+    links.write.mode("errorifexists").parquet(f"{out}/changes/erp_items")
     links = spark.read.parquet(f"{out}/changes/erp_items")
-    apply_backlinks(t.erp_items, links).write.mode("overwrite").parquet(f"{out}/erp_items")
-    sync_totals(pchg, vchg, links).write.mode("overwrite").parquet(f"{out}/totals")
+    apply_backlinks(t.erp_items, links).write.mode("errorifexists").parquet(f"{out}/erp_items")
+    sync_totals(pchg, vchg, links).write.mode("errorifexists").parquet(f"{out}/totals")
     return spark.read.parquet(f"{out}/totals")
 
 

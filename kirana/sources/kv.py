@@ -39,7 +39,7 @@ def to_typed_items(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*attrs)).alias("item"))
 
 
-def write_kv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_kv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as typed JSON lines."""
     to_typed_items(df).write.mode(mode).text(path)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.schemas import TABLES
+from kirana.session import path_exists
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -40,3 +41,15 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     versions go to new paths, so a job never overwrites the data it is reading."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    Used for per-batch folders of streaming jobs: a micro-batch replayed after a restart
+    finds its committed folder (``_SUCCESS``) and writes nothing; an attempt that failed
+    before committing left only uncommitted temporary files, so appending is safe.
+    Nothing is ever deleted.
+    """
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("append").parquet(path)

@@ -21,6 +21,7 @@ from kirana.operators import keep_last
 from kirana.plans.picking import item_check
 from kirana.schemas import TABLES
 from kirana.session import list_dirs, path_exists
+from kirana.sources import write_once
 
 RETRY_HORIZON = "3 days"     # identical retries arrive within this time of the first copy
 LATE_AFTER = "2 hours"       # a submission received later than this after picking is late
@@ -67,9 +68,9 @@ def start_hourly_throughput(spark: SparkSession, source: str, out: str, checkpoi
     """Picks and picked quantity per warehouse and event-time hour, late submissions
     (received more than two hours after picking) dropped, each pick_id once.
 
-    The aggregate runs in update mode; each micro-batch's changed windows are written to
-    their own batch folder, replaced if the batch is replayed after a restart, and the
-    result is the newest row per window (``read_hourly_throughput``).
+    The aggregate runs in update mode; each micro-batch's changed windows are written once
+    to their own batch folder (a batch replayed after a restart finds it committed), and
+    the result is the newest row per window (``read_hourly_throughput``).
     """
     s = read_picks_stream(spark, source, files_per_batch, glob)
     on_time = F.col("received_at") <= F.col("picked_at") + F.expr(f"INTERVAL {LATE_AFTER}")
@@ -83,9 +84,9 @@ def start_hourly_throughput(spark: SparkSession, source: str, out: str, checkpoi
            .agg(F.count(F.lit(1)).alias("picks"), F.sum("picked").cast("decimal(28,3)").alias("picked")))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        (df.select("source_warehouse", utc_wall_clock(F.col("w.start")).alias("window_start"), "picks",
-                   "picked", F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        write_once(df.select("source_warehouse", utc_wall_clock(F.col("w.start")).alias("window_start"), "picks",
+                             "picked", F.lit(batch_id).cast("bigint").alias("batch_id")),
+                   f"{out}/batch_id={batch_id}")
 
     return (agg.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -132,7 +133,7 @@ def container_state_batch(spark: SparkSession, batch: DataFrame, items: DataFram
     State lives in append-only tables, one folder per micro-batch: the state a container
     takes from its first accepted pick, the (container, item request) lines, header
     candidates and rejected counts. A batch reads only earlier batches' folders and
-    replaces its own, so a replayed batch gives the same result. Within the batch the
+    writes its own once, so a replayed batch changes nothing. Within the batch the
     picks are validated as in the batch job: the first item-valid pick of a container
     without state fixes it, later picks are compared with it.
     """
@@ -172,10 +173,10 @@ def _advance(spark: SparkSession, batch: DataFrame, items: DataFrame, out: str,
     heads = acc.select("container", "seq", "pick_id", "destination", "sk_block", "picker", "session")
     rejected = v.where(F.col("status") != "accepted").groupBy("container").agg(F.count(F.lit(1)).alias("rejected"))
     part = f"batch_id={batch_id}"
-    new_first.write.mode("overwrite").parquet(f"{out}/state/{part}")
-    new_lines.write.mode("overwrite").parquet(f"{out}/lines/{part}")
-    heads.write.mode("overwrite").parquet(f"{out}/heads/{part}")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected/{part}")
+    write_once(new_first, f"{out}/state/{part}")
+    write_once(new_lines, f"{out}/lines/{part}")
+    write_once(heads, f"{out}/heads/{part}")
+    write_once(rejected, f"{out}/rejected/{part}")
     v.unpersist()
     new_first.unpersist()
 
@@ -214,8 +215,7 @@ def compact_container_state(spark: SparkSession, out: str, through: int) -> None
     Readers use a compaction only once its write has completed (``_SUCCESS``)."""
     for name, schema in STATE_TABLES.items():
         path = f"{out}/{name}"
-        _reduce(name, _prior(spark, path, through + 1, schema)).write.mode("overwrite") \
-            .parquet(f"{path}/compacted={through}")
+        write_once(_reduce(name, _prior(spark, path, through + 1, schema)), f"{path}/compacted={through}")
 
 
 def read_container_state(spark: SparkSession, out: str) -> DataFrame:
