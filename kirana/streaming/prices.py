@@ -18,7 +18,7 @@ def flag_lines(lines: DataFrame, docs: DataFrame, prices: DataFrame) -> DataFram
     """Lines of sales invoices (returns included, any status) whose prices differ from the
     list or have no list price. Works on a stream of lines joined with static tables."""
     heads = docs.where(F.col("doctype") == SI).select(F.col("name").alias("parent"), "customer")
-    priced = attach_list_prices(lines.join(heads, "parent"), prices)
+    priced = attach_list_prices(lines.join(heads, "parent"), prices, spread_hot_items=not lines.isStreaming)
     status = price_status(F.col("rate"), F.col("retail_rate"), F.col("list_rate"), F.col("list_retail_rate"))
     return (priced.withColumn("status", status).where(F.col("status").isNotNull())
             .withColumnRenamed("name", "line").select(*AUDIT_STREAM_COLUMNS))

@@ -52,3 +52,20 @@ def test_first_last_and_ordered_lists(spark):
     assert {r.k: r.v for r in keep_first(df, ["k"], ["seq"]).collect()} == {"a": "y", "b": None}
     lists = {r.k: r["values"] for r in collect_ordered(df, ["k"], "v", ["seq"]).collect()}
     assert lists == {"a": ["y", "y", "x"], "b": [None]}
+
+
+def test_hot_key_lookup_spreads_the_hot_key(spark):
+    """A key with a third of the rows reaches many tasks, and every row is still matched."""
+    from kirana.operators import hot_keys, salted_lookup
+    big = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("k"), (F.col("id") % 500).cast("string")))
+        .alias("key"), F.col("id").alias("row"))
+    dim = spark.range(501).select(
+        F.when(F.col("id") == 500, F.lit("HOT")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("key"),
+        (F.col("id") * 2).alias("value"))
+    assert [r.key for r in hot_keys(big, "key").collect()] == ["HOT"]
+    joined = salted_lookup(big, dim, "key")
+    assert joined.count() == 30000 and joined.where(F.col("value").isNull()).count() == 0
+    tasks = (joined.withColumn("p", F.spark_partition_id()).where(F.col("key") == "HOT")
+             .select("p").distinct().count())
+    assert tasks > 1
