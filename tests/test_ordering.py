@@ -66,6 +66,16 @@ def test_hot_key_lookup_spreads_the_hot_key(spark):
     assert [r.key for r in hot_keys(big, "key").collect()] == ["HOT"]
     joined = salted_lookup(big, dim, "key")
     assert joined.count() == 30000 and joined.where(F.col("value").isNull()).count() == 0
-    tasks = (joined.withColumn("p", F.spark_partition_id()).where(F.col("key") == "HOT")
-             .select("p").distinct().count())
+    # Look at the shuffle itself: no broadcast, no coalescing of these tiny partitions.
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        tasks = (salted_lookup(big, dim, "key").withColumn("p", F.spark_partition_id())
+                 .where(F.col("key") == "HOT").select("p").distinct().count())
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert tasks > 1
