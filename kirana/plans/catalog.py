@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kirana.functions import category_path, leading_int, order_cap, patch_json, stable_id, variant_key
 from kirana.operators import apply_patch, assign_batches, keep_last, running_totals
 from kirana.schemas import BUNDLE_FILE, MONEY
 from kirana.session import cut_lineage, new_run_dir
 from kirana.sources import Tables, write_table
-from kirana.sources.files import read_csv, write_csv
+from kirana.sources.files import read_csv, read_json_envelope, write_csv
 from kirana.sources.outbox import request_body, write_outbox
 
 
@@ -307,6 +308,27 @@ def load_catalog(alias_info: DataFrame, details: DataFrame, stock: DataFrame, ba
                     F.col("wave").cast("int").alias("wave"), batch.cast("int").alias("batch"))
 
 
+PRODUCT_LOAD = T.StructType([T.StructField("name", T.StringType()), T.StructField("erpId", T.StringType()),
+                             T.StructField("categories", T.ArrayType(T.StringType())),
+                             T.StructField("brand", T.StringType())])
+
+
+def load_products_from_envelope(spark: SparkSession, path: str) -> DataFrame:
+    """Products of a bulk load given as JSON envelopes (``{"data": [...]}``, one document per
+    file): each gets the stable id of its erpId; a repeated erpId is a duplicate after its
+    first occurrence (file name, then position), and products without an erpId or name
+    are rejected."""
+    rows = read_json_envelope(spark, path, PRODUCT_LOAD, with_position=True)
+    order = F.struct("_file", "_pos")
+    first = rows.where(F.col("erpId").isNotNull()).groupBy("erpId").agg(F.min(order).alias("_first"))
+    j = rows.join(first, "erpId", "left")
+    status = (F.when(F.col("erpId").isNull() | F.col("name").isNull(), F.lit("missing_field"))
+              .when(F.struct("_file", "_pos") != F.col("_first"), F.lit("duplicate"))
+              .otherwise(F.lit("ok")))
+    return j.select("erpId", F.when(status == "ok", stable_id("product", F.col("erpId"))).alias("productId"), "name",
+                    "brand", "categories", status.alias("status"))
+
+
 # ---------------------------------------------------------------- whole runs
 
 @dataclass

@@ -75,3 +75,18 @@ def test_patch_upsert_delete(spark):
     keys = spark.createDataFrame([("1",)], "id string")
     left = delete_matching(target, keys, ["id"], F.col("g") == "x").collect()
     assert [r.id for r in left] == ["2"]
+
+
+def test_product_envelopes_first_occurrence_wins(spark, workdir):
+    """Made-up load files: a repeated erpId is a duplicate after its first occurrence."""
+    from kirana.plans.catalog import load_products_from_envelope
+    import os
+    os.makedirs(f"{workdir}/env")
+    with open(f"{workdir}/env/a.json", "w") as f:
+        f.write('{"data": [{"name": "one", "erpId": "A"}, {"name": "two", "erpId": "B"}, {"name": "again", "erpId": "A"}]}')
+    with open(f"{workdir}/env/b.json", "w") as f:
+        f.write('{"data": [{"name": "late", "erpId": "B"}, {"erpId": "C"}]}')
+    got = sorted((r.erpId, r.name, r.status, r.productId is not None)
+                 for r in load_products_from_envelope(spark, f"{workdir}/env").collect())
+    assert got == [("A", "again", "duplicate", False), ("A", "one", "ok", True), ("B", "late", "duplicate", False),
+                   ("B", "two", "ok", True), ("C", None, "missing_field", False)]
