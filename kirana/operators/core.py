@@ -97,26 +97,28 @@ def delete_matching(target: DataFrame, keys: DataFrame, on: Sequence[str], pred:
     return flagged.where(~doomed).select(*target.columns)
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+def hot_keys(df: DataFrame, key: str | Sequence[str], share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``df``: at most ``1 / share`` keys, so
     the result is small enough to broadcast whatever the size of ``df``. Counts combine
     map-side and are compared with the one-row total."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = df.agg(F.count(F.lit(1)).alias("_total"))
     return (counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.lit(share) * F.col("_total"))
-            .select(key))
+            .select(*keys))
 
 
-def salted_lookup(big: DataFrame, dim: DataFrame, key: str, how: str = "left", buckets: int = 32,
+def salted_lookup(big: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "left", buckets: int = 32,
                   share: float = 0.01) -> DataFrame:
-    """Join ``big`` with ``dim`` (one row per ``key``) so that no key of ``big`` lands in one
+    """Join ``big`` with ``dim`` (one row per key) so that no key of ``big`` lands in one
     task: rows of hot keys (see ``hot_keys``) are spread over ``buckets`` salt values and
     only those keys' ``dim`` rows are repeated once per salt value; other keys keep salt 0.
     The hot-key list is bounded by ``1 / share`` rows and broadcast."""
-    hot = F.broadcast(hot_keys(big, key, share).withColumn("_hot", F.lit(True)))
+    keys = [key] if isinstance(key, str) else list(key)
+    hot = F.broadcast(hot_keys(big, keys, share).withColumn("_hot", F.lit(True)))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
-    b = (big.join(hot, key, "left")
+    b = (big.join(hot, keys, "left")
          .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot"))
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    d = dim.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
-    return b.join(d, [key, "_salt"], how).drop("_salt")
+    d = dim.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return b.join(d, [*keys, "_salt"], how).drop("_salt")

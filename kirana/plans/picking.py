@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions import local_date, map_attribute
-from kirana.operators import delete_matching, keep_first, keep_last, upsert
+from kirana.operators import delete_matching, keep_first, keep_last, salted_lookup, upsert
 from kirana.session import new_run_dir
 from kirana.sources import Tables, write_table
 
@@ -32,7 +32,8 @@ def item_check(subs: DataFrame, items: DataFrame) -> DataFrame:
     """``item_fail``: 'template' when the picked item is a template, 'variant_of' when it is
     unknown or a variant of another product than the requested one; null when it passes."""
     it = items.select(F.col("item_code").alias("item"), "has_variants", "variant_of", F.lit(True).alias("_known"))
-    j = subs.join(it, "item", "left")
+    # Streams cannot count a micro-batch ahead; batches spread a much-picked item over tasks.
+    j = subs.join(it, "item", "left") if subs.isStreaming else salted_lookup(subs, it, "item")
     fail = (F.when(F.col("has_variants") == 1, F.lit("template"))
             .when(F.col("_known").isNull() | ~F.col("variant_of").eqNullSafe(F.col("requested_product_code")),
                   F.lit("variant_of")))
