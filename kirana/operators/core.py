@@ -109,13 +109,15 @@ def hot_keys(df: DataFrame, key: str | Sequence[str], share: float = 0.01) -> Da
 
 
 def salted_lookup(big: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "left", buckets: int = 32,
-                  share: float = 0.01) -> DataFrame:
+                  share: float = 0.01, hot: DataFrame | None = None) -> DataFrame:
     """Join ``big`` with ``dim`` (one row per key) so that no key of ``big`` lands in one
     task: rows of hot keys (see ``hot_keys``) are spread over ``buckets`` salt values and
     only those keys' ``dim`` rows are repeated once per salt value; other keys keep salt 0.
-    The hot-key list is bounded by ``1 / share`` rows and broadcast."""
+    The hot-key list is bounded by ``1 / share`` rows and broadcast. Hotness only balances
+    load, so ``hot`` may come from a cheaper source than ``big`` itself, such as the raw
+    key column of the table ``big`` was derived from."""
     keys = [key] if isinstance(key, str) else list(key)
-    hot = F.broadcast(hot_keys(big, keys, share).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast((hot if hot is not None else hot_keys(big, keys, share)).withColumn("_hot", F.lit(True)))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
     b = (big.join(hot, keys, "left")
          .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kirana.functions import local_month, local_week_start
 from kirana.plans.billing import SI, price_status
 from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices
-from kirana.operators import salted_lookup
+from kirana.operators import hot_keys, salted_lookup
 from kirana.session import cut_lineage
 from kirana.sources import Tables
 
@@ -123,7 +123,8 @@ def weekly_demand(docs: DataFrame, lines: DataFrame, items: DataFrame) -> DataFr
                         (F.col("docstatus") == 1) & (F.col("is_return") == 0), head_cols=("creation",))
     tmpl = items.select("item_code", "variant_of")
     # A staple item carries a large share of the lines: spread it over tasks.
-    ln = salted_lookup(ln, tmpl, "item_code").withColumn("product", F.coalesce("variant_of", "item_code"))
+    hot = hot_keys(lines.select("item_code"), "item_code")  # counted on the raw line column
+    ln = salted_lookup(ln, tmpl, "item_code", hot=hot).withColumn("product", F.coalesce("variant_of", "item_code"))
     return ln.groupBy("product", local_week_start("creation").alias("week_start")).agg(
         F.sum("qty").cast("double").alias("qty"),
         F.max("creation").alias("_last"))

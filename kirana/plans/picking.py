@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions import local_date, map_attribute
-from kirana.operators import delete_matching, keep_first, keep_last, salted_lookup, upsert
+from kirana.operators import delete_matching, hot_keys, keep_first, keep_last, salted_lookup, upsert
 from kirana.session import new_run_dir
 from kirana.sources import Tables, write_table
 
@@ -28,12 +28,12 @@ def submissions(picks: DataFrame) -> DataFrame:
     return picks.dropDuplicates(["pick_id"])
 
 
-def item_check(subs: DataFrame, items: DataFrame) -> DataFrame:
+def item_check(subs: DataFrame, items: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """``item_fail``: 'template' when the picked item is a template, 'variant_of' when it is
     unknown or a variant of another product than the requested one; null when it passes."""
     it = items.select(F.col("item_code").alias("item"), "has_variants", "variant_of", F.lit(True).alias("_known"))
     # Streams cannot count a micro-batch ahead; batches spread a much-picked item over tasks.
-    j = subs.join(it, "item", "left") if subs.isStreaming else salted_lookup(subs, it, "item")
+    j = subs.join(it, "item", "left") if subs.isStreaming else salted_lookup(subs, it, "item", hot=hot)
     fail = (F.when(F.col("has_variants") == 1, F.lit("template"))
             .when(F.col("_known").isNull() | ~F.col("variant_of").eqNullSafe(F.col("requested_product_code")),
                   F.lit("variant_of")))
@@ -43,7 +43,8 @@ def item_check(subs: DataFrame, items: DataFrame) -> DataFrame:
 def validate_picks(picks: DataFrame, items: DataFrame) -> DataFrame:
     """Every submission with its status: accepted, or the first failing check among
     destination, block, template and variant_of, in container arrival (seq) order."""
-    subs = item_check(submissions(picks), items)
+    hot = hot_keys(picks.select("item"), "item")  # counted on the raw column, copies included
+    subs = item_check(submissions(picks), items, hot)
     first = (subs.where(F.col("item_fail").isNull())
              .groupBy("container")
              .agg(F.min_by(F.struct("seq", "pick_id", "destination", "sk_block"), F.struct("seq", "pick_id"))
