@@ -6,7 +6,7 @@ the average of its features' vectors, and a softmax layer turns it into a probab
 model is trained by stochastic gradient descent in numpy on a bounded sample of labelled texts.
 
 As everything after the average is linear up to the softmax, each bucket's vector is folded into
-one number for scoring, and a word's share is remembered, so a task scores texts by table lookups.
+one number for scoring, and a text is scored by looking up its features in one table.
 """
 
 from __future__ import annotations
@@ -16,35 +16,48 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm.common import raw_texts, read
 
 BUCKETS = 1 << 17
-SHORTEST, LONGEST = 2, 4        # character n-grams, in bytes, with marks around the word
-WORDS_KEPT = 300_000            # words whose features a task remembers
-PAIR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def word_features(word: bytes) -> np.ndarray:
-    """The word's own hash first, then its character n-grams' hashes."""
-    marked = b"<" + word[:64] + b">"
-    grams = {marked[i:i + n] for n in range(SHORTEST, LONGEST + 1) for i in range(len(marked) - n + 1)}
-    return np.array([xxhash.xxh64_intdigest(word, 1), *(xxhash.xxh64_intdigest(g, 2) for g in sorted(grams))], dtype=np.uint64)
-
-
-def pair_features(words: np.ndarray) -> np.ndarray:
-    """Hashes of neighbouring words' pairs, from the words' own hashes. A word that follows itself
-    is one feature whatever the word, as repetition says the same of a text in any language."""
-    pairs = (words[:-1] * PAIR) ^ (words[1:] >> np.uint64(7))
-    pairs[words[:-1] == words[1:]] = PAIR
-    return pairs
+PIECE = 1 << 20                 # bytes of a text that are hashed at a time
+TURN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _hashes(text: bytes) -> np.ndarray:
+    raw = np.frombuffer(b" " + text + b" ", dtype=np.uint8)
+    space = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    codes = np.where(space, 32, raw).astype(np.uint64)
+    places = np.flatnonzero(~space)
+    if not len(places):
+        return np.zeros(0, dtype=np.uint64)
+    # character n-grams of 2 to 4 bytes; white space may only be their first or last byte
+    two = codes[:-1] | codes[1:] << np.uint64(8)
+    three = (two[:-1] | codes[2:] << np.uint64(16))[~space[1:-1]]
+    four = (two[:-2] | two[2:] << np.uint64(16))[~(space[1:-2] | space[2:-1])]
+    # words: a sum of their bytes times powers of an odd number
+    starts = np.flatnonzero(np.diff(places, prepend=-1) > 1)
+    lengths = np.diff(starts, append=len(places))
+    powers = np.cumprod(np.full(lengths.max(), TURN))
+    words = np.add.reduceat(codes[places] * powers[np.arange(len(places)) - np.repeat(starts, lengths)], starts)
+    # neighbouring words; one that follows itself is the same feature whatever the word, as repetition
+    # says the same of a text in any language
+    pairs = (words[:-1] * TURN) ^ (words[1:] >> np.uint64(7))
+    pairs[words[:-1] == words[1:]] = TURN
+    return np.concatenate([two, three, four, words, pairs]) * TURN
+
+
+def features(text: bytes) -> np.ndarray:
+    """The buckets of all features of a text, repeats included. Texts are hashed in pieces, so
+    that a very long one takes little memory."""
+    parts = [_hashes(text[k:k + PIECE]) for k in range(0, len(text), PIECE)] or [np.zeros(0, dtype=np.uint64)]
+    return np.concatenate([_buckets(p) for p in parts])
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes ^ (hashes >> np.uint64(29))) % np.uint64(BUCKETS)).astype(np.int64)
+    return (hashes >> np.uint64(40)).astype(np.int32) & (BUCKETS - 1)
 
 
 @dataclass
@@ -53,44 +66,20 @@ class Model:
     weight: np.ndarray
     bias: float
 
-
-class Scorer(dict):
-    """Scores texts under a model; holds each word's own hash, and the sum and number of its features."""
-
-    def __init__(self, model: Model):
-        super().__init__()
-        self.model = model
-
-    def __missing__(self, word: bytes) -> tuple[int, float, int]:
-        hashes = word_features(word)
-        self[word] = out = int(hashes[0]), float(self.model.weight[_buckets(hashes)].sum()), len(hashes)
-        return out
-
-    def of(self, text: bytes) -> float:
-        total, count = 0.0, 1
-        if len(self) > WORDS_KEPT:
-            self.clear()
-        if words := text.split():
-            own, sums, counts = zip(*map(self.__getitem__, words))
-            pairs = _buckets(pair_features(np.array(own, dtype=np.uint64)))
-            total, count = sum(sums) + float(self.model.weight[pairs].sum()), sum(counts) + len(pairs)
-        return float(1 / (1 + np.exp(-np.clip(self.model.bias + total / count, -30, 30))))
+    def score(self, text: bytes) -> float:
+        """The chance of label 1."""
+        found = features(text)
+        mean = float(self.weight[found].mean()) if len(found) else 0.0
+        return float(1 / (1 + np.exp(-np.clip(self.bias + mean, -30, 30))))
 
 
 def train(texts: list[bytes], labels: list[int], dim: int = 16, epochs: int = 5, rate: float = 1.0, seed: int = 7) -> Model:
     """Fit the vectors and the softmax layer, one text at a time in random order with a falling
     rate. Both labels weigh the same, however rare one is."""
     rng = np.random.default_rng(seed)
-    known: dict[bytes, np.ndarray] = {}
     rows = []
     for t in texts:
-        words = t.split()
-        for w in set(words):
-            if w not in known:
-                known[w] = word_features(w)
-        hashes = [known[w] for w in words] or [np.zeros(0, dtype=np.uint64)]
-        own = np.array([known[w][0] for w in words], dtype=np.uint64)
-        found, times = np.unique(_buckets(np.concatenate([*hashes, pair_features(own)])), return_counts=True)
+        found, times = np.unique(features(t), return_counts=True)
         rows.append((found, (times / max(1, times.sum())).astype(np.float32)))
     y = np.array(labels, dtype=int)
     share = np.bincount(y, minlength=2) / max(1, len(y))
@@ -136,7 +125,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str
     shared = docs.sparkSession.sparkContext.broadcast(model)        # a fixed number of buckets
 
     def values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of = Scorer(shared.value).of
+        of = shared.value.score
         for texts in batches:
             yield pa.array([of(t) for t in raw_texts(texts)], pa.float64())
 
