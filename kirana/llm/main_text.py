@@ -204,8 +204,11 @@ def extract(pages: DataFrame, weights: Weights | None = None, html_col: str = "h
     All rows and other columns stay; a column named ``text_col`` is replaced. Without ``weights``, they are
     learnt from at most ``most`` pages that mark their article, picked by a hash of the page."""
     if weights is None:
-        marked = pages.select(F.col(html_col).alias("h")).where(F.contains("h", F.lit("<article")) & (F.length("h") < 200_000))
-        weights = learn([r.h for r in marked.orderBy(F.xxhash64("h"), "h").limit(most).collect()])
+        # the hashes are picked first, so that few pages travel, however many tasks there are and however often a page repeats
+        marked = pages.select(F.col(html_col).alias("h"), F.xxhash64(html_col).alias("k")).where(
+            F.contains("h", F.lit("<article")) & (F.length("h") < 200_000))
+        picked = [r.k for r in marked.select("k").distinct().orderBy("k").limit(most).collect()]
+        weights = learn([r.h for r in marked.where(F.col("k") <= max(picked, default=0)).groupBy("k").agg(F.min("h").alias("h")).orderBy("k").collect()])
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
