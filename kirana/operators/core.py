@@ -97,10 +97,13 @@ def delete_matching(target: DataFrame, keys: DataFrame, on: Sequence[str], pred:
     return flagged.where(~doomed).select(*target.columns)
 
 
-def hot_keys(df: DataFrame, key: str | Sequence[str], share: float = 0.01) -> DataFrame:
+def hot_keys(df: DataFrame, key: str | Sequence[str], share: float | None = None) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``df``: at most ``1 / share`` keys, so
-    the result is small enough to broadcast whatever the size of ``df``. Counts combine
+    the result is small enough to broadcast whatever the size of ``df``. Without ``share``,
+    a key is hot from half a shuffle partition's part of the rows, or 1%. Counts combine
     map-side and are compared with the one-row total."""
+    if share is None:
+        share = min(0.01, 0.5 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = [key] if isinstance(key, str) else list(key)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = df.agg(F.count(F.lit(1)).alias("_total"))
@@ -109,7 +112,7 @@ def hot_keys(df: DataFrame, key: str | Sequence[str], share: float = 0.01) -> Da
 
 
 def salted_lookup(big: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "left", buckets: int = 32,
-                  share: float = 0.01, hot: DataFrame | None = None) -> DataFrame:
+                  share: float | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Join ``big`` with ``dim`` (one row per key) so that no key of ``big`` lands in one
     task: rows of hot keys (see ``hot_keys``) are spread over ``buckets`` salt values and
     only those keys' ``dim`` rows are repeated once per salt value; other keys keep salt 0.

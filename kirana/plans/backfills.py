@@ -47,14 +47,17 @@ def reload_order_lines(order_lines: DataFrame, listed: DataFrame, new_lines: Dat
                        order_type: str = AUTO_TYPE) -> dict[str, DataFrame]:
     """Delete the ``order_type`` lines of the listed (store, order_id) orders and load the
     file's lines as that type, upserted on (store, order_id, product_id, type). Lines
-    of other types stay. File rows without a readable quantity are rejects."""
+    of other types stay. Of file rows with the same key the last one counts. File rows
+    without a readable quantity or with a null key are rejects, each on its own."""
     kept = delete_matching(order_lines, listed, ["store", "order_id"], F.col("stockOrderType") == order_type)
     parsed = new_lines.select("store", "order_id", "product_id",
                               leading_int("quantity").alias("requestedQuantity"),
                               F.lit(order_type).alias("stockOrderType"))
     ok = parsed.where(F.col("requestedQuantity").isNotNull() & F.col("store").isNotNull()
                       & F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-    rejects = parsed.join(ok.select("store", "order_id", "product_id"), ["store", "order_id", "product_id"],
-                          "left_anti")
+    rejects = parsed.where(F.col("requestedQuantity").isNull() | F.col("store").isNull()
+                           | F.col("order_id").isNull() | F.col("product_id").isNull())
+    ok = ok.withColumn("_row", F.monotonically_increasing_id()).groupBy("store", "order_id", "product_id").agg(
+        F.max_by("requestedQuantity", "_row").alias("requestedQuantity")).withColumn("stockOrderType", F.lit(order_type))
     table = upsert(kept, ok, ["store", "order_id", "product_id", "stockOrderType"])
     return {"order_lines": table, "rejects": rejects}

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.functions import hours_between, local_month, local_window, money, net_of_tax_exact
+from kirana.functions import hours_between, local_month, local_window, money, net_of_tax, net_of_tax_exact
 from kirana.operators import running_totals
 from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices
 from kirana.session import cut_lineage, new_run_dir, path_exists
@@ -232,12 +232,14 @@ def reprice_delivery_notes(docs: DataFrame, lines: DataFrame, prices: DataFrame,
 def rebuilt_line_table(docs: DataFrame, lines: DataFrame, prices: DataFrame, items: DataFrame,
                        window: Window = REPRICE_WINDOW) -> DataFrame:
     """The next version of the line table: selected notes' lines repriced, with GST from
-    the item master and amounts recomputed; all other lines unchanged."""
+    the item master and amounts recomputed, with and without tax; all other lines unchanged."""
     rebuilt = reprice_lines(reprice_selection(docs, window), lines, prices, items)
     new = rebuilt.select(
         "name", "parent", "parenttype", "idx", "item_code", "qty", F.col("new_rate").alias("rate"),
         F.col("new_retail_rate").alias("retail_rate"), F.col("_item_gst").alias("gst_percentage"),
-        money(F.col("qty") * F.col("new_rate")).alias("amount"), "net_amount", "container", "item_request")
+        money(F.col("qty") * F.col("new_rate")).alias("amount"), "container", "item_request")
+    net = F.coalesce(net_of_tax("amount", "gst_percentage", 2), F.col("amount")).cast(lines.schema["net_amount"].dataType)
+    new = new.withColumn("net_amount", net)
     return lines.join(new.select("name"), "name", "left_anti").unionByName(new)
 
 

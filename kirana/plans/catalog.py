@@ -416,6 +416,8 @@ def mirror_until_converged(alias_info: DataFrame, details: DataFrame, stock: Dat
         if sum(row[1:5]) == 0:
             break
         variants = cut_lineage(apply_variant_changes(variants, vchg, ts))
+    else:
+        raise RuntimeError(f"the catalogue still changes after {max_rounds} rounds")
     return spark.createDataFrame(rows, "round int, product_changes bigint, variant_creates bigint, "
                                        "variant_updates bigint, variant_moves bigint, rejects bigint")
 

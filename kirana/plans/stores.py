@@ -104,12 +104,13 @@ def build_users_job(spark: SparkSession, t: Tables, outbox: str) -> DataFrame:
 
 def reassign_stores_job(spark: SparkSession, stores: DataFrame, roster_path: str, out: str) -> DataFrame:
     """Read a headed roster by column name; write the next stores table with each roster
-    store's area manager and staff member, and each partner's sorted store list (which
-    replaces their previous stores). Returns the partners."""
+    store's area manager and staff member (stores not on the roster keep theirs), and each
+    partner's sorted store list (which replaces their previous stores). Returns the partners."""
     res = reassign_stores(read_csv(spark, roster_path, ROSTER_FILE, by="name"))
-    a = res["assignments"]
-    next_stores = (stores.drop("area_manager", "sae_details").join(a, "store_id", "left")
-                   .select(*stores.columns))
+    listed = res["assignments"].select("store_id", F.struct("area_manager", "sae_details").alias("_new"))
+    next_stores = stores.join(listed, "store_id", "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)).alias(c)
+        if c in ("area_manager", "sae_details") else F.col(c) for c in stores.columns])
     write_table(next_stores, f"{out}/stores")
     return write_table(res["partners"], f"{out}/partners")
 

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import upsert
-from kirana.session import list_dirs
+from kirana.session import list_dirs, path_exists
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    versions = [d for d in list_dirs(spark, table_dir) if d.startswith("v")]
+    """The newest version that was written to its end; what an interrupted run left is passed over."""
+    versions = [d for d in list_dirs(spark, table_dir) if d.startswith("v") and path_exists(spark, f"{table_dir}/{d}/_SUCCESS")]
     return f"{table_dir}/{max(versions)}" if versions else None
 
 

@@ -1,9 +1,13 @@
 """Jobs that write state are safe to rerun: nothing is applied twice."""
 
+import os
+
 from pyspark.sql import functions as F
 
-from kirana.plans import billing, catalog, stock
+from kirana.plans import backfills, billing, catalog, stock, stores
 from kirana.sources import Tables
+from kirana.sources.replicate import replicate_tables
+from tests.builders import D, table
 
 
 def test_price_correction_rerun_writes_nothing(spark, sf001, workdir):
@@ -41,6 +45,49 @@ def test_move_stock_ledger_makes_replay_harmless(spark, sf001, workdir):
     assert again.count() == 0
 
 
+def test_stock_moves_add_up_over_runs(spark, workdir):
+    bins = table(spark, "bins", [{"name": n, "warehouse": "W", "item_code": n, "sk_picked": D(10), "sk_out_for_delivery": D(5)} for n in "ab"])
+
+    def run(*vouchers):
+        moves = spark.createDataFrame([(v, "W", i, D(q)) for v, i, q in vouchers],
+                                      "voucher string, warehouse string, item_code string, qty decimal(18,3)")
+        stock.run_with_ledger(spark, bins, moves, stock.CANCELLED_NOTE_SIGNS, workdir)
+        last = spark.read.parquet(f"{workdir}/ledger").agg(F.max(F.struct("step", "run")).alias("x")).first().x.run
+        return {r.name: int(r.sk_picked) for r in spark.read.parquet(f"{workdir}/bins/run={last}").collect()}
+
+    assert run(("v1", "a", 2)) == {"a": 12, "b": 10}
+    assert run(("v1", "a", 2)) == {"a": 12, "b": 10}                      # a replay
+    bins.write.parquet(f"{workdir}/bins/run=stopped")                    # a run that never reached its ledger entry
+    assert run(("v1", "a", 2), ("v2", "a", 1), ("v2", "b", 3)) == {"a": 13, "b": 13}
+
+
+def test_replication_goes_on_after_an_interrupted_write(spark, workdir):
+    rows = spark.createDataFrame([(1, "a")], "id int, x string")
+    assert replicate_tables(spark, {"t": rows}, workdir, {"t": ["id"]}).first().rows_written == 1
+    os.makedirs(f"{workdir}/t/v00002/_temporary")                         # as a stopped write leaves it
+    more = spark.createDataFrame([(2, "b")], "id int, x string")
+    assert replicate_tables(spark, {"t": more}, workdir, {"t": ["id"]}).first().rows_written == 2
+
+
+def test_stores_off_the_roster_keep_their_staff(spark, workdir):
+    person = {"id": "p1", "name": "Old", "phone_number": "1"}
+    shops = table(spark, "stores", [{"store_id": s, "store_name": s, "area_manager": person, "sae_details": person} for s in ("S1", "S2")])
+    new = shops.where("store_id = 'S1'").withColumn("area_manager", F.lit(None).cast(shops.schema["area_manager"].dataType))
+    stores.stores_as_roster(new).write.csv(f"{workdir}/roster", header=True)
+    stores.reassign_stores_job(spark, shops, f"{workdir}/roster", f"{workdir}/out")
+    after = {r.store_id: (r.area_manager, r.sae_details.id) for r in spark.read.parquet(f"{workdir}/out/stores").collect()}
+    assert after["S1"] == (None, "p1") and after["S2"][0].id == "p1"
+
+
+def test_reloaded_lines_keep_the_last_row_and_every_reject(spark):
+    lines = spark.createDataFrame([], "store string, order_id string, product_id string, requestedQuantity bigint, stockOrderType string")
+    listed = spark.createDataFrame([("S", "1")], "store string, order_id string")
+    rows = [("S", "1", "p", "3"), ("S", "1", "p", "bad"), ("S", "1", "p", "5"), ("S", "1", None, "1")]
+    res = backfills.reload_order_lines(lines, listed, spark.createDataFrame(rows, "store string, order_id string, product_id string, quantity string").coalesce(1))
+    assert [r.requestedQuantity for r in res["order_lines"].collect()] == [5]
+    assert res["rejects"].count() == 2
+
+
 def test_set_visibility_then_rerun_is_empty(spark, sf001):
     products = Tables(spark, sf001).app_products
     flags = catalog.set_visibility_flags(products)

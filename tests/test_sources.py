@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kirana.operators import apply_patch, delete_matching, upsert
@@ -23,6 +24,9 @@ def test_csv_by_position_and_by_name(spark, workdir):
     shuffled = spark.createDataFrame([("12.7", "v1", "p1")], "bundle_qty string, id string, product_id string")
     write_csv(shuffled, f"{workdir}/name")
     r = read_csv(spark, f"{workdir}/name", BUNDLE_FILE, by="name").collect()[0]
+    spark.read.csv(f"{workdir}/name", header=True).select(BUNDLE_FILE.fieldNames()[0]).write.csv(f"{workdir}/short", header=True)
+    with pytest.raises(ValueError, match="lacks"):
+        read_csv(spark, f"{workdir}/short", BUNDLE_FILE, by="name")
     assert (r.id, r.product_id, r.bundle_qty) == ("v1", "p1", "12.7")
 
 
