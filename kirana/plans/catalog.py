@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.functions import category_path, leading_int, order_cap, patch_json, stable_id, variant_key
-from kirana.operators import apply_patch, assign_batches, keep_last, running_totals
+from kirana.operators import apply_patch, assign_batches, hot_keys, keep_last, running_totals, salted_lookup
 from kirana.schemas import BUNDLE_FILE, MONEY
 from kirana.session import cut_lineage, new_run_dir
 from kirana.sources import Tables, write_table
@@ -54,10 +54,12 @@ def derive_variants(details: DataFrame, stock: DataFrame, alias_info: DataFrame)
              .groupBy("product_code", "mrp").agg(F.max("selling_price").alias("selling_price")))
     both = F.when(F.col("mx").isNotNull() & F.col("visibility").isNotNull(), F.greatest("mx", "visibility"))
     demand = alias_info.groupBy(F.col("alias").alias("product_identifier")).agg(F.ceil(F.max(both)).alias("demand"))
-    rows = (base.join(price, "product_code", "left").join(demand, "product_identifier", "left")
-            .where(F.col("mrp").isNotNull()))
+    # a product with a large share of all barcodes is spread over many tasks
+    hot = hot_keys(details, "product_identifier")
+    rows = salted_lookup(base.join(price, "product_code", "left").where(F.col("mrp").isNotNull()), demand,
+                         "product_identifier", hot=hot)
     bundle = rows.groupBy("product_identifier").agg(F.max("spa_bundle").alias("bundleQty"))
-    rows = rows.join(bundle, "product_identifier").where(F.col("bundleQty").isNotNull() & (F.col("bundleQty") != 0))
+    rows = salted_lookup(rows, bundle, "product_identifier", hot=hot).where(F.col("bundleQty").isNotNull() & (F.col("bundleQty") != 0))
     return rows.select(
         variant_key("product_code", "mrp").alias("erpId"), F.col("product_code").alias("barcode"), "mrp",
         F.col("product_identifier").alias("alias"), "bundleQty",

@@ -109,15 +109,21 @@ def release_containers(headers: DataFrame, cutoff: str) -> DataFrame:
 
 
 def released_header_table(headers: DataFrame, released: DataFrame) -> DataFrame:
-    """The next header version: released containers reset, the eight fields nulled."""
+    """The next header version: released containers are free, hold no lines and no weight, are
+    not ad hoc, and have the eight fields nulled."""
+    for c, kind in (("is_adhoc", "string"), ("container_weight", "decimal(18,3)")):
+        if c not in headers.columns:
+            headers = headers.withColumn(c, F.lit(None).cast(kind))
+    reset = {"availability_status": "Free", "lines": 0, "is_adhoc": "No", "container_weight": 0}
     r = released.select("container", F.lit(True).alias("_rel"))
     j = headers.join(r, "container", "left")
     out = []
     for c in headers.columns:
         if c in RELEASED_FIELDS:
             out.append(F.when(F.col("_rel").isNull(), F.col(c)).alias(c))
-        elif c == "availability_status":
-            out.append(F.when(F.col("_rel").isNull(), F.col(c)).otherwise(F.lit("Free")).alias(c))
+        elif c in reset:
+            out.append(F.when(F.col("_rel").isNull(), F.col(c)).otherwise(
+                F.lit(reset[c]).cast(headers.schema[c].dataType)).alias(c))
         else:
             out.append(F.col(c))
     return j.select(*out)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from kirana.plans import backfills, billing, catalog, stock, stores
+from kirana.plans import backfills, billing, catalog, picking, stock, stores
 from kirana.sources import Tables
 from kirana.sources.replicate import replicate_tables
 from tests.builders import D, table
@@ -94,3 +94,10 @@ def test_set_visibility_then_rerun_is_empty(spark, sf001):
     from kirana.operators import apply_patch
     after = apply_patch(products, flags, ["id"], ["showInApp", "showInAppList"], changed=None)
     assert catalog.set_visibility_flags(after).count() == 0
+
+
+def test_released_containers_are_empty_in_the_next_headers(spark):
+    headers = spark.createDataFrame([("C1", 3, "Occupied"), ("C2", 4, "Occupied")], "container string, lines bigint, availability_status string")
+    after = {r.container: r for r in picking.released_header_table(headers, headers.where("container = 'C1'")).collect()}
+    assert (after["C1"].lines, after["C1"].availability_status, after["C1"].is_adhoc, after["C1"].container_weight) == (0, "Free", "No", 0)
+    assert (after["C2"].lines, after["C2"].availability_status, after["C2"].is_adhoc) == (4, "Occupied", None)
