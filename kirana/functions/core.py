@@ -78,21 +78,6 @@ def utc_to_local(ts, tz: str = IST) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), _c(ts))
 
 
-def utc_instant(ntz) -> Column:
-    """The instant (``TIMESTAMP``) of a UTC wall-clock ``TIMESTAMP_NTZ``, whatever the
-    session time zone: counted in microseconds from the epoch."""
-    return F.timestamp_micros(_micros_since_epoch(_c(ntz)))
-
-
-def _micros_since_epoch(ntz: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ntz)
-
-
-def utc_wall_clock(instant) -> Column:
-    """The UTC wall-clock ``TIMESTAMP_NTZ`` of an instant, whatever the session time zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(instant)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-
 def hours_between(start, end) -> Column:
     """Hours (double) from ``start`` to ``end``, both UTC wall-clock timestamps."""
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end)).cast("double") / F.lit(3.6e9)

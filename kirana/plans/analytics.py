@@ -4,7 +4,7 @@ lines costs no more than any other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -113,7 +113,7 @@ def gst_collected_by_rate(docs: DataFrame, lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- demand forecast
 
 FORECAST_WEEKS = 8
-LEVEL_SPANS = (1, 2, 4, 8, 13, 26)
+WEEKLY_FADES = (0, 0.5, 0.7, 0.8, 0.9, 0.95, 1)
 
 
 def weekly_demand(docs: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -131,69 +131,57 @@ def weekly_demand(docs: DataFrame, lines: DataFrame, items: DataFrame) -> DataFr
 
 
 def weekly_demand_forecast(docs: DataFrame, lines: DataFrame, items: DataFrame,
-                           horizon: int = FORECAST_WEEKS, spans=LEVEL_SPANS) -> DataFrame:
-    """Forecast the last ``horizon`` complete weeks from the weeks before them.
-
-    Each candidate model forecasts a flat level per product from its last ``s`` training
-    weeks, missing weeks counting as 0: the mean, or the lower median (which minimises
-    absolute error and is 0 for products sold in fewer than half of the weeks). The
-    candidate is learned by backtesting on the training weeks: each one forecasts the
-    last ``horizon`` training weeks from the weeks before them, and the one with the
-    least total absolute error over all products is used for the test weeks. Span 1 is
-    the repeat-last-week forecast, so the choice never does worse than it on the backtest.
-
-    Per product only the last ``horizon + max(spans)`` weeks are kept, as a small map from
-    week to quantity; candidate levels and backtest errors are array expressions on it,
-    so no product-by-week grid is built and nothing beyond a bounded list is collected.
+                           horizon: int = FORECAST_WEEKS, fades=WEEKLY_FADES) -> DataFrame:
+    """Forecast the last ``horizon`` complete weeks from all the weeks before them.
+
+    A candidate forecasts one level per product: the mean of its training weeks, missing ones
+    counting as 0, where each week weighs ``fade`` times the week after it. Its second form
+    forecasts 0 for a product not sold in at least half of its weeks, so weighted, which suits
+    products with rare sales. Fade 0 repeats the last week, fade 1 is the plain mean.
+
+    The candidate is learned by backtest: each one forecasts the last ``horizon`` training
+    weeks from those before them, and the one with the least total absolute error over all
+    products is used. Everything is a plain sum per product, over every training week.
     """
     # One row per product and week: far smaller than the lines, and read twice below.
     wk = cut_lineage(weekly_demand(docs, lines, items))
     # Start of the last complete week: the data runs up to its latest local creation.
     latest = F.convert_timezone(F.lit("UTC"), F.lit("Asia/Kolkata"), F.col("_max") + F.expr("INTERVAL 1 MICROSECOND"))
-    bounds = wk.agg(F.max("_last").alias("_max")).select(
-        F.date_sub(F.date_trunc("week", latest).cast("date"), 7).alias("last_week"))
-    # t = weeks before the first test week: t < 0 test weeks, t >= 0 training (0 = the last).
-    wk = (wk.drop("_last").crossJoin(F.broadcast(bounds))
-          .withColumn("t", (F.datediff(F.col("last_week"), F.col("week_start")) / 7).cast("int") - horizon))
-    spans = sorted(set(spans))
-    depth = horizon + max(spans)
-    recent = F.when((F.col("t") >= 0) & (F.col("t") < depth), F.struct("t", "qty"))
-    per_product = (wk.where(F.col("t") >= 0).groupBy("product")
-                   .agg(F.sum("qty").alias("train_total"),
-                        F.map_from_entries(F.collect_list(recent)).alias("m"))
-                   .where(F.col("train_total") > 0))
-    # Scored once for every candidate and read again for the forecast: materialise it.
-    per_product = cut_lineage(per_product)
-
-    def week(i):
-        return F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0))
-
-    def window_values(lo: int, s: int):
-        return F.transform(F.sequence(F.lit(lo), F.lit(lo + s - 1)), week)
-
-    def level(kind: str, lo: int, s: int):
-        vals = window_values(lo, s)
-        if kind == "mean":
-            return F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(s))
-        return F.element_at(F.array_sort(vals), (s + 1) // 2)
-
-    candidates = [(k, s) for s in spans for k in ("mean", "median")]
-    actual = window_values(0, horizon)
-
-    def backtest_error(k, s):
-        v = level(k, horizon, s)
-        return F.aggregate(actual, F.lit(0.0), lambda acc, a: acc + F.abs(v - a))
-
-    scores = per_product.agg(*[F.sum(backtest_error(k, s)).alias(f"e_{k}_{s}") for k, s in candidates])
-    best = scores.select(F.array_min(F.array(*[
-        F.struct(F.col(f"e_{k}_{s}").alias("err"), F.lit(i).alias("i")) for i, (k, s) in enumerate(candidates)]))
-        ["i"].alias("choice"))
-    forecast = F.coalesce(*[F.when(F.col("choice") == i, level(k, 0, s)) for i, (k, s) in enumerate(candidates)])
-    weeks = F.transform(F.sequence(F.lit(0), F.lit(horizon - 1)),
-                        lambda i: F.date_sub(F.col("last_week"), (F.lit(horizon - 1) - i) * 7))
-    return (per_product.crossJoin(F.broadcast(best)).crossJoin(F.broadcast(bounds))
-            .select("product", F.explode(weeks).alias("week_start"),
-                    F.greatest(forecast, F.lit(0.0)).alias("forecast_qty")))
+    bounds = wk.agg(F.max("_last").alias("_max"), F.min("week_start").alias("_first")).select(
+        F.date_sub(F.date_trunc("week", latest).cast("date"), 7).alias("last_week"), "_first").withColumn(
+        "weeks", F.datediff("last_week", "_first") / 7 - (horizon - 1))
+    # t = weeks before the last training week; test weeks are negative.
+    wk = (wk.drop("_last").crossJoin(F.broadcast(bounds.select("last_week")))
+          .withColumn("t", (F.datediff(F.col("last_week"), F.col("week_start")) / 7).cast("int") - horizon)
+          .where("t >= 0"))
+
+    def faded(value: Column, fade: float, start: int) -> Column:
+        """The sum of ``value`` over weeks from ``start`` back, each weighing less than the one after it."""
+        return F.sum(F.when(F.col("t") >= start, value * F.pow(F.lit(float(fade)), F.col("t") - start)).otherwise(0.0))
+
+    sold = (F.col("qty") > 0).cast("double")
+    sums = [faded(v, f, start).alias(f"{name}{i}_{start}") for i, f in enumerate(fades) for start in (0, horizon)
+            for name, v in (("qty", F.col("qty")), ("sold", sold))]
+    actual = [F.sum(F.when(F.col("t") == i, F.col("qty")).otherwise(0.0)).alias(f"week{i}") for i in range(horizon)]
+    # Scored for every candidate and read again for the forecast.
+    products = cut_lineage(wk.groupBy("product").agg(F.sum("qty").alias("total"), *sums, *actual).where("total > 0")
+                           .crossJoin(F.broadcast(bounds)))
+
+    def level(i: int, sparse: bool, start: int) -> Column:
+        n = F.greatest(F.col("weeks") - start, F.lit(1.0))
+        weight = n if fades[i] == 1 else (1 - F.pow(F.lit(float(fades[i])), n)) / (1 - fades[i])
+        mean = F.greatest(F.col(f"qty{i}_{start}") / weight, F.lit(0.0))
+        return F.when(F.col(f"sold{i}_{start}") * 2 >= weight, mean).otherwise(0.0) if sparse else mean
+
+    candidates = [(i, sparse) for i in range(len(fades)) for sparse in (False, True)]
+    errors = products.agg(*[F.sum(sum(F.abs(level(*c, horizon) - F.col(f"week{w}")) for w in range(horizon))).alias(f"e{k}")
+                            for k, c in enumerate(candidates)])
+    best = errors.select(F.array_min(F.array(*[F.struct(F.col(f"e{k}").alias("error"), F.lit(k).alias("k"))
+                                               for k in range(len(candidates))]))["k"].alias("choice"))
+    forecast = F.coalesce(*[F.when(F.col("choice") == k, level(*c, 0)) for k, c in enumerate(candidates)])
+    weeks = F.transform(F.sequence(F.lit(0), F.lit(horizon - 1)), lambda i: F.date_sub(F.col("last_week"), i * 7))
+    return (products.crossJoin(F.broadcast(best))
+            .select("product", F.explode(weeks).alias("week_start"), forecast.alias("forecast_qty")))
 
 
 def forecast_quality(docs: DataFrame, lines: DataFrame, items: DataFrame, forecast: DataFrame) -> DataFrame:

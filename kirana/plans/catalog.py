@@ -589,7 +589,7 @@ def run_sku_outbox_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def run_variant_sku_feed_resume(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return resume_page(variant_sku_feed(t.app_variants, t.app_products), "80000000", 1000)
+    return resume_page(variant_sku_feed(t.app_variants, t.app_products), "02000000-0020", 1000)
 
 
 def run_load_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -734,7 +734,7 @@ FROM app_variants v LEFT JOIN app_products p ON p.id = v.productId
 VARIANT_SKU_FEED_RESUME_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY sku_id) AS INTEGER) AS position, * FROM (
 """ + VARIANT_SKU_FEED_SQL + """
-) WHERE sku_id > '80000000' ORDER BY sku_id LIMIT 1000
+) WHERE sku_id > '02000000-0020' ORDER BY sku_id LIMIT 1000
 """
 
 LOAD_CATALOG_SQL = "WITH " + _DERIVED_VARIANTS + """,

@@ -22,7 +22,7 @@ def run_picks_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "picks_stream_dedup")
     src = _source(root, "picks")
     P.start_picks_dedup(spark, src["source"], f"{run}/out", f"{run}/checkpoint", glob=src["glob"]).awaitTermination()
-    return spark.read.schema(Tables(spark, root).picks.select(*P.DEDUP_COLUMNS).schema).parquet(f"{run}/out")
+    return spark.read.schema(Tables(spark, root).picks.schema).parquet(f"{run}/out").select(*P.DEDUP_COLUMNS)
 
 
 def run_picks_hourly_throughput_stream(spark: SparkSession, root: str) -> DataFrame:

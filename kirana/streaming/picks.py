@@ -1,29 +1,26 @@
 """Streaming jobs over warehouse pick submissions.
 
-Submissions arrive in ``seq`` order; ``received_at`` is the arrival time and
-``picked_at`` the event time. Client retries repeat a submission as identical rows
-(same ``pick_id``, same times), so deduplication keyed by ``pick_id`` with a watermark
-on arrival time only has to remember the ids of the last few days.
-
-Watermarks need ``TIMESTAMP``; the tables hold UTC wall-clock ``TIMESTAMP_NTZ``. The
-conversions go through microseconds since the epoch, so they are exact whatever the
-session time zone, and hour windows align to whole UTC hours.
+Client retries repeat a submission as identical rows (same ``pick_id``, same times), possibly
+much later. Copies share ``received_at``, so what was taken before is looked up in a table
+partitioned by the day of receipt: a micro-batch reads only the days it holds itself, no
+submission is dropped for arriving late, and nothing grows in memory.
+
+The tables hold UTC wall-clock ``TIMESTAMP_NTZ``, so hours and days are UTC ones whatever the
+session time zone.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.functions import utc_instant, utc_wall_clock
 from kirana.operators import keep_last
 from kirana.plans.picking import item_check
 from kirana.schemas import TABLES
 from kirana.session import list_dirs, path_exists
 from kirana.sources import write_once
 
-RETRY_HORIZON = "3 days"     # identical retries arrive within this time of the first copy
 LATE_AFTER = "2 hours"       # a submission received later than this after picking is late
 
 
@@ -40,11 +37,33 @@ def read_picks_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     return reader.parquet(path)
 
 
-def dedupe_submissions(stream: DataFrame) -> DataFrame:
-    """Each pick_id once: the state holds ids for the retry horizon of arrival time."""
-    return (stream.withColumn("_arrived", utc_instant("received_at"))
-            .withWatermark("_arrived", RETRY_HORIZON)
-            .dropDuplicatesWithinWatermark(["pick_id"]))
+SEEN_SCHEMA = "pick_id string, batch_id bigint"
+
+
+def received_day() -> Column:
+    """The day a submission was received; rows without a time share one day of their own."""
+    return F.coalesce(F.col("received_at").cast("date"), F.lit("1970-01-01").cast("date"))
+
+
+def _same_days(batch: DataFrame, table: str, schema: str) -> DataFrame:
+    """Rows of ``table``, a folder partitioned by ``received_on``, for the days in ``batch``."""
+    spark = batch.sparkSession
+    days = {f"received_on={r.day}" for r in batch.select(received_day().alias("day")).distinct().collect()}
+    folders = [f"{table}/{d}" for d in list_dirs(spark, table) if d in days]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def unseen_submissions(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The submissions of ``batch`` that no earlier micro-batch took, each once. A replayed
+    micro-batch gets the same rows again."""
+    before = _same_days(batch, seen, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
+    return batch.dropDuplicates(["pick_id"]).join(before, "pick_id", "left_anti")
+
+
+def remember(taken: DataFrame, seen: str, batch_id: int) -> None:
+    """Note the submissions as taken, as a micro-batch's last step. Noting one twice is harmless."""
+    (taken.select("pick_id", F.lit(batch_id).cast("bigint").alias("batch_id"), received_day().alias("received_on"))
+     .write.mode("append").partitionBy("received_on").parquet(seen))
 
 
 # ---------------------------------------------------------------- deduplicated ingest
@@ -54,47 +73,50 @@ DEDUP_COLUMNS = ["pick_id", "seq", "container", "item", "picked", "picked_at", "
 
 def start_picks_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None,
                       glob: str | None = None):
-    """Append each submission once to the Parquet table ``out`` (exactly once through the
-    file sink's commit log in ``checkpoint``)."""
-    s = dedupe_submissions(read_picks_stream(spark, source, files_per_batch, glob)).select(*DEDUP_COLUMNS)
-    return (s.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    """Append each submission once to the Parquet table ``out``, partitioned by day of receipt.
+
+    The table itself says what was taken: a micro-batch adds what is missing from it, so one
+    that was stopped halfway and runs again completes its rows and repeats none.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        known = _same_days(batch, out, "pick_id string")
+        (batch.select(*DEDUP_COLUMNS).dropDuplicates(["pick_id"]).join(known, "pick_id", "left_anti")
+         .withColumn("received_on", received_day()).write.mode("append").partitionBy("received_on").parquet(out))
+
+    return (read_picks_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(step)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 # ---------------------------------------------------------------- hourly throughput
 
 def start_hourly_throughput(spark: SparkSession, source: str, out: str, checkpoint: str,
                             files_per_batch: int | None = None, glob: str | None = None):
-    """Picks and picked quantity per warehouse and event-time hour, late submissions
-    (received more than two hours after picking) dropped, each pick_id once.
+    """Picks and picked quantity per warehouse and hour of picking, each pick_id once, without
+    submissions received more than two hours after picking.
 
-    The aggregate runs in update mode; each micro-batch's changed windows are written once
-    to their own batch folder (a batch replayed after a restart finds it committed), and
-    the result is the newest row per window (``read_hourly_throughput``).
+    Each micro-batch writes the sums of its new submissions once, to a folder of its own;
+    ``read_hourly_throughput`` adds them up, so files may arrive in any order.
     """
-    s = read_picks_stream(spark, source, files_per_batch, glob)
     on_time = F.col("received_at") <= F.col("picked_at") + F.expr(f"INTERVAL {LATE_AFTER}")
-    # One watermark on event time serves both the deduplication and the windows: copies of
-    # a submission share its picking time, and a submission kept by the lateness rule is
-    # never behind the watermark when it arrives, as arrivals come in received_at order.
-    agg = (s.where(on_time).withColumn("_event", utc_instant("picked_at"))
-           .withWatermark("_event", LATE_AFTER)
-           .dropDuplicatesWithinWatermark(["pick_id"])
-           .groupBy("source_warehouse", F.window("_event", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("picks"), F.sum("picked").cast("decimal(28,3)").alias("picked")))
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        write_once(df.select("source_warehouse", utc_wall_clock(F.col("w.start")).alias("window_start"), "picks",
-                             "picked", F.lit(batch_id).cast("bigint").alias("batch_id")),
-                   f"{out}/batch_id={batch_id}")
-
-    return (agg.writeStream.outputMode("update").foreachBatch(write_batch)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_submissions(batch.where(on_time), f"{out}/seen", batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_once(new.groupBy("source_warehouse", F.window("picked_at", "1 hour").alias("w"))
+                       .agg(F.count(F.lit(1)).alias("picks"), F.sum("picked").alias("picked"))
+                       .select("source_warehouse", F.col("w.start").alias("window_start"), "picks", "picked"),
+                       f"{out}/sums/batch_id={batch_id}")
+            remember(new, f"{out}/seen", batch_id)
+        finally:
+            new.unpersist()
+
+    return (read_picks_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(step)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_hourly_throughput(spark: SparkSession, out: str) -> DataFrame:
-    updates = spark.read.parquet(out)
-    return keep_last(updates, ["source_warehouse", "window_start"], ["batch_id"]).drop("batch_id")
+    return (spark.read.parquet(f"{out}/sums").groupBy("source_warehouse", "window_start")
+            .agg(F.sum("picks").alias("picks"), F.sum("picked").cast("decimal(28,3)").alias("picked")))
 
 
 # ---------------------------------------------------------------- continuous container state
@@ -137,10 +159,11 @@ def container_state_batch(spark: SparkSession, batch: DataFrame, items: DataFram
     picks are validated as in the batch job: the first item-valid pick of a container
     without state fixes it, later picks are compared with it.
     """
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # every write below reads it
+    batch = unseen_submissions(batch, f"{out}/seen", batch_id).persist(StorageLevel.MEMORY_AND_DISK)  # every write below reads it
     try:
         if not batch.isEmpty():
             _advance(spark, batch, items, out, batch_id)
+            remember(batch, f"{out}/seen", batch_id)
     finally:
         batch.unpersist()
 
@@ -185,14 +208,12 @@ def start_container_state(spark: SparkSession, source: str, items: DataFrame, ou
                           files_per_batch: int | None = None, glob: str | None = None, compact_every: int = 20):
     """Keep container state across micro-batches; every ``compact_every`` batches the
     state tables are compacted so a batch's reads stay bounded."""
-    subs = dedupe_submissions(read_picks_stream(spark, source, files_per_batch, glob)).drop("_arrived")
-
     def step(df: DataFrame, batch_id: int) -> None:
         container_state_batch(spark, df, items, out, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_container_state(spark, out, batch_id)
 
-    return (subs.writeStream.foreachBatch(step)
+    return (read_picks_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(step)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -7,6 +7,7 @@ from kirana.plans import picking
 from kirana.sources import Tables
 from kirana.streaming import picks as P
 from kirana.streaming.prices import flag_lines, start_price_audit
+from tests.builders import table, ts
 from tests.compare import diff_rows
 
 
@@ -81,9 +82,31 @@ def test_dedup_stream_restart_neither_loses_nor_repeats(spark, odd, stream_dirs)
     assert got.count() == got.select("pick_id").distinct().count() == t.picks.select("pick_id").distinct().count()
 
 
-def test_hourly_stream_matches_batch(spark, sf001, stream_dirs):
+def test_an_old_file_arriving_last_loses_nothing(spark, sf001, stream_dirs):
+    t = Tables(spark, sf001)
+    first, *rest = _split_by_seq(spark, t.picks, stream_dirs)
+    src, out, ck = f"{stream_dirs}/source", f"{stream_dirs}/out", f"{stream_dirs}/ck"
+    _feed(spark, [*rest, first], src, 4)
+    P.start_picks_dedup(spark, src, out, ck, files_per_batch=1).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("pick_id").distinct().count() == t.picks.select("pick_id").distinct().count()
+
+
+def test_a_replayed_batch_counts_once(spark, stream_dirs):
+    picks = table(spark, "picks", [{"pick_id": p, "received_at": ts("2025-03-01 10:00:00")} for p in "abb"])
+    seen = f"{stream_dirs}/seen"
+    new = P.unseen_submissions(picks, seen, 0)
+    assert new.count() == 2
+    P.remember(new, seen, 0)
+    assert P.unseen_submissions(picks, seen, 0).count() == 2     # the same micro-batch again
+    assert P.unseen_submissions(picks, seen, 1).count() == 0     # copies in a later one
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (1, 2, 3, 0)])
+def test_hourly_stream_matches_batch(spark, sf001, stream_dirs, order):
     t = Tables(spark, sf001)
     parts = _split_by_seq(spark, t.picks, stream_dirs)
+    parts = [parts[i] for i in order]
     src, out, ck = f"{stream_dirs}/source", f"{stream_dirs}/out", f"{stream_dirs}/ck"
     _feed(spark, parts, src, 4)
     P.start_hourly_throughput(spark, src, out, ck, files_per_batch=1).awaitTermination()
