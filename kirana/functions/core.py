@@ -110,15 +110,26 @@ def leading_int(text) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def leading_number(text, kind: str, pattern: str = r"[0-9]+") -> Column:
+    """The number at the start of a text, after white space of any kind, as type ``kind``: null if
+    there is none or it doesn't fit. ``pattern`` says what may follow the sign."""
+    found = F.regexp_extract(_c(text), rf"^\p{{IsWhite_Space}}*([+-]?(?:{pattern}))", 1)
+    return F.when(found != "", found.try_cast(kind))
+
+
+def leading_price(text) -> Column:
+    """As ``leading_number``, with fraction and exponent, rounded once to two places."""
+    return leading_number(text, "decimal(18,2)", r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+
+
 def receipt_fields(text) -> Column:
-    """Fields of a pipe-separated document receipt: ``name`` is the first field and
-    ``total`` the last word of the third, as a decimal (null when unreadable). The split
-    is literal: ``split`` would read the pipe as a regular-expression alternation."""
-    t = _c(text)
-    third = F.split_part(t, F.lit("|"), F.lit(3))
-    last_word = F.element_at(F.split(F.trim(third), r"\s+"), -1)
-    return F.struct(F.split_part(t, F.lit("|"), F.lit(1)).alias("name"),
-                    last_word.try_cast("decimal(18,2)").alias("total"))
+    """What a posting receipt ``document | store | ... total`` says: ``document`` is the first
+    field and ``total`` the last word of the third. Null when there are fewer fields or the
+    total is not a plain amount."""
+    fields = F.split(_c(text), r" \| ")
+    word = F.element_at(F.split(F.get(fields, F.lit(2)), " "), -1)
+    return F.when(word.rlike(r"^-?[0-9]{1,16}(\.[0-9]{1,2})?\z"), F.struct(
+        F.get(fields, F.lit(0)).alias("document"), word.try_cast("decimal(18,2)").alias("total")))
 
 
 def map_attribute(json_text, path: list[str], value_tag: str = "S") -> Column:

@@ -64,6 +64,19 @@ TABLES: dict[str, T.StructType] = {
                  ("session", S)),
 }
 
+# Documents and files that people and other systems send in, and stock as the app shows it.
+INTAKE_TABLES: dict[str, T.StructType] = {
+    "office_docs": _st(("name", S), ("doctype", S), ("product_code", S), ("destination", S), ("creation", TS),
+                       ("picking_status", S), ("picklist_name", S), ("tr_category", S), ("raised_by", S),
+                       ("product_id", S), ("subject", S), ("productLevel", S), ("locationLevel", S),
+                       ("maxLimit", T.StructType([T.StructField("value", L)]))),
+    "variant_file": _st(("row_no", L), ("alias", S), ("barcode", S), ("erpId", S), ("mrp", S), ("selling_price", S),
+                        ("max_qty", S), ("bundle_quantity", S), ("picking_category", S)),
+    "posting_receipts": _st(("receipt_id", S), ("posted_at", TS), ("receipt", S)),
+    "app_inventory": _st(("variantId", S), ("warehouse", S), ("itemCode", S), ("erpId", S), ("availableQty", QTY),
+                         ("reservedQty", QTY)),
+}
+
 # Tables whose first column is a unique key (upserts use it).
 KEYED_TABLES = {name: [schema.fields[0].name] for name, schema in TABLES.items() if name not in
                 ("product_details", "stock_warehouse", "picks")}

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.schemas import TABLES
+from kirana.schemas import INTAKE_TABLES, TABLES
 from kirana.session import path_exists
 
+SCHEMAS = TABLES | INTAKE_TABLES
+
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``root`` with its declared schema.
@@ -14,7 +16,7 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     Selecting ``columns`` here keeps the Parquet read schema narrow; filters applied
     later are pushed into the scan by the optimizer.
     """
-    df = spark.read.schema(TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
 
 
@@ -26,7 +28,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)

@@ -9,7 +9,8 @@ from decimal import Decimal
 import duckdb
 
 TABLE_NAMES = ["stores", "alias_info", "product_details", "stock_warehouse", "app_products", "app_variants",
-               "erp_items", "item_prices", "billing_docs", "billing_lines", "bins", "picks"]
+               "erp_items", "item_prices", "billing_docs", "billing_lines", "bins", "picks",
+               "office_docs", "variant_file", "posting_receipts", "app_inventory"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

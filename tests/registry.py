@@ -1,6 +1,6 @@
 """Queries paired with their reference SQL, for comparison on the test tables."""
 
-from kirana.plans import analytics, billing, catalog, exchange, picking, prices, stock, stores
+from kirana.plans import analytics, billing, catalog, exchange, follow_up, intake, picking, prices, stock, stores
 from kirana.streaming import jobs as streams
 
 WITH_SQL = {
@@ -68,4 +68,12 @@ WITH_SQL = {
                                        streams.PICKS_HOURLY_THROUGHPUT_STREAM_SQL),
     "container_state_stream": (streams.run_container_state_stream, picking.CONTAINER_STATE_SQL),
     "streaming_price_audit": (streams.run_streaming_price_audit, streams.STREAMING_PRICE_AUDIT_SQL),
+    "apply_backfills": (intake.run_apply_backfills, intake.APPLY_BACKFILLS_SQL),
+    "load_variant_file": (intake.run_load_variant_file, intake.LOAD_VARIANT_FILE_SQL),
+    "reconcile_posting_receipts": (intake.run_reconcile_posting_receipts, intake.RECONCILE_POSTING_RECEIPTS_SQL),
+    "catalog_csv_export": (intake.run_catalog_csv_export, intake.CATALOG_CSV_EXPORT_SQL),
+    "request_fulfilment_by_store": (follow_up.run_request_fulfilment_by_store, follow_up.REQUEST_FULFILMENT_BY_STORE_SQL),
+    "trace_returns_to_invoices": (follow_up.run_trace_returns_to_invoices, follow_up.TRACE_RETURNS_TO_INVOICES_SQL),
+    "stock_cover_days": (follow_up.run_stock_cover_days, follow_up.STOCK_COVER_DAYS_SQL),
+    "stale_inventory_publication": (follow_up.run_stale_inventory_publication, follow_up.STALE_INVENTORY_PUBLICATION_SQL),
 }
