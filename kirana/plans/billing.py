@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from kirana.functions import hours_between, local_month, local_window, money, net_of_tax, net_of_tax_exact
 from kirana.operators import running_totals
 from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices
-from kirana.session import cut_lineage, new_run_dir, path_exists
-from kirana.sources import Tables, write_table
+from kirana.session import cut_lineage, new_run_dir
+from kirana.sources import Tables, missing_rows, stored_rows, write_table
 
 
 DN, SI = "Delivery Note", "Sales Invoice"
@@ -714,10 +714,11 @@ def correction_documents(corrections: DataFrame) -> DataFrame:
 def run_price_correction(spark: SparkSession, t: Tables, out: str, window: Window = AUDIT_WINDOW) -> DataFrame:
     """Audit, build correcting pairs, and write them under ``out``; safe to rerun.
 
-    Originals already in the ledger (or whose documents were written by a run that
-    stopped before its ledger entry) are skipped, so nothing is corrected twice.
-    Writes ``documents`` (append), ``rejects`` (lines without a list price), ``ledger``
-    (append) and ``summary``; returns the originals corrected by this run.
+    Each step adds what its table lacks: documents not yet written, rejected lines not yet
+    listed, and to the ledger every original whose documents are written. A run that was
+    stopped anywhere is thus completed by the next, and nothing is corrected twice.
+    Writes ``documents``, ``rejects`` (lines without a list price), ``ledger`` and
+    ``summary``; returns the originals that this run added to the ledger.
     """
     run_id = uuid.uuid4().hex
     inv = audit_invoice_prices(t.billing_docs, t.billing_lines, t.item_prices, window).withColumn(
@@ -725,21 +726,13 @@ def run_price_correction(spark: SparkSession, t: Tables, out: str, window: Windo
     cn = audit_credit_note_prices(t.billing_docs, t.billing_lines, t.item_prices, window).withColumn(
         "source_kind", F.lit("credit_note"))
     audited = cut_lineage(inv.unionByName(cn))
-    done = None
-    for part in ("ledger", "documents"):
-        if path_exists(spark, f"{out}/{part}"):
-            seen = spark.read.parquet(f"{out}/{part}").select("original")
-            done = seen if done is None else done.unionByName(seen)
-    todo = audited if done is None else audited.join(done.distinct().withColumnRenamed("original", "parent"),
-                                                     "parent", "left_anti")
-    todo = cut_lineage(todo)
+    done = stored_rows(spark, f"{out}/ledger", "original string").withColumnRenamed("original", "parent")
+    todo = cut_lineage(audited.join(done, "parent", "left_anti"))
     corr = corrections_with_kind(todo.where(F.col("source_kind") == "invoice"),
                                  todo.where(F.col("source_kind") == "credit_note"))
-    docs = cut_lineage(correction_documents(corr).withColumn("run_id", F.lit(run_id)))
-    docs.write.mode("append").parquet(f"{out}/documents")
-    todo.where(F.col("status") == "no_price").withColumn("run_id", F.lit(run_id)) \
-        .write.mode("append").parquet(f"{out}/rejects")
-    written = spark.read.parquet(f"{out}/documents").where(F.col("run_id") == run_id)
+    missing_rows(correction_documents(corr), f"{out}/documents", ["doc_name"]).write.mode("append").parquet(f"{out}/documents")
+    missing_rows(todo.where(F.col("status") == "no_price"), f"{out}/rejects", ["line"]).write.mode("append").parquet(f"{out}/rejects")
+    written = missing_rows(spark.read.parquet(f"{out}/documents"), f"{out}/ledger", ["original"])
     lines = written.select("original", "source_kind", "customer", "kind", F.inline("lines"))
     originals = per_original(lines).withColumn("run_id", F.lit(run_id))
     originals.write.mode("append").parquet(f"{out}/ledger")

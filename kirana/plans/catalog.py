@@ -9,8 +9,9 @@ windows, so a product with a very large number of variants stays spread over tas
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from kirana.functions import category_path, leading_int, order_cap, patch_json,
 from kirana.operators import apply_patch, assign_batches, hot_keys, keep_last, running_totals, salted_lookup
 from kirana.schemas import BUNDLE_FILE, MONEY
 from kirana.session import cut_lineage, new_run_dir
-from kirana.sources import Tables, write_table
+from kirana.sources import Tables, stored_rows, write_table
 from kirana.sources.files import read_csv, read_json_envelope, write_csv
 from kirana.sources.outbox import request_body, write_outbox
 
@@ -489,13 +490,16 @@ SKU_FIELDS = ["sku_id", "name", "threshold", "sku_type", "barcodes"]
 
 
 def sku_outbox_job(spark: SparkSession, t: Tables, outbox: str, size: int = 1000) -> DataFrame:
-    """Write one JSON body per batch of ``size`` product SKUs to the outbox; batches already
-    recorded as sent are skipped, so a restarted run resumes after the last one.
-    Returns every batch of the feed."""
-    batches = sku_batches(product_sku_feed(t.app_products, t.app_variants), size)
-    batches = write_table(batches, f"{outbox}/_batches/{uuid.uuid4().hex}")
-    write_outbox(batches, outbox, "batch", folder_per_key=True)
-    return batches
+    """Add the product SKUs that the outbox doesn't hold as they are now, in batches of ``size``
+    with one JSON body each, numbered on from the last batch there. New and changed SKUs go out
+    with the next run, and a run that was stopped halfway is completed. Returns this run's batches."""
+    feed = product_sku_feed(t.app_products, t.app_variants)
+    sent = stored_rows(spark, outbox, "batch bigint, body string")
+    last = sent.agg(F.max("batch")).first()[0] or 0
+    items = sent.select(F.inline(F.from_json("body", T.ArrayType(feed.schema))))
+    same = reduce(and_, [feed[c].eqNullSafe(items[c]) for c in feed.columns])
+    batches = sku_batches(feed.join(items, same, "left_anti"), size).withColumn("batch", F.col("batch") + last)
+    return write_table(batches, outbox, "append").where(F.col("batch") > last)
 
 
 def product_sku_feed_job(spark: SparkSession, t: Tables, outbox: str) -> DataFrame:

@@ -1,39 +1,23 @@
-"""Outboxes: request bodies written as files for delivery, with a ledger of what was sent.
+"""Outboxes: tables of request bodies for delivery.
 
-Instead of calling a remote service row by row, a job writes one JSON body per row or
-per batch into an outbox folder. The ledger of written keys lets a restarted run skip
-everything already written, so a body is never produced twice.
+Instead of calling a remote service row by row, a job adds one row with a JSON body per request
+to an outbox, a Parquet table. The table itself says what was handed over, so there is no moment
+at which a body is written but not recorded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.session import cut_lineage, path_exists
-
-
-def sent_keys(spark: SparkSession, outbox: str, key: str) -> DataFrame | None:
-    ledger = f"{outbox}/_sent"
-    return spark.read.parquet(ledger).select(key) if path_exists(spark, ledger) else None
-
-
-def write_outbox(bodies: DataFrame, outbox: str, key: str, body: str = "body",
-                 folder_per_key: bool = False) -> DataFrame:
-    """Write the bodies whose ``key`` is not yet in the outbox's ledger as JSON lines, then
-    record those keys. With ``folder_per_key`` (for a modest number of batch bodies) each
-    key gets its own folder. Returns the rows that were written in this call."""
-    spark = bodies.sparkSession
-    done = sent_keys(spark, outbox, key)
-    todo = bodies if done is None else bodies.join(done, key, "left_anti")
-    # Materialise once: the bodies and the ledger must describe the same rows.
-    todo = cut_lineage(todo.select(key, body))
-    if folder_per_key:
-        todo.write.mode("append").partitionBy(key).text(f"{outbox}/bodies")
-    else:
-        todo.select(body).write.mode("append").text(f"{outbox}/bodies")
-    todo.select(key).write.mode("append").parquet(f"{outbox}/_sent")
-    return todo
+from kirana.sources.tables import missing_rows
+
+
+def write_outbox(bodies: DataFrame, outbox: str, key: str, body: str = "body") -> None:
+    """Add the bodies that the outbox doesn't hold for their ``key``: new ones, and those that
+    have changed since."""
+    digest = F.sha2(F.col(body), 256)
+    missing_rows(bodies.select(key, body, digest.alias("digest")), outbox, [key, "digest"]).write.mode("append").parquet(outbox)
 
 
 def request_body(df: DataFrame, fields: list[str]) -> DataFrame:

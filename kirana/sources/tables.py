@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from kirana.schemas import INTAKE_TABLES, TABLES
 from kirana.session import path_exists
@@ -55,3 +56,15 @@ def write_once(df: DataFrame, path: str) -> None:
     """
     if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
         df.write.mode("append").parquet(path)
+
+
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of the Parquet table at ``path``; none if it doesn't exist yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def missing_rows(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` the table at ``path`` doesn't hold. Appending them there
+    completes a write that was stopped halfway, and repeats nothing."""
+    held = stored_rows(df.sparkSession, path, df.select(*keys).schema)
+    return df.join(held, keys, "left_anti")

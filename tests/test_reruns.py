@@ -21,6 +21,34 @@ def test_price_correction_rerun_writes_nothing(spark, sf001, workdir):
     assert spark.read.parquet(f"{workdir}/documents").count() == docs_before == 2 * n
 
 
+def test_price_correction_completes_a_stopped_run(spark, sf001, workdir):
+    t = Tables(spark, sf001)
+    whole = billing.run_price_correction(spark, t, f"{workdir}/whole")
+    docs = spark.read.parquet(f"{workdir}/whole/documents")
+    first = docs.agg(F.min("doc_name")).first()[0]
+    docs.where(F.col("doc_name") != first).write.parquet(f"{workdir}/stopped/documents")     # one short, and no ledger
+    rest = billing.run_price_correction(spark, t, f"{workdir}/stopped")
+    assert sorted(rest.collect()) == sorted(whole.collect())
+    billing.run_price_correction(spark, t, f"{workdir}/stopped")
+    for part in ("documents", "rejects", "ledger"):
+        assert spark.read.parquet(f"{workdir}/stopped/{part}").count() == spark.read.parquet(f"{workdir}/whole/{part}").count()
+
+
+def test_sku_batches_take_up_new_and_changed_products(spark, workdir):
+    class Shop:
+        app_variants = table(spark, "app_variants", [])
+
+        def __init__(self, **names):
+            self.app_products = table(spark, "app_products", [{"id": i, "name": n} for i, n in names.items()])
+
+    def send(**names):
+        return [(r.batch, r.first_sku, r.last_sku) for r in catalog.sku_outbox_job(spark, Shop(**names), f"{workdir}/skus", 2).orderBy("batch").collect()]
+
+    assert send(b="B", c="C", d="D") == [(1, "b", "c"), (2, "d", "d")]
+    assert send(b="B", c="C", d="D") == []
+    assert send(a="A", b="B", c="new", d="D") == [(3, "a", "c")]
+
+
 def test_catalog_sync_rerun_on_own_output_changes_nothing(spark, sf001, workdir):
     totals = {(r.target, r.action): r["count"] for r in catalog.catalog_sync(spark, sf001, f"{workdir}/one").collect()}
     assert totals

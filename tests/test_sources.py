@@ -49,14 +49,14 @@ def test_kv_export_round_trip_keeps_nulls(spark, workdir, odd):
     assert '"S":' in line and "null" not in line
 
 
-def test_outbox_resumes_after_last_batch(spark, workdir):
-    df = request_body(spark.createDataFrame([(1, "a"), (2, "b")], "batch bigint, v string"), ["v"])
-    first = write_outbox(df, f"{workdir}/outbox", "batch", folder_per_key=True)
-    assert first.count() == 2
-    more = request_body(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "batch bigint, v string"), ["v"])
-    again = write_outbox(more, f"{workdir}/outbox", "batch", folder_per_key=True)
-    assert [r.batch for r in again.collect()] == [3]
-    assert spark.read.text(f"{workdir}/outbox/bodies").count() == 3
+def test_outbox_takes_new_and_changed_bodies_once(spark, workdir):
+    def send(*rows):
+        write_outbox(request_body(spark.createDataFrame(rows, "sku string, v string"), ["v"]), f"{workdir}/outbox", "sku")
+        return sorted((r.sku, r.body) for r in spark.read.parquet(f"{workdir}/outbox").collect())
+
+    sent = send(("1", "a"), ("2", "b"))
+    assert len(sent) == 2 and send(("1", "a"), ("2", "b")) == sent
+    assert send(("1", "a"), ("2", "new"), ("3", "c")) == sorted([*sent, ("2", '{"v":"new"}'), ("3", '{"v":"c"}')])
 
 
 def test_replicate_twice_same_counts(spark, workdir, sf001):
