@@ -8,6 +8,8 @@ large share of the rows never has to be sorted in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,8 +124,9 @@ def salted_lookup(big: DataFrame, dim: DataFrame, key: str | Sequence[str], how:
     keys = [key] if isinstance(key, str) else list(key)
     hot = F.broadcast((hot if hot is not None else hot_keys(big, keys, share)).withColumn("_hot", F.lit(True)))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])      # matches nothing, so it may go anywhere
     b = (big.join(hot, keys, "left")
-         .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot"))
+         .withColumn("_salt", F.when(F.col("_hot") | no_key, spread).otherwise(F.lit(0)).cast("int")).drop("_hot"))
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     d = dim.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
     return b.join(d, [*keys, "_salt"], how).drop("_salt")

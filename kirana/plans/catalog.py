@@ -9,7 +9,6 @@ windows, so a product with a very large number of variants stays spread over tas
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -139,7 +138,7 @@ def mirror_variants(source: DataFrame, app_variants: DataFrame, app_products: Da
     parents = current_products(app_products).select(F.col("erpId").alias("alias"), F.col("id").alias("parent"))
     tgt = current_variants(app_variants).select(
         "erpId", "id", F.col("productId").alias("t_productId"), *[F.col(f).alias(f"t_{f}") for f in VARIANT_FIELDS])
-    j = src.join(parents, "alias", "left").join(tgt, "erpId", "left")
+    j = salted_lookup(src, parents, "alias", hot=hot_keys(source.select("alias"), "alias")).join(tgt, "erpId", "left")
     diffs = [(f, ~F.col(f).eqNullSafe(F.col(f"t_{f}"))) for f in VARIANT_FIELDS]
     moved = ~F.col("parent").eqNullSafe(F.col("t_productId"))
     action = (F.when(F.col("parent").isNull(), F.lit("reject"))
@@ -282,8 +281,12 @@ def resume_page(feed: DataFrame, cursor: str, size: int = 1000) -> DataFrame:
 
 # ---------------------------------------------------------------- bulk first load
 
-def load_catalog(alias_info: DataFrame, details: DataFrame, stock: DataFrame, batch_size: int = 600) -> DataFrame:
-    """Ids for products, the parent of every variant, orphans, and creation waves and batches.
+def products_to_load(alias_info: DataFrame) -> DataFrame:
+    return derive_products(alias_info).withColumn("id", stable_id("product", F.col("erpId")))
+
+
+def place_variants(variants: DataFrame, products: DataFrame, batch_size: int = 600) -> DataFrame:
+    """The product of every variant, orphans, and creation waves and batches.
 
     Variants of one alias must never share a batch, so wave ``w`` takes the ``w``-th
     variant from the end of every alias group (rank by erpId descending within the alias);
@@ -292,11 +295,9 @@ def load_catalog(alias_info: DataFrame, details: DataFrame, stock: DataFrame, ba
     Ranks within an alias and within a wave are running totals over range partitions,
     so a very large alias is still ranked by many tasks.
     """
-    products = derive_products(alias_info).select("erpId", stable_id("product", F.col("erpId")).alias("productId"))
-    variants = one_variant_per_key(derive_variants(details, stock, alias_info)).select("erpId", "alias")
-    v = variants.join(products.withColumnRenamed("erpId", "alias"), "alias", "left")
-    sizes = v.groupBy("alias").agg(F.count(F.lit(1)).alias("group_size"))
-    v = v.join(sizes, "alias")
+    groups = (variants.groupBy("alias").agg(F.count(F.lit(1)).alias("group_size"))
+              .join(products.select(F.col("erpId").alias("alias"), F.col("id").alias("productId")), "alias", "left"))
+    v = salted_lookup(variants.select("erpId", "alias"), groups, "alias", "inner")
     v = running_totals(v, by=["alias"], order=[F.col("erpId").desc()], sums={}, position="wave")
     v = running_totals(v, by=["wave"], order=[F.col("group_size").desc(), F.col("alias")], sums={}, position="slot",
                        count="wave_rows")
@@ -334,25 +335,6 @@ def load_products_from_envelope(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole runs
 
-@dataclass
-class MirrorRound:
-    products: DataFrame
-    variants: DataFrame
-    product_changes: DataFrame
-    variant_changes: DataFrame
-
-
-def mirror_round(alias_info: DataFrame, details: DataFrame, stock: DataFrame, app_products: DataFrame,
-                 app_variants: DataFrame, run_ts: Column) -> MirrorRound:
-    """One mirror-and-apply round: products first, then variants against the updated
-    product table."""
-    pchg = mirror_products(derive_products(alias_info), app_products)
-    new_products = apply_product_changes(app_products, pchg, run_ts)
-    vchg = mirror_variants(derive_variants(details, stock, alias_info), app_variants, new_products)
-    new_variants = apply_variant_changes(app_variants, vchg, run_ts)
-    return MirrorRound(new_products, new_variants, pchg, vchg)
-
-
 def sync_totals(pchg: DataFrame, vchg: DataFrame, links: DataFrame) -> DataFrame:
     p = pchg.groupBy("action").agg(F.count(F.lit(1)).alias("count")).select(
         F.lit("app_products").alias("target"), "action", "count")
@@ -372,18 +354,12 @@ def catalog_sync(spark: SparkSession, root: str, out: str, run_ts: str = "2025-0
     """
     t = Tables(spark, root)
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    r = mirror_round(t.alias_info, t.product_details, t.stock_warehouse, t.app_products, t.app_variants, ts)
-    pchg = r.product_changes
-    vchg = r.variant_changes
-    pchg.write.mode("errorifexists").parquet(f"{out}/changes/app_products")
-    vchg.write.mode("errorifexists").parquet(f"{out}/changes/app_variants")
-    pchg = spark.read.parquet(f"{out}/changes/app_products")
-    vchg = spark.read.parquet(f"{out}/changes/app_variants")
-    vchg.where(F.col("action") == "reject").withColumn("reason", F.lit("unknown_product")) \
-        .write.mode("errorifexists").parquet(f"{out}/rejects/app_variants")
-    apply_product_changes(t.app_products, pchg, ts).write.mode("errorifexists").parquet(f"{out}/app_products")
-    apply_variant_changes(t.app_variants, vchg, ts).write.mode("errorifexists").parquet(f"{out}/app_variants")
-    new_variants = spark.read.parquet(f"{out}/app_variants")
+    pchg = write_table(mirror_products(derive_products(t.alias_info), t.app_products), f"{out}/changes/app_products")
+    products = write_table(apply_product_changes(t.app_products, pchg, ts), f"{out}/app_products")
+    source = cut_lineage(derive_variants(t.product_details, t.stock_warehouse, t.alias_info))
+    vchg = write_table(mirror_variants(source, t.app_variants, products), f"{out}/changes/app_variants")
+    write_table(vchg.where(F.col("action") == "reject").withColumn("reason", F.lit("unknown_product")), f"{out}/rejects/app_variants")
+    new_variants = write_table(apply_variant_changes(t.app_variants, vchg, ts), f"{out}/app_variants")
     links = backlink_items(t.erp_items, new_variants)
     links.write.mode("errorifexists").parquet(f"{out}/changes/erp_items")
     links = spark.read.parquet(f"{out}/changes/erp_items")
@@ -443,7 +419,7 @@ def mirror_products_job(spark: SparkSession, t: Tables, out: str, run_ts: str =
 def mirror_variants_job(spark: SparkSession, t: Tables, out: str, run_ts: str = RUN_TS) -> DataFrame:
     """Write the variant change set, the rejects (reason unknown_product) and the next app
     variant table with creates, patches and moves applied; returns the change set."""
-    src = derive_variants(t.product_details, t.stock_warehouse, t.alias_info)
+    src = cut_lineage(derive_variants(t.product_details, t.stock_warehouse, t.alias_info))
     chg = write_table(mirror_variants(src, t.app_variants, t.app_products), f"{out}/changes")
     write_table(chg.where(F.col("action") == "reject").select("erpId", F.lit("unknown_product").alias("reason")),
                 f"{out}/rejects")
@@ -518,10 +494,9 @@ def variant_sku_feed_job(spark: SparkSession, t: Tables, outbox: str) -> DataFra
 def load_catalog_job(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     """Write the products with their assigned ids, the variants with wave and batch, and
     the orphans as rejects; returns every variant's placement as written."""
-    placed = write_table(load_catalog(t.alias_info, t.product_details, t.stock_warehouse), f"{out}/placements")
-    products = derive_products(t.alias_info).withColumn("id", stable_id("product", F.col("erpId")))
-    write_table(products, f"{out}/products")
-    variants = one_variant_per_key(derive_variants(t.product_details, t.stock_warehouse, t.alias_info))
+    variants = cut_lineage(one_variant_per_key(derive_variants(t.product_details, t.stock_warehouse, t.alias_info)))
+    products = write_table(products_to_load(t.alias_info), f"{out}/products")
+    placed = write_table(place_variants(variants, products), f"{out}/placements")
     ok = placed.where(F.col("status") == "ok").select("erpId", "productId", "wave", "batch")
     write_table(variants.join(ok, "erpId").withColumn("id", stable_id("variant", F.col("erpId"))), f"{out}/variants")
     write_table(placed.where(F.col("status") == "orphan").select("erpId", "alias", F.lit("orphan").alias("reason")),
@@ -559,8 +534,8 @@ def run_mirror_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def run_variant_change_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return variant_change_counts(mirror_variants(derive_variants(t.product_details, t.stock_warehouse, t.alias_info),
-                                                 t.app_variants, t.app_products))
+    source = cut_lineage(derive_variants(t.product_details, t.stock_warehouse, t.alias_info))
+    return variant_change_counts(mirror_variants(source, t.app_variants, t.app_products))
 
 
 def run_backlink_items(spark: SparkSession, root: str) -> DataFrame:

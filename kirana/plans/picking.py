@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import local_date, map_attribute
 from kirana.operators import delete_matching, hot_keys, keep_first, keep_last, salted_lookup, upsert
-from kirana.session import new_run_dir
+from kirana.session import cut_lineage, new_run_dir
 from kirana.sources import Tables, write_table
 
 DN = "Delivery Note"
@@ -51,7 +51,8 @@ def validate_picks(picks: DataFrame, items: DataFrame) -> DataFrame:
                   .alias("_f"))
              .select("container", F.col("_f.seq").alias("_seq0"), F.col("_f.pick_id").alias("_pick0"),
                      F.col("_f.destination").alias("_dest0"), F.col("_f.sk_block").alias("_block0")))
-    j = subs.join(first, "container", "left")
+    # One container may hold a large share of the picks.
+    j = salted_lookup(subs, first, "container", hot=hot_keys(picks.select("container"), "container"))
     after = F.col("_seq0").isNotNull() & (F.struct("seq", "pick_id") > F.struct("_seq0", "_pick0"))
     status = (F.when(after & ~F.col("destination").eqNullSafe(F.col("_dest0")), F.lit("destination"))
               .when(after & ~F.col("sk_block").eqNullSafe(F.col("_block0")), F.lit("block"))
@@ -194,7 +195,7 @@ def validate_picks_job(spark: SparkSession, t: Tables, out: str) -> DataFrame:
 def container_tables_job(spark: SparkSession, t: Tables, out: str, container_lines_table: DataFrame | None = None):
     """Upsert the lines that accepted picks create or update into the container line table
     (keyed by container and item request) and write the container header table."""
-    acc = accepted_picks(t.picks, t.erp_items)
+    acc = cut_lineage(accepted_picks(t.picks, t.erp_items))      # read for lines and headers
     lines = write_table(container_lines(acc), f"{out}/new_lines")
     table = lines if container_lines_table is None else upsert(container_lines_table, lines,
                                                                 ["container", "item_request"])
