@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,8 +107,9 @@ def hot_keys(df: DataFrame, key: str | Sequence[str], share: float | None = None
     if share is None:
         share = min(0.01, 0.5 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = [key] if isinstance(key, str) else list(key)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    counts = df.where(known).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))     # also read for the total
+    total = counts.agg(F.sum("_n").alias("_total"))
     return (counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.lit(share) * F.col("_total"))
             .select(*keys))
 

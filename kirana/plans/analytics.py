@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import local_month, local_week_start
 from kirana.plans.billing import SI, price_status
-from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices
+from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices, prices_by_item
 from kirana.operators import hot_keys, salted_lookup
 from kirana.session import cut_lineage
 from kirana.sources import Tables
@@ -92,7 +92,7 @@ def top_items_by_revenue(docs: DataFrame, lines: DataFrame, k: int = 20) -> Data
 
 def item_price_error_rate(docs: DataFrame, lines: DataFrame, prices: DataFrame) -> DataFrame:
     ln = _invoice_lines(docs, lines.select("parent", "item_code", "rate", "retail_rate"), F.col("is_return") == 0)
-    priced = attach_list_prices(ln, prices)
+    priced = attach_list_prices(ln, prices_by_item(prices), lines)
     st = price_status(F.col("rate"), F.col("retail_rate"), F.col("list_rate"), F.col("list_retail_rate"))
     has_price = F.col("list_rate").isNotNull() & F.col("list_retail_rate").isNotNull()
     agg = priced.withColumn("st", st).groupBy("item_code").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import hours_between, local_month, local_window, money, net_of_tax, net_of_tax_exact
 from kirana.operators import running_totals
-from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices
+from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices, prices_by_item
 from kirana.session import cut_lineage, new_run_dir
 from kirana.sources import Tables, missing_rows, stored_rows, write_table
 
@@ -69,7 +69,7 @@ def audit_lines(candidates: DataFrame, lines: DataFrame, prices: DataFrame) -> D
     price lists; correct lines are dropped."""
     heads = candidates.select(F.col("name").alias("parent"), "customer")
     cand_lines = lines.select("name", "parent", "item_code", "qty", "rate", "retail_rate").join(heads, "parent")
-    priced = attach_list_prices(cand_lines, prices)
+    priced = attach_list_prices(cand_lines, prices_by_item(prices), lines)
     status = price_status(F.col("rate"), F.col("retail_rate"), F.col("list_rate"), F.col("list_retail_rate"))
     return (priced.withColumn("status", status).where(F.col("status").isNotNull())
             .withColumnRenamed("name", "line").select(*AUDIT_COLUMNS))
@@ -211,7 +211,7 @@ def reprice_lines(notes: DataFrame, lines: DataFrame, prices: DataFrame, items:
     has none) with GST from the item master; ``moved`` marks lines whose price changes."""
     heads = notes.select(F.col("name").alias("parent"), "customer")
     ln = lines.join(heads, "parent")
-    priced = attach_list_prices(ln, prices)
+    priced = attach_list_prices(ln, prices_by_item(prices), lines)
     gst = items.select("item_code", F.col("gst_percentage").alias("_item_gst"))
     out = (priced.join(gst, "item_code", "left")
            .withColumn("new_rate", F.coalesce("list_rate", "rate"))
@@ -220,27 +220,24 @@ def reprice_lines(notes: DataFrame, lines: DataFrame, prices: DataFrame, items:
     return out.withColumn("moved", moved)
 
 
-def reprice_delivery_notes(docs: DataFrame, lines: DataFrame, prices: DataFrame, items: DataFrame,
-                           window: Window = REPRICE_WINDOW) -> DataFrame:
-    rebuilt = reprice_lines(reprice_selection(docs, window), lines, prices, items)
+def moved_lines(rebuilt: DataFrame) -> DataFrame:
+    """The rebuilt lines whose prices change, with both prices."""
     return rebuilt.where("moved").select(
         F.col("parent").alias("note"), F.col("name").alias("line"), "item_code", "qty",
         F.col("rate").alias("old_rate"), "new_rate", F.col("retail_rate").alias("old_retail_rate"),
         "new_retail_rate", F.col("_item_gst").alias("gst_percentage"))
 
 
-def rebuilt_line_table(docs: DataFrame, lines: DataFrame, prices: DataFrame, items: DataFrame,
-                       window: Window = REPRICE_WINDOW) -> DataFrame:
-    """The next version of the line table: selected notes' lines repriced, with GST from
+def rebuilt_line_table(lines: DataFrame, notes: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The next version of the line table: the lines of ``notes`` as in ``rebuilt``, with GST from
     the item master and amounts recomputed, with and without tax; all other lines unchanged."""
-    rebuilt = reprice_lines(reprice_selection(docs, window), lines, prices, items)
     new = rebuilt.select(
         "name", "parent", "parenttype", "idx", "item_code", "qty", F.col("new_rate").alias("rate"),
         F.col("new_retail_rate").alias("retail_rate"), F.col("_item_gst").alias("gst_percentage"),
         money(F.col("qty") * F.col("new_rate")).alias("amount"), "container", "item_request")
     net = F.coalesce(net_of_tax("amount", "gst_percentage", 2), F.col("amount")).cast(lines.schema["net_amount"].dataType)
-    new = new.withColumn("net_amount", net)
-    return lines.join(new.select("name"), "name", "left_anti").unionByName(new)
+    kept = lines.join(notes.select(F.col("name").alias("parent")), "parent", "left_anti").select(*lines.columns)
+    return kept.unionByName(new.withColumn("net_amount", net))
 
 
 def reprice_totals(docs: DataFrame, lines: DataFrame, prices: DataFrame, items: DataFrame,
@@ -746,10 +743,10 @@ def run_price_correction(spark: SparkSession, t: Tables, out: str, window: Windo
 def reprice_delivery_notes_job(spark: SparkSession, t: Tables, out: str, window: Window = REPRICE_WINDOW) -> DataFrame:
     """Write the next line-table version with every selected note's lines rebuilt, and the
     lines whose prices move; returns the moved lines as written."""
-    write_table(rebuilt_line_table(t.billing_docs, t.billing_lines, t.item_prices, t.erp_items, window),
-                f"{out}/billing_lines")
-    return write_table(reprice_delivery_notes(t.billing_docs, t.billing_lines, t.item_prices, t.erp_items, window),
-                       f"{out}/moved_lines")
+    notes = reprice_selection(t.billing_docs, window)
+    rebuilt = cut_lineage(reprice_lines(notes, t.billing_lines, t.item_prices, t.erp_items))
+    write_table(rebuilt_line_table(t.billing_lines, notes, rebuilt), f"{out}/billing_lines")
+    return write_table(moved_lines(rebuilt), f"{out}/moved_lines")
 
 
 def recompute_retail_totals_job(spark: SparkSession, t: Tables, out: str) -> DataFrame:

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.plans.billing import SI, price_status
-from kirana.plans.prices import attach_list_prices
+from kirana.plans.prices import attach_list_prices, prices_by_item
 from kirana.schemas import TABLES
+from kirana.session import cut_lineage
 
 AUDIT_STREAM_COLUMNS = ["line", "parent", "customer", "item_code", "rate", "retail_rate", "list_rate",
                         "list_retail_rate", "status"]
 
 
-def flag_lines(lines: DataFrame, docs: DataFrame, prices: DataFrame) -> DataFrame:
+def flag_lines(lines: DataFrame, docs: DataFrame, by_item: DataFrame) -> DataFrame:
     """Lines of sales invoices (returns included, any status) whose prices differ from the
-    list or have no list price. Works on a stream of lines joined with static tables."""
+    list or have no list price. Works on a stream of lines joined with static tables;
+    ``by_item`` holds the prices as ``prices_by_item`` gives them."""
     heads = docs.where(F.col("doctype") == SI).select(F.col("name").alias("parent"), "customer")
-    priced = attach_list_prices(lines.join(heads, "parent"), prices, spread_hot_items=not lines.isStreaming)
+    priced = attach_list_prices(lines.join(heads, "parent"), by_item)
     status = price_status(F.col("rate"), F.col("retail_rate"), F.col("list_rate"), F.col("list_retail_rate"))
     return (priced.withColumn("status", status).where(F.col("status").isNotNull())
             .withColumnRenamed("name", "line").select(*AUDIT_STREAM_COLUMNS))
@@ -33,6 +35,7 @@ def start_price_audit(spark: SparkSession, lines_path: str, docs: DataFrame, pri
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    flagged = flag_lines(reader.parquet(lines_path), docs, prices)
+    by_item = cut_lineage(prices_by_item(prices))        # once, not in every micro-batch
+    flagged = flag_lines(reader.parquet(lines_path), docs, by_item)
     return (flagged.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())

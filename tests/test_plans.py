@@ -1,8 +1,10 @@
 """Physical plans: no Python in the hot path, filters and projections reach the scan."""
 
+import re
+
 import pytest
 
-from kirana.plans import analytics, billing, catalog, picking, stock
+from kirana.plans import analytics, billing, catalog, picking, prices, stock
 from kirana.sources import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -69,3 +71,12 @@ def test_per_key_choices_combine_before_the_shuffle(spark, sf001, build, partial
     """First/last-row rules run as aggregates with a map-side partial step, so a key that
     holds a large share of the rows is combined inside each task before it is shuffled."""
     assert partial in _plan(build(Tables(spark, sf001)))
+
+
+@pytest.mark.parametrize("job", [lambda t: prices.resolve_line_prices(t.billing_lines, t.billing_docs, t.item_prices), _audited])
+def test_pricing_scans_the_lines_twice_at_most(spark, sf001, job):
+    """Once for the lines themselves and once for the item column, on which hot items are counted."""
+    df = job(Tables(spark, sf001))
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    assert 1 <= len(re.findall(r"FileScan parquet [^\n]*billing_lines", plan)) <= 2

@@ -29,7 +29,7 @@ def test_reprice_unreconciled_note_and_skip_untracked(spark):
         {"name": "b", "parent": "DN-2", "item_code": "I", "qty": D(2), "rate": D(12), "retail_rate": D(15),
          "amount": D(24)}])
     items = table(spark, "erp_items", [{"item_code": "I", "gst_percentage": D(5)}])
-    moved = billing.reprice_delivery_notes(docs, lines, _prices(spark), items).collect()
+    moved = billing.moved_lines(billing.reprice_lines(billing.reprice_selection(docs), lines, _prices(spark), items)).collect()
     assert [(r.line, r.new_rate, r.gst_percentage) for r in moved] == [("a", D(10), D(5))]
     tot = billing.reprice_totals(docs, lines, _prices(spark), items).collect()
     assert [(r.note, r.before, r.after, r.delta) for r in tot] == [("DN-1", D(24), D(20), D(4))]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kirana.plans import picking
+from kirana.plans.prices import prices_by_item
 from kirana.sources import Tables
 from kirana.streaming import picks as P
 from kirana.streaming.prices import flag_lines, start_price_audit
@@ -134,5 +135,5 @@ def test_price_audit_stream_matches_batch(spark, sf001, stream_dirs):
     start_price_audit(spark, f"{stream_dirs}/flat", t.billing_docs, t.item_prices, f"{stream_dirs}/out",
                       f"{stream_dirs}/ck", files_per_batch=1).awaitTermination()
     got = spark.read.parquet(f"{stream_dirs}/out")
-    want = flag_lines(lines, t.billing_docs, t.item_prices)
+    want = flag_lines(lines, t.billing_docs, prices_by_item(t.item_prices))
     assert not diff_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
