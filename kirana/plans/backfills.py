@@ -36,10 +36,6 @@ def raise_rule_limits(rules: DataFrame, product: str, floor: int) -> DataFrame:
                               F.col("maxLimit").withField("value", F.lit(floor).cast("bigint")).alias("maxLimit"))
 
 
-def apply_rule_limits(rules: DataFrame, raised: DataFrame) -> DataFrame:
-    return upsert(rules, raised.select("productLevel", "locationLevel", "maxLimit"), ["productLevel", "locationLevel"])
-
-
 AUTO_TYPE = "ARS"
 
 

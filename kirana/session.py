@@ -109,10 +109,5 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with Python's own file functions."""
-    return path[5:] if path.startswith("file:") else path
-
-
 __all__ = ["CLUSTER_CONF", "build_session", "shared_dir", "new_run_dir", "cut_lineage", "path_exists", "list_dirs",
-           "local_path", "DEFAULT_CONF"]
+           "DEFAULT_CONF"]

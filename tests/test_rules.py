@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import leading_int, order_cap, variant_key
 from kirana.plans import billing, catalog, picking, stock, stores
-from kirana.plans.prices import attach_list_prices, current_price_list
+from kirana.plans.prices import attach_list_prices, current_price_list, prices_by_item
 from tests.builders import D, table, ts
 
 
@@ -79,7 +79,7 @@ def test_customer_price_before_list_default(spark):
          "price_list_rate": D(16), "modified": ts("2024-02-01")}])
     lines = spark.createDataFrame([("I", "S1"), ("I", "S2"), ("J", "S1")], "item_code string, customer string")
     got = {(r.customer, r.item_code): (r.list_rate, r.list_retail_rate)
-           for r in attach_list_prices(lines, prices).collect()}
+           for r in attach_list_prices(lines, prices_by_item(prices), lines).collect()}
     assert got == {("S1", "I"): (D("9.00"), D("16.00")), ("S2", "I"): (D("10.00"), D("16.00")),
                    ("S1", "J"): (None, None)}
     cur = {r.name: r.versions for r in current_price_list(prices).collect()}
