@@ -90,11 +90,11 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping:
 
 
 def judge(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, id_col: str = "page_id", url_col: str = "url",
-          html_col: str = "html", margin: float = 2.0, least: float = 1e-9) -> DataFrame:
+          html_col: str = "html", margin: float = 2.0) -> DataFrame:
     """One row per row of ``pages``: id, host, path, rule (null if none fits), verdict, trust and distrust.
 
-    The verdict is the rule's; else ``block`` if the host's distrust is above ``least`` and more than
-    ``margin`` times its trust, else ``allow``. A url that is null or has no '://' has an empty host and
+    The verdict is the rule's; else ``block`` if the host's distrust is more than ``margin`` times its
+    trust, else ``allow``. Both are shares of all seeds and shrink as the table grows, so only their ratio counts. A url that is null or has no '://' has an empty host and
     path, fits no rule and is allowed. Null html has no links. Other columns are not read.
     """
     rows = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
@@ -104,7 +104,7 @@ def judge(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, id_col: str = "p
     seeds = cut_lineage(seeds.where("host <> ''").select(
         "host", *(F.when(F.col(k) * 2 > F.col("pages"), F.col(k)).otherwise(0.0).alias(k) for k in ("trust", "distrust"))))
     links = cut_lineage(host_links(pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))))
-    bad = F.col("distrust") > F.greatest(F.lit(least), margin * F.col("trust"))
+    bad = F.col("distrust") > margin * F.col("trust")
     hosts = cut_lineage(spread_trust(links, seeds).withColumn("bad", bad))
     return rows.join(hosts, "host", "left").select(
         F.col("id").alias(id_col), "host", "path", F.col("found.name").alias("rule"),

@@ -81,3 +81,11 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts(spark):
     found = {r.page_id: r for r in url_trust.judge(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert {k: r.verdict for k, r in found.items()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block"}
     assert found[4].trust > 0 and found[2].distrust > found[5].distrust > 0
+
+
+def test_verdicts_do_not_depend_on_the_size_of_the_table(spark):
+    few = spark.createDataFrame([(-1, "http://bad.net/", ""), (-2, "http://farm.example/", '<a href="http://bad.net/x">')], "page_id long, url string, html string")
+    blocked = spark.range(20_000).selectExpr("id", "'http://other.net/'", "''")
+    linking = spark.range(10_000).selectExpr("id", "concat('http://host', id, '.example/')", "'<a href=\"http://bad.net/\">'")
+    for pages in (few, few.union(blocked).union(linking)):
+        assert {r.verdict for r in url_trust.judge(pages).where("page_id < 0").collect()} == {"block"}
