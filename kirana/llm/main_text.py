@@ -4,7 +4,8 @@ A page is read as a sequence of words, which score positive, and tags, which sco
 negative; the weights come from pages that mark their article. A single pass finds the
 contiguous stretch with the highest sum: the content region. The innermost section that
 encloses the region is the article, of which all text is kept, block by block; parts that are
-never content (menus, adverts, forms, comments and so on) are set aside before.
+never content (menus, adverts, forms, comments and so on) are set aside before. A form or a part
+with a name like 'sidebar' may also be a wrapper of the whole article; then it stays.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -31,16 +32,19 @@ RAW = re.compile(r"script|style|textarea|title|noscript|template|iframe|svg", re
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
                    "time tt u var label".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NEVER = frozenset("nav aside form footer button select option dialog head menu object canvas audio video".split())
+NEVER = frozenset("nav aside footer button select option dialog head menu object canvas audio video".split())
 SECTIONS = frozenset("article main section div body html td".split())
 # An element that starts while one of the same kind is open ends it.
 IMPLIED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu".split())
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu".split())
 NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
     "notices popup modal overlay newsletter subscribe subscription signup login sidebar comment comments disqus respond replies "
     "menu nav navbar navigation breadcrumb breadcrumbs pagination pager related recommended share sharing social widget footer "
     "masthead toolbar skip".split())
+# Beside one of NAMES, these hint at a wrapper ('content has-sidebar'), but not for readers' comments, which can be long.
+WRAPPERS = frozenset("content main article post entry story text body page site area wrapper wrap container layout column col row has no with without".split())
+REPLIES = frozenset("comment comments disqus respond replies".split())
 
 
 @dataclass
@@ -48,37 +52,48 @@ class Element:
     tag: str
     parent: Element | None
     out: bool                       # never content
+    doubt: int = 0                  # set aside unless it holds the article: 1 if it may well do so, 2 if hardly
+    words: float = 0.0              # with those of all elements inside
 
 
 @dataclass
 class Page:
-    """Text pieces (text, element, block number) and the sequence of (tag or None for text, number)."""
+    """Text pieces (text, element, block number), the sequence of (tag or None for text, number, element)
+    and all elements that may be content, outer ones first."""
     pieces: list[tuple[str, Element, int]] = field(default_factory=list)
-    sequence: list[tuple[str | None, int]] = field(default_factory=list)
+    sequence: list[tuple[str | None, int, Element]] = field(default_factory=list)
+    elements: list[Element] = field(default_factory=list)
 
 
-def _never(tag: str, attrs: str, inside_article: bool) -> bool:
+def _judge(tag: str, attrs: str, inside_article: bool) -> tuple[bool, int]:
+    """Whether an element is never content, and the doubt about it."""
     if tag in NEVER or tag == "header" and not inside_article:
-        return True
+        return True, 0
+    doubt, names = int(tag == "form"), set()
     for name, *values in ATTRIBUTE.findall(attrs) if attrs.strip() else ():
         name, value = name.lower(), "".join(values).lower()
-        if name in ("class", "id") and tag not in ("body", "html", "article", "main") and NAMES.intersection(re.split(r"[^a-z0-9]+", value)):
-            return True
+        if name in ("class", "id") and tag not in ("body", "html", "article", "main"):
+            names.update(re.split(r"[^a-z0-9]+", value))
+        if name == "role" and value == "form":
+            doubt = max(doubt, 1)
         if name == "role" and value in ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return True, 0
         if name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-    return False
+            return True, 0
+    if names & NAMES:
+        doubt = 1 if names & WRAPPERS and not names & REPLIES else 2
+    return False, doubt
 
 
 def parse(source: str) -> Page:
     """Read a page, however broken: unknown ends are ignored, open elements end with their parent."""
     page, at, block = Page(), 0, 0
     now = Element("html", None, False)
+    page.elements.append(now)
 
     def text(until: int) -> None:
         if until > at and not now.out:
-            page.sequence.append((None, len(page.pieces)))
+            page.sequence.append((None, len(page.pieces), now))
             page.pieces.append((html.unescape(source[at:until]), now, block))
 
     while found := TOKEN.search(source, at):
@@ -91,12 +106,12 @@ def parse(source: str) -> Page:
             block += 1
         if found["end"]:
             x = now
-            while x and x.tag != tag and not (x.tag in SECTIONS and tag not in SECTIONS and tag not in NEVER and tag != "header"):
+            while x and x.tag != tag and not (x.tag in SECTIONS and tag not in SECTIONS and tag not in NEVER and tag not in ("header", "form")):
                 x = x.parent
             if x and x.tag == tag and x.parent:
                 now = x.parent
             if not now.out:
-                page.sequence.append((tag, 0))
+                page.sequence.append((tag, 0, now))
             continue
         if RAW.fullmatch(tag):
             close = re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.I).search(source, at)
@@ -116,9 +131,12 @@ def parse(source: str) -> Page:
             x, inside = now, False
             while x and not inside:
                 inside, x = x.tag in ("article", "main"), x.parent
-            now = Element(tag, now, now.out or _never(tag, found["attrs"], inside))
+            never, doubt = (True, 0) if now.out else _judge(tag, found["attrs"], inside)
+            now = Element(tag, now, never, doubt)
+            if not never:
+                page.elements.append(now)
         if not now.out:
-            page.sequence.append((tag, 0))
+            page.sequence.append((tag, 0, now))
     text(len(source))
     return page
 
@@ -153,12 +171,11 @@ def learn(sources: list[str]) -> Weights:
     return Weights(max(0.1, odds.get(None, 1.0)), -2.0, tags)
 
 
-def content_region(page: Page, weights: Weights) -> tuple[int, int]:
-    """First and last position in the page's sequence of the stretch with the highest sum; (0, -1) without words."""
-    tags = dict(weights.tags)
+def content_region(scores: Iterable[float]) -> tuple[int, int]:
+    """First and last position of the stretch with the highest sum; (0, -1) without a positive score."""
     best, span, total, start = 0.0, (0, -1), 0.0, 0
-    for k, (tag, piece) in enumerate(page.sequence):
-        total += tags.get(tag, weights.other) if tag else weights.word * len(page.pieces[piece][0].split())
+    for k, score in enumerate(scores):
+        total += score
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
@@ -166,33 +183,87 @@ def content_region(page: Page, weights: Weights) -> tuple[int, int]:
     return span
 
 
+def _above(x: Element | None) -> Iterator[Element]:
+    while x:
+        yield x
+        x = x.parent
+
+
+def _levels(page: Page) -> dict[int, int]:
+    """The doubt about each element, together with that about all around it."""
+    levels = {id(None): 0}
+    for x in page.elements:
+        levels[id(x)] = levels[id(x.parent)] + x.doubt
+    return levels
+
+
+def _count(page: Page, texts: Iterable[tuple[Element, float]]) -> None:
+    """Set ``words`` of all elements from (element, words) of texts."""
+    for x in page.elements:
+        x.words = 0.0
+    for x, words in texts:
+        x.words += words
+    for x in reversed(page.elements):
+        if x.parent:
+            x.parent.words += x.words
+
+
+def set_aside(page: Page, scores: list[float]) -> list[int]:
+    """Positions in the page's sequence that stay when doubtful elements are taken out. Those stay that hold
+    the main element, the largest article unless it is a mere teaser, or most of the best-scoring region. For
+    this choice, scores count a quarter for each degree of doubt, so that long comments don't outdo an article."""
+    if not any(x.doubt for x in page.elements):
+        return list(range(len(scores)))
+    levels = _levels(page)
+    texts = [(x, len(page.pieces[n][0].split())) for tag, n, x in page.sequence if tag is None]
+    _count(page, texts)
+    holders = [x for x in page.elements if x.tag == "main" and x.words]
+    if articles := [x for x in page.elements if x.tag == "article"]:
+        lead = max(articles, key=lambda x: x.words * 0.25 ** min(levels[id(x)], 9))
+        sure = sum(words for x, words in texts if not levels[id(x)])
+        if lead.words * (4 if all(x.doubt < 2 for x in _above(lead)) else 0.25) > sure:
+            holders.append(lead)
+    seen = set()
+    for x in holders:
+        while x and id(x) not in seen:
+            seen.add(id(x))
+            x.doubt, x = 0, x.parent
+
+    levels = _levels(page)
+    part = [0.25 ** min(levels[id(x)], 9) for _, _, x in page.sequence]
+    first, last = content_region(s * p for s, p in zip(scores, part))
+    _count(page, ((page.sequence[k][2], scores[k] * part[k]) for k in range(first, last + 1) if page.sequence[k][0] is None))
+    for x in page.elements:
+        if x.words * 2 > page.elements[0].words:
+            x.doubt = 0
+    levels = _levels(page)
+    return [k for k, (_, _, x) in enumerate(page.sequence) if not levels[id(x)]]
+
+
 def main_text(source: str | None, weights: Weights = Weights()) -> str:
     """The page's article: character references decoded, white space inside a block as one space,
     blocks joined by line breaks. Empty if the page has no text of its own."""
     page = parse(source or "")
-    first, last = content_region(page, weights)
-    owners = [page.pieces[n][1] for tag, n in page.sequence[first:last + 1] if tag is None and page.pieces[n][0].strip()]
+    tags = dict(weights.tags)
+    scores = [tags.get(tag, weights.other) if tag else weights.word * len(page.pieces[n][0].split()) for tag, n, _ in page.sequence]
+    stay = set_aside(page, scores)
+    first, last = content_region(scores[k] for k in stay)
+    region = [page.sequence[k] for k in stay[first:last + 1]]
+    owners = [x for tag, n, x in region if tag is None and page.pieces[n][0].strip()]
     if not owners:
         return ""
 
-    def above(x: Element | None) -> list[Element]:
-        out = []
-        while x:
-            out.append(x)
-            x = x.parent
-        return out
-
-    line = above(owners[0])
+    line = list(_above(owners[0]))
     for other in {id(o): o for o in owners}.values():
-        theirs = {id(x) for x in above(other)}
+        theirs = {id(x) for x in _above(other)}
         line = [x for x in line if id(x) in theirs]
     marked = [x for x in line if x.tag in ("article", "main")]
     section = (marked or [x for x in line if x.tag in SECTIONS] or line[-1:])[0]
     blocks: dict[int, list[str]] = {}
-    inside: dict[int, bool] = {}
+    levels, inside = _levels(page), {}
     for text, owner, block in page.pieces:
         if id(owner) not in inside:
-            inside[id(owner)] = any(x is section for x in above(owner))
+            inside[id(owner)] = not levels[id(owner)] and any(x is section for x in _above(owner))
         if inside[id(owner)]:
             blocks.setdefault(block, []).append(text)
     return "\n".join(t for t in (" ".join("".join(b).split()) for b in blocks.values()) if t)

@@ -115,6 +115,22 @@ def test_main_text_of_pages():
     assert main_text.main_text("<a b='" * 50_000) == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content-area has-sidebar'", "div class='no-sidebar'", "div class='post-body related'", "form action='/'", "div id='page' class='widget'"])
+def test_main_text_inside_a_wrapper_with_a_doubtful_name(wrapper):
+    body = "<h1>A walk</h1><p>We went along the river until evening came.</p><div class='ad'>Buy this now</div><p>Then it rained.</p><form>Your name</form>"
+    expected = "A walk\nWe went along the river until evening came.\nThen it rained."
+    for inner in (body, f"<article>{body}</article>", f"<main>{body}</main>"):
+        page = PAGE % f"<{wrapper}>{inner}</{wrapper.split()[0]}>"
+        assert main_text.main_text(page) == expected
+    assert main_text.main_text(f"<{wrapper}>{PAGE % body}</{wrapper.split()[0]}>") == expected
+
+
+def test_long_comments_are_no_main_text():
+    comments = "<div id='comments'>" + "<article class='comment'><p>I was there too and saw it all.</p></article>" * 9 + "</div>"
+    for tag in ("article", "div"):
+        assert main_text.main_text(PAGE % f"<{tag}><p>We went along the river until evening came.</p></{tag}>{comments}") == "We went along the river until evening came."
+
+
 def test_main_text_keeps_all_rows(spark):
     pages = spark.createDataFrame([(1, PAGE % "<article><p>One two three.</p></article>", "x"), (2, None, "y")], "page_id long, html string, main_text string")
     assert {r.page_id: r.main_text for r in main_text.extract(pages).collect()} == {1: "One two three.", 2: ""}
