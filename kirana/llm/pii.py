@@ -43,6 +43,22 @@ def mod97(account: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(account)), F.lit(0), step) == 1
 
 
+# Account numbers: length by country, and the countries with it.
+ACCOUNTS = {15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+            22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+            25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+            28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+            31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account_pattern() -> str:
+    """An account number as long as its country's are, so that upper-case words after it stay out. Any other
+    one runs on as far as it can, but not into one of the right length."""
+    known = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, countries in ACCOUNTS.items())
+    known = rf"(?=[A-Z]{{2}}[0-9]{{2}})(?:{known})(?![A-Za-z0-9])"
+    return rf"(?<![A-Za-z0-9])(?:{known}|[A-Z]{{2}}[0-9]{{2}}(?:(?:\x20(?!{known}))?[A-Z0-9]){{11,30}}(?![A-Za-z0-9]))"
+
+
 def _card(value: Column) -> Column:
     return let(_digits(value), lambda d: F.when(F.length(d).between(12, 19), luhn(d)).otherwise(False))
 
@@ -67,7 +83,7 @@ KINDS = (
     Kind("card", r"[0-9]++(?:[\x20-][0-9]++)*+", 0.6, r"card|visa|credit|debit|carte|karte|tarjeta", _card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.6, r"phone|call|tel|mobile|fax",
          lambda v: F.length(_digits(v)).between(9, 15), "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.6, r"iban|account|konto|compte",
+    Kind("iban", _account_pattern(), 0.6, r"iban|account|konto|compte",
          lambda v: let(F.replace(v, F.lit(" "), F.lit("")), mod97)),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"ssn|social security",
          lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"), "-"),

@@ -40,6 +40,16 @@ def test_context_and_checksums_decide(spark):
     assert masked == ["iban <iban> end", texts[1], "ssn <ssn>", texts[3], "call <local_phone> now", None, "token <secret>."]
 
 
+def test_account_numbers_end_before_the_next_words(spark):
+    number = "GB82 WEST 1234 5698 7654 32"
+    texts = {f"IBAN: {number} BIC: WESTGB22": "IBAN: <iban> BIC: WESTGB22", f"{number} BIC WESTGB22 OR {number.replace(' ', '')} EUR 20": "<iban> BIC WESTGB22 OR <iban> EUR 20",
+             f"REF AB12 {number} SWIFT": "REF AB12 <iban> SWIFT", "NO93 8601 1117 947 KID 12": "<iban> KID 12", "GB83 WEST 1234 5698 7654 32 BIC": "GB83 WEST 1234 5698 7654 32 BIC"}
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    assert [r.text for r in pii.mask_documents(rows).orderBy("i").collect()] == list(texts.values())
+    spans = rows.where("i = 0").select(pii.find_spans(F.col("text")).alias("s")).first().s
+    assert [(s.start, s.end) for s in spans if s.kind == "iban"] == [(6, 6 + len(number))]
+
+
 def test_license_words_match_plain_search(spark):
     rng = random.Random(2)
     parts = ["CC", "by", "cc-by", "all", "rights", "reserved", "General", "public", "license", "é", "x!", "\n"]
