@@ -108,15 +108,20 @@ def running_totals(numbers: Column) -> Column:
         F.array().cast("array<int>"))
 
 
-def matches(text: Column, pattern: str, before: int = 40) -> Column:
+def around(gaps: Column, i: Column, reach: int = 40) -> Column:
+    """The text just before and just after match ``i``, on a line each, at most ``reach`` long and not
+    reaching into other matches; ``gaps`` is what stands before, between and after the matches."""
+    return F.concat(F.right(F.get(gaps, i), F.lit(reach)), F.lit("\n"), F.left(F.get(gaps, i + 1), F.lit(reach)))
+
+
+def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of ``pattern``: array of (start, end, value,
-    context), counted in code points, end exclusive; context is the text just before a match,
-    at most ``before`` long and not reaching into an earlier match."""
+    context), counted in code points, end exclusive; context is the text ``around`` a match."""
     def located(hits: Column, gaps: Column) -> Column:
         steps = F.transform(hits, lambda h, i: F.length(h) + F.length(F.get(gaps, i)))
         return let(running_totals(steps), lambda ends: F.transform(hits, lambda h, i: F.struct(
             (F.get(ends, i) - F.length(h)).alias("start"), F.get(ends, i).alias("end"), h.alias("value"),
-            F.right(F.get(gaps, i), F.lit(before)).alias("context"))))
+            around(gaps, i).alias("context"))))
 
     none = F.array().cast("array<struct<start:int,end:int,value:string,context:string>>")
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: F.when(

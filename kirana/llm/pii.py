@@ -14,10 +14,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm.common import let, matches, read
+from kirana.llm.common import around, let, matches, read
 
 LEAST_SCORE = 0.5       # spans below this score are dropped
-CONTEXT_GAIN = 0.3      # added when a context word stands shortly before the span
+CONTEXT_GAIN = 0.3      # added when a context word stands shortly before or after the span
 
 
 def _digits(value: Column) -> Column:
@@ -118,7 +118,7 @@ def mask(text: Column) -> Column:
     def of(kind: Kind, t: Column) -> Column:
         def joined(hits: Column, gaps: Column) -> Column:
             pieces = F.transform(hits, lambda h, i: F.concat(F.get(gaps, i), F.when(
-                kind.valid(h) & (_score(kind, F.right(F.get(gaps, i), F.lit(40))) >= LEAST_SCORE), f"<{kind.name}>").otherwise(h)))
+                kind.valid(h) & (_score(kind, around(gaps, i)) >= LEAST_SCORE), f"<{kind.name}>").otherwise(h)))
             return F.concat(F.array_join(pieces, ""), F.element_at(gaps, -1))
         return let(F.regexp_extract_all(t, F.lit(kind.pattern), F.lit(0)), lambda hits: F.when(
             F.size(hits) > 0, let(F.split(t, kind.pattern, -1), lambda gaps: joined(hits, gaps))).otherwise(t))

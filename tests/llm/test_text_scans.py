@@ -50,6 +50,15 @@ def test_account_numbers_end_before_the_next_words(spark):
     assert [(s.start, s.end) for s in spans if s.kind == "iban"] == [(6, 6 + len(number))]
 
 
+def test_context_may_follow(spark):
+    texts = {"123-45-6789 (SSN)": "<ssn> (SSN)", "555-010-9999 (mobile)": "<local_phone> (mobile)", "ab12" * 8 + " is the token": "<secret> is the token",
+             "123-45-6789 (part)": "123-45-6789 (part)", "123-45-6789" + " far" * 12 + " ssn": "123-45-6789" + " far" * 12 + " ssn"}
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    assert [r.text for r in pii.mask_documents(rows).orderBy("i").collect()] == list(texts.values())
+    found = rows.select("i", F.size(pii.find_spans(F.col("text"))).alias("n")).orderBy("i").collect()
+    assert [r.n for r in found] == [int("<" in masked) for masked in texts.values()]
+
+
 def test_license_words_match_plain_search(spark):
     rng = random.Random(2)
     parts = ["CC", "by", "cc-by", "all", "rights", "reserved", "General", "public", "license", "é", "x!", "\n"]
