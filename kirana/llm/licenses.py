@@ -73,6 +73,10 @@ FAMILIES = (
     ("unlicense", "unlicense", r"(?:the )?unlicense", ()),
 )
 
+# Short names, "v3" or "3" after them included. Those in GRANTED mean other things too, so they count only after "licensed under" and the like.
+SHORT = ("agpl", "lgpl", "gfdl", "gpl", "mpl", "eupl", "cddl", "odbl")
+GRANTED = ("apache", "epl", "cpl", "osl", "afl", "ofl", "zpl", "mit", "isc", "zlib", "bsd")
+
 # Texts without a name: label, keyword, words.
 NOTICES = (
     ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -105,8 +109,18 @@ def rules() -> list[Rule]:
             named = f"(?:{name})(?: (?:version|v))? v?{v}(?![^ ])"
             with_version += [Rule(full, keyword, grant + named, 1.0), Rule(full, keyword, named, 0.9)]
         without += [Rule(label, keyword, f"{grant}(?:{name})", 0.9), Rule(label, keyword, f"(?:{name})", 0.6)]
-    ids = [Rule(f"{label}-{v.replace(' ', '.')}", "spdx", rf"spdx licen[sc]e identifier {label.replace('-', ' ')} {v}(?: only| or later)?", 1.0)
-           for label in dict.fromkeys(f[0] for f in FAMILIES) for v in next(f[3] for f in FAMILIES if f[0] == label)]
+    of_label: dict[str, list[str]] = {}
+    for label, _, _, versions in FAMILIES:
+        of_label.setdefault(label, []).extend(v for v in versions if v not in of_label.get(label, ()))
+    line = "spdx licen[sc]e identifier "
+    ids = [Rule(f"{label}-{v.replace(' ', '.')}", "spdx", rf"{line}{label.replace('-', ' ')} {v}(?: only| or later)?", 1.0)
+           for label, versions in of_label.items() for v in versions]
+    ids += [Rule(label, "spdx", line + label.replace("-", " "), 1.0) for label in of_label]
+    for label in (*SHORT, *GRANTED):
+        name = f"(?:{grant})?(?:gnu )?{label}" if label in SHORT else grant + label
+        with_version += [Rule(f"{label}-{v.replace(' ', '.')}", f" {label}", f"{name}(?: version)? ?v? ?{v}", 0.9)
+                         for v in sorted(of_label[label], key=len, reverse=True)]
+        without.append(Rule(label, f" {label}", name, 0.6))
     return ids + with_version + without + [Rule(label, k, p, 0.7) for label, k, p in NOTICES]
 
 
@@ -129,7 +143,9 @@ def detect(words: Column) -> Column:
     the order found, score of the surest rule, 0 without any."""
     every = rules()
     table = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in vars(r).items())) for r in every))
-    stems = {"licen" if "licen" in r.pattern else r.keyword for r in every}
+    granted = {f" {label}" for label in GRANTED}
+    stems = {"licen" if "licen" in r.pattern and r.keyword[0] != " " else r.keyword for r in every if r.keyword not in granted}
+    stems |= {f"{verb} under" for verb in ("released", "distributed", "available", "published", "provided")}
     stems = sorted(s for s in stems if not any(o != s and o in s for o in stems))
     start = F.struct(words.alias("left"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
 

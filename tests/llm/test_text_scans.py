@@ -81,6 +81,15 @@ def test_specific_licenses_hide_what_they_contain(spark):
     assert rows[0].license.score == 1.0 and rows[4].license.score == 0.0
 
 
+def test_identifiers_and_abbreviations_of_licenses(spark):
+    texts = {"SPDX-License-Identifier: MIT": ["mit"], "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"], "SPDX-License-Identifier: ISC": ["isc"],
+             "SPDX-License-Identifier: LGPL-2.0-only": ["lgpl-2.0"], "licensed under the GPLv3": ["gpl-3"], "This is LGPL code.": ["lgpl"],
+             "released under the AGPL": ["agpl"], "GNU GPL version 2": ["gpl-2"], "LGPL v2.1": ["lgpl-2.1"], "distributed under MPL 2.0": ["mpl-2.0"],
+             "released under Apache 2.0": ["apache-2.0"], "Provided under MIT.": ["mit"], "an EPL match, a simple reply": []}
+    rows = licenses.scan(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")).orderBy("i").collect()
+    assert [r.license.labels for r in rows] == list(texts.values())
+
+
 def test_urls_and_rules(spark):
     urls = {"http://A.Example.NET/en/x?y#z": ("a.example.net", "/en/x", "example.net/en/", "allow"),
             "http://a.example.net/de/x": ("a.example.net", "/de/x", "net/", "block"), "http://b.net": ("b.net", "", None, "allow"),
