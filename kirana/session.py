@@ -98,6 +98,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, through the Hadoop file system of ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     if not path_exists(spark, path):
@@ -109,5 +115,5 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-__all__ = ["CLUSTER_CONF", "build_session", "shared_dir", "new_run_dir", "cut_lineage", "path_exists", "list_dirs",
+__all__ = ["CLUSTER_CONF", "build_session", "shared_dir", "new_run_dir", "cut_lineage", "path_exists", "list_dirs", "touch",
            "DEFAULT_CONF"]

@@ -80,12 +80,11 @@ def test_stock_moves_add_up_over_runs(spark, workdir):
         moves = spark.createDataFrame([(v, "W", i, D(q)) for v, i, q in vouchers],
                                       "voucher string, warehouse string, item_code string, qty decimal(18,3)")
         stock.run_with_ledger(spark, bins, moves, stock.CANCELLED_NOTE_SIGNS, workdir)
-        last = spark.read.parquet(f"{workdir}/ledger").agg(F.max(F.struct("step", "run")).alias("x")).first().x.run
-        return {r.name: int(r.sk_picked) for r in spark.read.parquet(f"{workdir}/bins/run={last}").collect()}
+        return {r.name: int(r.sk_picked) for r in stock.bin_table(spark, workdir, bins).read().collect()}
 
     assert run(("v1", "a", 2)) == {"a": 12, "b": 10}
     assert run(("v1", "a", 2)) == {"a": 12, "b": 10}                      # a replay
-    bins.write.parquet(f"{workdir}/bins/run=stopped")                    # a run that never reached its ledger entry
+    spark.createDataFrame([("v2", "stopped")], "voucher string, run string").write.mode("append").parquet(f"{workdir}/ledger")   # a run whose bins never changed
     assert run(("v1", "a", 2), ("v2", "a", 1), ("v2", "b", 3)) == {"a": 13, "b": 13}
 
 
