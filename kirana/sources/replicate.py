@@ -1,7 +1,8 @@
 """Copying tables into another store, upserting keyed tables and replacing the rest.
 
-Each destination table is a folder of versions (``v00001``, ``v00002``, ...): a run
-writes the next version and never overwrites the one it reads, so an interrupted run
+Tables with a key lie in folders by a hash of it. Checksums of both sides tell which folders
+differ, and only these are written. The others are folders of versions (``v00001``, ``v00002``,
+...): a run writes the next version and never overwrites the one it reads, so an interrupted run
 leaves the previous version intact.
 """
 
@@ -12,8 +13,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.operators import upsert
 from kirana.session import list_dirs, path_exists
+from kirana.sources.keyed import KeyedTable
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
@@ -32,24 +33,26 @@ def replicate_tables(spark: SparkSession, sources: Mapping[str, DataFrame], dst:
                      tables: Iterable[str] | None = None) -> DataFrame:
     """Copy each table (``tables``, else every destination table, else every source) minus
     ``exclude`` into ``dst``. Tables with a key are upserted on it; the others are
-    replaced whole. Returns (table, rows_written) counted from the written destination."""
+    replaced whole. Returns (table, rows_written) counted from the destination."""
     names = list(tables) if tables is not None else (list_dirs(spark, dst) or list(sources))
     skip = set(exclude)
     counts = []
     for name in names:
         if name in skip or name not in sources:
             continue
-        table_dir = f"{dst}/{name}"
-        cur = current_version(spark, table_dir)
         src = sources[name]
-        if cur is not None and keys.get(name):
-            new = upsert(spark.read.parquet(cur), src, list(keys[name]))
+        if keys.get(name):
+            table = KeyedTable(spark, f"{dst}/{name}", src.schema, keys[name])
+            if table.exists():
+                table.copy_from(src, keys[name])
+            else:
+                table.create(src)
+            copied = table.read()
         else:
-            new = src
-        target = next_version(spark, table_dir)
-        new.write.mode("errorifexists").parquet(target)
-        counts.append(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows_written"))
-                      .select(F.lit(name).alias("table"), "rows_written"))
+            target = next_version(spark, f"{dst}/{name}")
+            src.write.mode("errorifexists").parquet(target)
+            copied = spark.read.parquet(target)
+        counts.append(copied.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("table"), "rows_written"))
     if not counts:
         return spark.createDataFrame([], "table string, rows_written bigint")
     out = counts[0]

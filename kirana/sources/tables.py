@@ -46,7 +46,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
-def write_once(df: DataFrame, path: str) -> None:
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path`` unless a completed write is already there.
 
     Used for per-batch folders of streaming jobs: a micro-batch replayed after a restart
@@ -55,7 +55,7 @@ def write_once(df: DataFrame, path: str) -> None:
     Nothing is ever deleted.
     """
     if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("append").parquet(path)
+        df.write.mode("append").partitionBy(*partition_by or []).parquet(path)
 
 
 def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

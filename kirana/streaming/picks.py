@@ -2,8 +2,9 @@
 
 Client retries repeat a submission as identical rows (same ``pick_id``, same times), possibly
 much later. Copies share ``received_at``, so what was taken before is looked up in a table
-partitioned by the day of receipt: a micro-batch reads only the days it holds itself, no
-submission is dropped for arriving late, and nothing grows in memory.
+partitioned by the month of receipt: a micro-batch reads only the months it holds itself, no
+submission is dropped for arriving late, and nothing grows in memory. Rows are brought together
+by month before they are written, so a micro-batch adds few files; Spark splits large months.
 
 The tables hold UTC wall-clock ``TIMESTAMP_NTZ``, so hours and days are UTC ones whatever the
 session time zone.
@@ -40,30 +41,33 @@ def read_picks_stream(spark: SparkSession, path: str, files_per_batch: int | Non
 SEEN_SCHEMA = "pick_id string, batch_id bigint"
 
 
-def received_day() -> Column:
-    """The day a submission was received; rows without a time share one day of their own."""
-    return F.coalesce(F.col("received_at").cast("date"), F.lit("1970-01-01").cast("date"))
+def received_month() -> Column:
+    """The month a submission was received; rows without a time share one of their own."""
+    return F.coalesce(F.date_format("received_at", "yyyy-MM"), F.lit("none"))
 
 
-def _same_days(batch: DataFrame, table: str, schema: str) -> DataFrame:
-    """Rows of ``table``, a folder partitioned by ``received_on``, for the days in ``batch``."""
+def _append(rows: DataFrame, table: str, by: str) -> None:
+    rows.hint("rebalance", by).write.mode("append").partitionBy(by).parquet(table)
+
+
+def _same_months(batch: DataFrame, table: str, schema: str) -> DataFrame:
+    """Rows of ``table``, a folder partitioned by ``received_in``, for the months in ``batch``."""
     spark = batch.sparkSession
-    days = {f"received_on={r.day}" for r in batch.select(received_day().alias("day")).distinct().collect()}
-    folders = [f"{table}/{d}" for d in list_dirs(spark, table) if d in days]
+    months = {f"received_in={r.month}" for r in batch.select(received_month().alias("month")).distinct().collect()}
+    folders = [f"{table}/{d}" for d in list_dirs(spark, table) if d in months]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def unseen_submissions(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
     """The submissions of ``batch`` that no earlier micro-batch took, each once. A replayed
     micro-batch gets the same rows again."""
-    before = _same_days(batch, seen, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
+    before = _same_months(batch, seen, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
     return batch.dropDuplicates(["pick_id"]).join(before, "pick_id", "left_anti")
 
 
 def remember(taken: DataFrame, seen: str, batch_id: int) -> None:
     """Note the submissions as taken, as a micro-batch's last step. Noting one twice is harmless."""
-    (taken.select("pick_id", F.lit(batch_id).cast("bigint").alias("batch_id"), received_day().alias("received_on"))
-     .write.mode("append").partitionBy("received_on").parquet(seen))
+    _append(taken.select("pick_id", F.lit(batch_id).cast("bigint").alias("batch_id"), received_month().alias("received_in")), seen, "received_in")
 
 
 # ---------------------------------------------------------------- deduplicated ingest
@@ -73,15 +77,15 @@ DEDUP_COLUMNS = ["pick_id", "seq", "container", "item", "picked", "picked_at", "
 
 def start_picks_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None,
                       glob: str | None = None):
-    """Append each submission once to the Parquet table ``out``, partitioned by day of receipt.
+    """Append each submission once to the Parquet table ``out``, partitioned by month of receipt.
 
     The table itself says what was taken: a micro-batch adds what is missing from it, so one
     that was stopped halfway and runs again completes its rows and repeats none.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        known = _same_days(batch, out, "pick_id string")
-        (batch.select(*DEDUP_COLUMNS).dropDuplicates(["pick_id"]).join(known, "pick_id", "left_anti")
-         .withColumn("received_on", received_day()).write.mode("append").partitionBy("received_on").parquet(out))
+        known = _same_months(batch, out, "pick_id string")
+        new = batch.select(*DEDUP_COLUMNS).dropDuplicates(["pick_id"]).join(known, "pick_id", "left_anti")
+        _append(new.withColumn("received_in", received_month()), out, "received_in")
 
     return (read_picks_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(step)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -134,14 +138,26 @@ def _folders(spark: SparkSession, path: str, before: float) -> list[str]:
     return keep + [f"{path}/batch_id={k}" for k in batches if base < k < before]
 
 
-def _prior(spark: SparkSession, path: str, batch_id: float, schema: str) -> DataFrame:
-    """Rows written by micro-batches numbered below ``batch_id``."""
-    folders = _folders(spark, path, batch_id)
+CONTAINER_PARTS = 32        # folders that containers are spread over by a hash
+
+
+def container_part() -> Column:
+    return F.pmod(F.xxhash64("container"), F.lit(CONTAINER_PARTS)).cast("int")
+
+
+def _prior(spark: SparkSession, path: str, batch_id: float, schema: str, parts: list[int] | None = None) -> DataFrame:
+    """Rows written by micro-batches numbered below ``batch_id``: all, or only those in the folders ``parts``."""
+    wanted = {f"part={p}" for p in (range(CONTAINER_PARTS) if parts is None else parts)}
+    folders = [f"{f}/{d}" for f in _folders(spark, path, batch_id) for d in list_dirs(spark, f) if d in wanted]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
 
 
+def _write_parts(rows: DataFrame, path: str) -> None:
+    write_once(rows.withColumn("part", container_part()).hint("rebalance", "part"), path, ["part"])
+
+
 STATE_SCHEMA = "container string, seq0 bigint, pick0 string, dest0 string, block0 string"
 LINE_SCHEMA = "container string, item_request string"
 HEAD_SCHEMA = ("container string, seq bigint, pick_id string, destination string, sk_block string, picker string, "
@@ -154,7 +170,8 @@ def container_state_batch(spark: SparkSession, batch: DataFrame, items: DataFram
 
     State lives in append-only tables, one folder per micro-batch: the state a container
     takes from its first accepted pick, the (container, item request) lines, header
-    candidates and rejected counts. A batch reads only earlier batches' folders and
+    candidates and rejected counts. Each is split by a hash of the container, and a batch
+    reads only the parts of its own containers. It reads only earlier batches' folders and
     writes its own once, so a replayed batch changes nothing. Within the batch the
     picks are validated as in the batch job: the first item-valid pick of a container
     without state fixes it, later picks are compared with it.
@@ -171,7 +188,8 @@ def container_state_batch(spark: SparkSession, batch: DataFrame, items: DataFram
 def _advance(spark: SparkSession, batch: DataFrame, items: DataFrame, out: str, batch_id: int) -> None:
     subs = item_check(batch, items)
     keys = subs.select("container").distinct()
-    prior_state = _prior(spark, f"{out}/state", batch_id, STATE_SCHEMA).join(keys, "container", "left_semi")
+    parts = [r.part for r in keys.select(container_part().alias("part")).distinct().collect()]
+    prior_state = _prior(spark, f"{out}/state", batch_id, STATE_SCHEMA, parts).join(keys, "container", "left_semi")
     new_first = (subs.where(F.col("item_fail").isNull()).join(prior_state, "container", "left_anti")
                  .groupBy("container")
                  .agg(F.min_by(F.struct("seq", "pick_id", "destination", "sk_block"), F.struct("seq", "pick_id"))
@@ -190,16 +208,14 @@ def _advance(spark: SparkSession, batch: DataFrame, items: DataFrame, out: str,
               .otherwise(F.lit("accepted")))
     v = j.withColumn("status", status).persist(StorageLevel.MEMORY_AND_DISK)  # read by four writes below
     acc = v.where(F.col("status") == "accepted")
-    prior_lines = _prior(spark, f"{out}/lines", batch_id, LINE_SCHEMA)
+    prior_lines = _prior(spark, f"{out}/lines", batch_id, LINE_SCHEMA, parts)
     new_lines = (acc.select("container", "item_request").distinct()
                  .join(prior_lines.join(keys, "container", "left_semi"), ["container", "item_request"], "left_anti"))
     heads = acc.select("container", "seq", "pick_id", "destination", "sk_block", "picker", "session")
     rejected = v.where(F.col("status") != "accepted").groupBy("container").agg(F.count(F.lit(1)).alias("rejected"))
-    part = f"batch_id={batch_id}"
-    write_once(new_first, f"{out}/state/{part}")
-    write_once(new_lines, f"{out}/lines/{part}")
-    write_once(heads, f"{out}/heads/{part}")
-    write_once(rejected, f"{out}/rejected/{part}")
+    for name, rows in (("state", new_first), ("lines", new_lines), ("heads", keep_last(heads, ["container"], [F.struct("seq", "pick_id")])),
+                       ("rejected", rejected)):
+        _write_parts(rows, f"{out}/{name}/batch_id={batch_id}")
     v.unpersist()
     new_first.unpersist()
 
@@ -236,7 +252,7 @@ def compact_container_state(spark: SparkSession, out: str, through: int) -> None
     Readers use a compaction only once its write has completed (``_SUCCESS``)."""
     for name, schema in STATE_TABLES.items():
         path = f"{out}/{name}"
-        write_once(_reduce(name, _prior(spark, path, through + 1, schema)), f"{path}/compacted={through}")
+        _write_parts(_reduce(name, _prior(spark, path, through + 1, schema)), f"{path}/compacted={through}")
 
 
 def read_container_state(spark: SparkSession, out: str) -> DataFrame:

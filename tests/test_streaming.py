@@ -137,3 +137,25 @@ def test_price_audit_stream_matches_batch(spark, sf001, stream_dirs):
     got = spark.read.parquet(f"{stream_dirs}/out")
     want = flag_lines(lines, t.billing_docs, prices_by_item(t.item_prices))
     assert not diff_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
+
+
+def test_a_micro_batch_reads_only_the_parts_of_its_containers(spark, stream_dirs):
+    picks = table(spark, "picks", [{"pick_id": f"p{i}", "seq": i, "container": f"C{i}", "item": "i", "requested_product_code": "t", "destination": "S",
+                                    "sk_block": "A", "received_at": ts("2025-03-01 10:00:00")} for i in range(200)])
+    items = table(spark, "erp_items", [{"item_code": "i", "has_variants": 0, "variant_of": "t"}])
+    P.container_state_batch(spark, picks, items, stream_dirs, 0)
+    parts = {r.part for r in picks.where("seq < 2").select(P.container_part().alias("part")).collect()}
+    read = P._prior(spark, f"{stream_dirs}/state", 1, P.STATE_SCHEMA, sorted(parts))
+    assert {int(f.split("part=")[1].split("/")[0]) for f in read.inputFiles()} == parts
+    assert 2 <= read.count() < 40
+    before = sorted(map(tuple, P.read_container_state(spark, stream_dirs).collect()))
+    P.container_state_batch(spark, picks, items, stream_dirs, 0)        # the same micro-batch again
+    assert sorted(map(tuple, P.read_container_state(spark, stream_dirs).collect())) == before and len(before) == 200
+
+
+def test_a_micro_batch_writes_few_files(spark, stream_dirs):
+    import glob
+    days = [ts(f"2025-{m:02d}-{d:02d} 10:00:00") for m in range(1, 5) for d in range(1, 28)]
+    picks = table(spark, "picks", [{"pick_id": f"p{i}", "received_at": days[i % len(days)]} for i in range(2000)]).repartition(8)
+    P.remember(picks, f"{stream_dirs}/seen", 0)
+    assert len(glob.glob(f"{stream_dirs}/seen/*/*.parquet")) <= 8
