@@ -466,13 +466,14 @@ SKU_FIELDS = ["sku_id", "name", "threshold", "sku_type", "barcodes"]
 
 
 def sku_outbox_job(spark: SparkSession, t: Tables, outbox: str, size: int = 1000) -> DataFrame:
-    """Add the product SKUs that the outbox doesn't hold as they are now, in batches of ``size``
+    """Add the product SKUs that differ from what the outbox holds of them last, in batches of ``size``
     with one JSON body each, numbered on from the last batch there. New and changed SKUs go out
-    with the next run, and a run that was stopped halfway is completed. Returns this run's batches."""
+    with the next run, also those that changed back, and a run that was stopped halfway is completed.
+    Returns this run's batches."""
     feed = product_sku_feed(t.app_products, t.app_variants)
     sent = stored_rows(spark, outbox, "batch bigint, body string")
     last = sent.agg(F.max("batch")).first()[0] or 0
-    items = sent.select(F.inline(F.from_json("body", T.ArrayType(feed.schema))))
+    items = keep_last(sent.select("batch", F.inline(F.from_json("body", T.ArrayType(feed.schema)))), ["sku_id"], ["batch"]).drop("batch")
     same = reduce(and_, [feed[c].eqNullSafe(items[c]) for c in feed.columns])
     batches = sku_batches(feed.join(items, same, "left_anti"), size).withColumn("batch", F.col("batch") + last)
     return write_table(batches, outbox, "append").where(F.col("batch") > last)
@@ -483,6 +484,25 @@ def product_sku_feed_job(spark: SparkSession, t: Tables, outbox: str) -> DataFra
     return product_sku_feed(t.app_products, t.app_variants)
 
 
+def changed_skus(records: DataFrame, accepted: DataFrame, key: str = "sku_code") -> DataFrame:
+    """The records that the receiver doesn't hold as they are: ``new`` ones, and ``changed`` ones with the names
+    of the fields that differ from the record it accepted last. ``accepted`` holds the records accepted so far
+    with the number of their ``run``."""
+    fields = [c for c in records.columns if c != key]
+    last = keep_last(accepted.select(key, "run", F.struct(*fields).alias("_last")), [key], ["run"]).drop("run")
+    both = records.join(last.withColumn("_known", F.lit(True)), key, "left")
+    changed = _changed([(c, F.col("_known") & ~F.col(c).eqNullSafe(F.col(f"_last.{c}"))) for c in fields])
+    return (both.withColumn("changed", changed).where(F.col("_known").isNull() | (F.size("changed") > 0))
+            .select(key, F.when(F.col("_known"), "changed").otherwise("new").alias("action"), *fields, "changed"))
+
+
+def send_changed_skus(records: DataFrame, accepted: DataFrame, outbox: str) -> DataFrame:
+    """Write a JSON request for each record that the receiver lacks to the outbox; returns these records."""
+    changes = cut_lineage(changed_skus(records, accepted))
+    write_outbox(request_body(changes, records.columns), outbox, "sku_code")
+    return changes
+
+
 def variant_sku_feed_job(spark: SparkSession, t: Tables, outbox: str) -> DataFrame:
     """Write one JSON request body per variant SKU into the outbox (skipping SKUs already
     sent); returns the feed."""

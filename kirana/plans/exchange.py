@@ -1,14 +1,17 @@
-"""Table exchange jobs: replicating the back-office tables to another store and the
-typed key-value export of the app catalogue."""
+"""Table exchange jobs: replicating the back-office tables to another store, the typed
+key-value export of the app catalogue, and all tables as CSV files."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.schemas import KEYED_TABLES, TABLES
+from kirana.schemas import INTAKE_TABLES, KEYED_TABLES, TABLES
 from kirana.session import new_run_dir
 from kirana.sources import Tables
+from kirana.sources.files import NESTED, read_csv, write_csv
 from kirana.sources.kv import read_kv_export, write_kv_export
 from kirana.sources.replicate import replicate_tables
 
@@ -40,6 +43,52 @@ REPLICATE_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS \"table\", count(*) AS rows_written FROM {name}" for name in TABLES if name != "picks")
 
 
+def compare_copy(name: str, table: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per column of ``copy``: its rows, nulls and total text length, and the rows, repeats counted, that only
+    one of the two tables holds. Rows are compared by a digest, so that long texts are not shuffled."""
+    texts = {f.name for f in table.schema.fields if f.dataType.typeName() == "string"}
+
+    def marked(df: DataFrame, side: int) -> DataFrame:
+        values = [F.to_json(F.struct(f.name), {"ignoreNullFields": "false"}) if isinstance(f.dataType, NESTED) else F.col(f.name).cast("string")
+                  for f in df.schema.fields]
+        whole = F.to_json(F.struct(*[v.alias(f"c{k}") for k, v in enumerate(values)]), {"ignoreNullFields": "false"})
+        return df.select(F.sha2(whole, 256).alias("row"), F.lit(side).alias("side"))
+
+    differing = (marked(table, 1).union(marked(copy, -1)).groupBy("row").agg(F.abs(F.sum("side")).alias("n"))
+                 .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("differences")))
+    zero = F.lit(0).cast("bigint")
+    counts = copy.agg(F.count(F.lit(1)).alias("rows"), *[F.struct(
+        F.count_if(F.col(c).isNull()).alias("nulls"), (F.coalesce(F.sum(F.length(c)), zero) if c in texts else F.lit(None).cast("bigint")).alias("length"))
+        .alias(f"_{k}") for k, c in enumerate(copy.columns)])
+    columns = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("rows").alias("row_count"), F.col(f"_{k}.nulls").alias("null_count"),
+                                          F.col(f"_{k}.length").alias("text_length")) for k, c in enumerate(copy.columns)]))
+    return counts.select(F.lit(name).alias("table_name"), columns).crossJoin(F.broadcast(differing))
+
+
+def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write each table as headed CSV files under ``out`` and compare what is read back with the table."""
+    found = []
+    for name, table in tables.items():
+        write_csv(table, f"{out}/{name}")
+        found.append(compare_copy(name, table, read_csv(spark, f"{out}/{name}", table.schema, by="name")))
+    return reduce(DataFrame.union, found)
+
+
+def run_export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return export_tables_csv(spark, {name: t[name] for name in TABLES | INTAKE_TABLES}, new_run_dir(spark, "tables_csv"))
+
+
+def _column_counts_sql(name: str, column: str, kind: str) -> str:
+    length = f"coalesce(sum(length({column})), 0)" if kind == "string" else "NULL"
+    return (f"SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {column} IS NULL) AS null_count, "
+            f"CAST({length} AS BIGINT) AS text_length, CAST(0 AS BIGINT) AS differences FROM {name}")
+
+
+EXPORT_TABLES_CSV_SQL = "\nUNION ALL\n".join(
+    _column_counts_sql(name, f.name, f.dataType.typeName()) for name, schema in (TABLES | INTAKE_TABLES).items() for f in schema.fields)
+
+
 def delivery_stats(acks: DataFrame) -> DataFrame:
     """Per delivery run: successes (status 200), failures, the failed keys in send order,
     the mean latency, and the number of replies per status."""

@@ -1,11 +1,12 @@
 """Stores and their staff: app accounts for store staff, reassignment of stores to area
-managers and staff from a roster, and a contact directory."""
+managers and staff from a roster, a contact directory, and the stores near each store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kirana.functions import haversine_km
 from kirana.operators import collect_ordered
 from kirana.schemas import ROSTER_FILE
 from kirana.session import new_run_dir
@@ -93,6 +94,31 @@ def stores_as_roster(stores: DataFrame) -> DataFrame:
                          F.col("sae_details.id").alias("sae_id"))
 
 
+EARTH_KM = 6371.0
+
+
+def nearby_stores(stores: DataFrame, within_km: float = 10.0) -> DataFrame:
+    """For every store, the others within a great-circle distance, nearest first.
+
+    Stores are placed on a globe that is cut into cubes with edges of that distance. Two stores that near
+    lie in the same cube or in cubes that touch, also at the poles and across the 180th meridian, so each
+    store is compared with the stores of 27 cubes only.
+    """
+    lat, lng = F.radians("lat"), F.radians("lng")
+    axes = (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))
+    edge = within_km * 1.000001       # rounding must not part two neighbours
+    placed = stores.where("lat is not null and lng is not null").select(
+        "store_id", "lat", "lng", *[F.floor(a * EARTH_KM / edge).alias(c) for a, c in zip(axes, "xyz")])
+    around = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    spread = placed.select(F.col("store_id").alias("neighbour_id"), F.col("lat").alias("_lat"), F.col("lng").alias("_lng"), "x", "y", "z")
+    for c in "xyz":
+        spread = spread.withColumn("_d", F.explode(around)).withColumn(c, F.col(c) + F.col("_d")).drop("_d")
+    near = (placed.join(spread, ["x", "y", "z"]).where("store_id <> neighbour_id")
+            .select("store_id", "neighbour_id", haversine_km("lat", "lng", "_lat", "_lng", EARTH_KM).alias("distance_km")).where(F.col("distance_km") <= within_km))
+    order = Window.partitionBy("store_id").orderBy("distance_km", "neighbour_id")
+    return near.select("store_id", "neighbour_id", F.row_number().over(order).alias("position"), "distance_km")
+
+
 # ---------------------------------------------------------------- write jobs
 
 def build_users_job(spark: SparkSession, t: Tables, outbox: str) -> DataFrame:
@@ -125,8 +151,20 @@ def run_store_staff_directory(spark: SparkSession, root: str) -> DataFrame:
     return store_staff_directory(Tables(spark, root).stores)
 
 
+def run_nearby_stores(spark: SparkSession, root: str) -> DataFrame:
+    return nearby_stores(Tables(spark, root).stores)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+NEARBY_STORES_SQL = """
+WITH d AS (SELECT a.store_id, b.store_id AS neighbour_id, 2 * 6371.0 * asin(least(1, sqrt(
+             sin(radians(b.lat - a.lat) / 2) ^ 2 + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lng - a.lng) / 2) ^ 2))) AS distance_km
+           FROM stores a JOIN stores b ON a.store_id <> b.store_id)
+SELECT store_id, neighbour_id, CAST(row_number() OVER (PARTITION BY store_id ORDER BY distance_km, neighbour_id) AS INT) AS position, distance_km
+FROM d WHERE distance_km <= 10
+"""
+
 BUILD_USERS_SQL = """
 SELECT '+91' || sae_details.phone_number AS phone, arg_min(sae_details.name, store_id) AS name,
        list(store_id ORDER BY store_id) AS stores, 'SAE' AS role

@@ -1,3 +1,3 @@
 """Structured Streaming jobs: pick-stream deduplication, hourly throughput, continuous
-container state and a continuous price audit. Each runs from a checkpoint, so a
+container state, a continuous price audit and a watch for unanswered postings. Each runs from a checkpoint, so a
 restart neither loses nor repeats output."""

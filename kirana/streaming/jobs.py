@@ -10,6 +10,7 @@ from kirana.plans.prices import PRICE_PAIRS_SQL
 from kirana.session import new_run_dir
 from kirana.sources import Tables
 from kirana.streaming import picks as P
+from kirana.streaming.postings import COLUMNS, start_unanswered
 from kirana.streaming.prices import AUDIT_STREAM_COLUMNS, start_price_audit
 
 
@@ -52,8 +53,21 @@ def run_streaming_price_audit(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*[F.col(c) for c in AUDIT_STREAM_COLUMNS])
 
 
+def run_unanswered_postings(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "unanswered_postings")
+    for closing in (False, True):
+        start_unanswered(spark, root.rstrip("/"), f"{run}/out", f"{run}/checkpoint", closing=closing, docs_glob="billing_docs.parquet",
+                         receipts_glob="posting_receipts.parquet").awaitTermination()
+    return spark.read.schema(Tables(spark, root).billing_docs.select(*COLUMNS).schema).parquet(f"{run}/out").distinct()
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+UNANSWERED_POSTINGS_SQL = """
+SELECT DISTINCT name, customer, is_return, creation, grand_total FROM billing_docs d WHERE doctype = 'Sales Invoice' AND NOT EXISTS (
+  SELECT 1 FROM posting_receipts WHERE string_split(receipt, ' | ')[1] = d.name AND posted_at BETWEEN creation AND creation + INTERVAL 60 SECOND)
+"""
+
 PICKS_STREAM_DEDUP_SQL = """
 SELECT DISTINCT ON (pick_id) pick_id, seq, container, item, picked, picked_at, received_at FROM picks ORDER BY pick_id
 """

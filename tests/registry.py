@@ -1,6 +1,6 @@
 """Queries paired with their reference SQL, for comparison on the test tables."""
 
-from kirana.plans import analytics, billing, catalog, exchange, follow_up, intake, picking, prices, stock, stores
+from kirana.plans import analytics, billing, catalog, exchange, follow_up, intake, picking, prices, replenishment, stock, stores
 from kirana.streaming import jobs as streams
 
 WITH_SQL = {
@@ -76,4 +76,9 @@ WITH_SQL = {
     "trace_returns_to_invoices": (follow_up.run_trace_returns_to_invoices, follow_up.TRACE_RETURNS_TO_INVOICES_SQL),
     "stock_cover_days": (follow_up.run_stock_cover_days, follow_up.STOCK_COVER_DAYS_SQL),
     "stale_inventory_publication": (follow_up.run_stale_inventory_publication, follow_up.STALE_INVENTORY_PUBLICATION_SQL),
+    "nearby_stores": (stores.run_nearby_stores, stores.NEARBY_STORES_SQL),
+    "unanswered_postings": (streams.run_unanswered_postings, streams.UNANSWERED_POSTINGS_SQL),
+    "export_tables_csv": (exchange.run_export_tables_csv, exchange.EXPORT_TABLES_CSV_SQL),
+    "propose_replenishment": (replenishment.run_propose_replenishment, replenishment.PROPOSE_REPLENISHMENT_SQL),
+    "allocate_stock": (replenishment.run_allocate_stock, replenishment.ALLOCATE_STOCK_SQL),
 }
