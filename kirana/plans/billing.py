@@ -18,6 +18,7 @@ from kirana.operators import running_totals
 from kirana.plans.prices import PRICE_PAIRS_SQL, attach_list_prices, prices_by_item
 from kirana.session import cut_lineage, new_run_dir
 from kirana.sources import Tables, missing_rows, stored_rows, write_table
+from kirana.sources.keyed import KeyedTable
 
 
 DN, SI = "Delivery Note", "Sales Invoice"
@@ -256,22 +257,29 @@ def reprice_totals(docs: DataFrame, lines: DataFrame, prices: DataFrame, items:
 
 # ---------------------------------------------------------------- retail totals
 
-def recompute_retail_totals(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Tax-exclusive retail values of submitted invoices. One incomplete line (no shelf
-    price or no GST) fails the whole invoice: a sum would silently skip it."""
+RETAIL_SUMS = "name string, lines bigint, bad bigint, net decimal(38,2), tax decimal(38,2), gross decimal(38,2)"
+
+
+def retail_sums(lines: DataFrame) -> DataFrame:
+    """Per document: its lines, those without shelf price or GST, and the retail values of the others. All are
+    sums, so that what a changed line counted before can be taken off again."""
+    known = F.col("retail_rate").isNotNull() & F.col("gst_percentage").isNotNull()
+    per_line = lines.select(
+        F.col("parent").alias("name"), F.when(known, 0).otherwise(1).alias("bad"),
+        F.round(net_of_tax_exact("retail_rate", "gst_percentage") * F.col("qty"), 2).alias("net"),
+        (F.col("amount") - F.col("net_amount")).alias("tax"), F.round(F.col("retail_rate") * F.col("qty"), 2).alias("gross"))
+    return per_line.groupBy("name").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("bad").alias("bad"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(c) for c in ("net", "tax", "gross")])
+
+
+def retail_totals(docs: DataFrame, sums: DataFrame) -> DataFrame:
+    """Tax-exclusive retail values of submitted invoices from the ``retail_sums`` of their lines. One incomplete
+    line (no shelf price or no GST) fails the whole invoice: a sum would silently skip it."""
     inv = docs.where((F.col("doctype") == SI) & (F.col("docstatus") == 1) & (F.col("is_return") == 0)) \
         .select("name", "net_total")
-    net_rate = net_of_tax_exact("retail_rate", "gst_percentage")
-    per_line = lines.select(
-        "parent", F.round(net_rate * F.col("qty"), 2).alias("retail_net_amount"),
-        (F.col("amount") - F.col("net_amount")).alias("tax"),
-        F.round(F.col("retail_rate") * F.col("qty"), 2).alias("retail_gross"),
-        (F.col("retail_rate").isNull() | F.col("gst_percentage").isNull()).alias("bad"))
-    per_doc = per_line.groupBy(F.col("parent").alias("name")).agg(
-        F.sum("retail_net_amount").alias("net"), F.sum("tax").alias("tax"), F.sum("retail_gross").alias("gross"),
-        F.bool_or("bad").alias("bad"))
-    j = inv.join(per_doc, "name", "left")
-    failed = F.coalesce(F.col("bad"), F.lit(False))
+    j = inv.join(sums, "name", "left")
+    failed = F.coalesce(F.col("bad") > 0, F.lit(False))
     dec = "decimal(28,2)"
 
     def val(c: Column) -> Column:
@@ -285,6 +293,34 @@ def recompute_retail_totals(docs: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(~failed, (F.col("net_total") - net).cast(dec)).alias("retail_discount_amount"))
 
 
+def recompute_retail_totals(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    return retail_totals(docs, retail_sums(lines))
+
+
+class RetailTotals:
+    """Retail sums kept up to date under ``path`` from changed lines alone."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, spark.createDataFrame([], RETAIL_SUMS).schema, ["name"])
+
+    def start(self, lines: DataFrame) -> None:
+        self.table.create(retail_sums(lines))
+
+    def update(self, before: DataFrame, after: DataFrame, change: str) -> None:
+        """Take off what changed lines counted ``before`` and add what they count ``after`` (for a new line there
+        is no row before, for a deleted one none after). A ``change`` that was taken in already does nothing."""
+        if change in self.table.changes():
+            return
+        columns = self.table.schema.fieldNames()
+        minus = [(-F.col(c)).alias(c) for c in columns[1:]]
+        delta = cut_lineage(retail_sums(after).union(retail_sums(before).select("name", *minus)))
+        self.table.change(delta, lambda held: held.union(delta).groupBy("name").agg(
+            *[F.sum(c).cast(self.table.schema[c].dataType).alias(c) for c in columns[1:]]).where("lines > 0"), change)
+
+    def totals(self, docs: DataFrame) -> DataFrame:
+        return retail_totals(docs, self.table.read())
+
+
 # ---------------------------------------------------------------- TCS reversal
 
 TCS_BASE_TOTAL = "-30.00"  # the placeholder line: qty -1 at 30.00

@@ -47,10 +47,11 @@ def start_unanswered(spark: SparkSession, source: str, out: str, checkpoint: str
     docs = stream(source, docs_glob, TABLES["billing_docs"]).where(F.col("doctype") == SI).select(*COLUMNS, _instant(F.col("creation")).alias("at"))
     receipts = stream(receipts_source or source, receipts_glob, INTAKE_TABLES["posting_receipts"]).select(
         receipt_document("receipt").alias("document"), _instant(F.col("posted_at")).alias("posted")).where("document is not null")
-    docs = docs.unionByName(_ends(spark, folder, "docs", closing).select(_instant(F.col("end")).alias("at")), allowMissingColumns=True)
-    receipts = receipts.unionByName(_ends(spark, folder, "receipts", closing).select(_instant(F.col("end")).alias("posted")), allowMissingColumns=True)
+    # The end of the invoices and that of the receipts answer each other. They need a name: rows that can't be joined never reach the watermark.
+    docs = docs.unionByName(_ends(spark, folder, "docs", closing).select(F.lit("").alias("name"), _instant(F.col("end")).alias("at")), allowMissingColumns=True)
+    receipts = receipts.unionByName(_ends(spark, folder, "receipts", closing).select(F.lit("").alias("document"), _instant(F.col("end")).alias("posted")))
     in_time = (F.col("name") == F.col("document")) & (F.col("posted") >= F.col("at")) & (F.col("posted") <= F.col("at") + F.expr(f"INTERVAL {within}"))
     unanswered = (docs.withWatermark("at", late).join(receipts.withWatermark("posted", late), in_time, "left_outer")
-                  .where("posted is null and name is not null").select(*COLUMNS))
+                  .where("posted is null").select(*COLUMNS))
     return (unanswered.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from kirana.plans.billing import RetailTotals, recompute_retail_totals
 from kirana.sources import Tables
 from kirana.sources.keyed import KeyedTable
 
@@ -92,3 +93,20 @@ def test_copies_write_only_ranges_that_differ(spark, workdir):
     assert rows(table) == sorted(tuple(r) for r in changed.collect())
     swapped = changed.select("id", F.lit(None).cast("string").alias("city"), F.when(F.col("city") == "x", 1).cast("bigint").alias("size"))
     assert len(table.copy_from(swapped, ["id"])) == 64
+
+
+def test_retail_totals_follow_changed_lines(spark, sf001, workdir):
+    t = Tables(spark, sf001)
+    lines = t.billing_lines
+    kept = RetailTotals(spark, f"{workdir}/retail")
+    kept.start(lines)
+    pick = F.pmod(F.xxhash64("name"), F.lit(20))
+    gone, changed = lines.where(pick == 0), lines.where(pick == 1)
+    new = lines.where(pick == 2).withColumn("name", F.concat("name", F.lit("-new")))
+    repriced = changed.withColumns({"retail_rate": F.when(F.col("idx") > 1, F.col("retail_rate") + 1), "amount": F.col("amount") + 2})
+    for _ in range(2):                      # the second time, the change is known
+        kept.update(gone.union(changed), repriced.union(new), "monday")
+    now = lines.where(pick > 1).union(repriced).union(new)
+    expected = sorted(map(repr, recompute_retail_totals(t.billing_docs, now).collect()))
+    assert sorted(map(repr, kept.totals(t.billing_docs).collect())) == expected
+    assert expected != sorted(map(repr, recompute_retail_totals(t.billing_docs, lines).collect()))

@@ -47,6 +47,19 @@ def test_sku_batches_take_up_new_and_changed_products(spark, workdir):
     assert send(b="B", c="C", d="D") == [(1, "b", "c"), (2, "d", "d")]
     assert send(b="B", c="C", d="D") == []
     assert send(a="A", b="B", c="new", d="D") == [(3, "a", "c")]
+    assert send(a="A", b="B", c="C", d="D") == [(4, "c", "c")]            # changed back
+    assert send(a="A", b="B", c="C", d="D") == []
+
+
+def test_changed_skus_compare_with_the_last_accepted_record(spark, workdir):
+    now = spark.createDataFrame([("1", "a", 1), ("2", "a", 1), ("3", None, 1), ("4", "a", 1)], "sku_code string, d string, n int")
+    accepted = spark.createDataFrame([("1", "a", 1, 1), ("1", "b", 1, 2), ("2", "b", 2, 1), ("2", "a", 1, 2), ("3", "x", 2, 1)],
+                                     "sku_code string, d string, n int, run int")
+    found = catalog.send_changed_skus(now, accepted, f"{workdir}/outbox")
+    assert {r.sku_code: (r.action, r.changed) for r in found.collect()} == {"1": ("changed", ["d"]), "3": ("changed", ["d", "n"]), "4": ("new", [])}
+    assert spark.read.parquet(f"{workdir}/outbox").count() == 3
+    done = accepted.unionByName(now.withColumn("run", F.lit(3)))
+    assert catalog.changed_skus(now, done).count() == 0
 
 
 def test_catalog_sync_rerun_on_own_output_changes_nothing(spark, sf001, workdir):

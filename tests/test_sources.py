@@ -30,6 +30,27 @@ def test_csv_by_position_and_by_name(spark, workdir):
     assert (r.id, r.product_id, r.bundle_qty) == ("v1", "p1", "12.7")
 
 
+def test_csv_keeps_every_value(spark, workdir):
+    from pyspark.sql import types as T
+    texts = [" Ravi ", "two\nlines", "a\r\nb", 'say "hi", ok', "back\\slash", "\\", '"', "", None, "007", "\t", "हिन्दी", "#x", "null", ","]
+    inner = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType())])
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("t", T.StringType()), T.StructField("u", T.StringType()),
+                           T.StructField("list", T.ArrayType(T.StringType())), T.StructField("one", inner), T.StructField("at", T.TimestampNTZType())])
+    import datetime
+    at = datetime.datetime(2024, 2, 29, 1, 2, 3, 456)
+    rows = [(i, t, texts[-i], [t, "x"] if i % 3 else None, (None, None) if i % 2 else (t, i) if i % 4 else None, at if i else None) for i, t in enumerate(texts)]
+    table = spark.createDataFrame([*rows, rows[0], (None,) * 6], schema)
+    for by in ("position", "name"):
+        write_csv(table, f"{workdir}/{by}")
+        back = read_csv(spark, f"{workdir}/{by}", schema, by=by)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))
+    from kirana.plans.exchange import compare_copy
+    assert {r.differences for r in compare_copy("t", table, back).collect()} == {0}
+    assert {r.differences for r in compare_copy("t", table, back.where("n > 0")).collect()} == {3}
+    changed = back.withColumn("t", F.when(F.col("t") != "", F.col("t")))
+    assert {r.differences for r in compare_copy("t", table, changed).collect()} == {2}
+
+
 def test_json_envelope(spark, workdir):
     os.makedirs(f"{workdir}/env")
     with open(f"{workdir}/env/products.json", "w") as f:
@@ -56,7 +77,10 @@ def test_outbox_takes_new_and_changed_bodies_once(spark, workdir):
 
     sent = send(("1", "a"), ("2", "b"))
     assert len(sent) == 2 and send(("1", "a"), ("2", "b")) == sent
-    assert send(("1", "a"), ("2", "new"), ("3", "c")) == sorted([*sent, ("2", '{"v":"new"}'), ("3", '{"v":"c"}')])
+    sent = sorted([*sent, ("2", '{"v":"new"}'), ("3", '{"v":"c"}')])
+    assert send(("1", "a"), ("2", "new"), ("3", "c")) == sent
+    sent = sorted([*sent, ("2", '{"v":"b"}')])
+    assert send(("2", "b"), ("3", "c")) == sent == send(("2", "b"), ("3", "c"))       # changed back
 
 
 def test_replicate_twice_same_counts(spark, workdir, sf001):
