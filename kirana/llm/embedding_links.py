@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -163,8 +164,9 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     ``least_cosine``, exact in double precision), ``component_id`` (smallest id reachable over
     links, itself included) and ``kept`` (id = component_id).
 
-    Vectors that are null, zero, of another length than most, or hold a null or non-finite
-    component link with nothing. Repeated rows count as others. A row with a null id counts as
+    Vectors that are null, zero, or hold a null or non-finite component link with nothing.
+    Vectors of different lengths, as of different models, are compared among their like, one
+    length after another. Repeated rows count as others. A row with a null id counts as
     a partner but has no component (null) and is not kept. Other columns are not read; an
     empty table gives an empty result.
     """
@@ -177,13 +179,16 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     sound = (F.coalesce(F.size(v), F.lit(0)) > 0) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists(v, lambda x: x != 0)
     sound = F.coalesce(sound, F.lit(False))
-    usual = rows.where(sound).groupBy(F.size("_v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = sound & (F.size("_v") == (usual.n if usual else 0))
-    alone = rows.where(~usable).select("id", F.lit(0).cast("bigint").alias("n_links"))
-    if usual is None:
-        return _result(alone.withColumn("component_id", F.col("id")), id_col)
+    alone = rows.where(~sound).select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
+    lengths = sorted(r.n for r in rows.where(sound).select(F.size("_v").alias("n")).distinct().collect())
+    parts = [_linked(rows.where(sound & (F.size("_v") == n)), least_cosine) for n in lengths]
+    return reduce(DataFrame.union, parts, alone).select(
+        F.col("id").alias(id_col), "n_links", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
 
-    packed = cut_lineage(rows.where(usable).select("id", F.col("_v").alias("vector")))
+
+def _linked(rows: DataFrame, least_cosine: float) -> DataFrame:
+    """(id, n_links, component_id) of vectors that all have one length."""
+    packed = cut_lineage(rows.select("id", F.col("_v").alias("vector")))
     wanted = min(MOST, max(FEWEST, math.ceil(packed.count() / BLOCK)))
     chosen = packed.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(wanted).collect()
     pivots = _unit(pa.array([r.vector for r in chosen], pa.list_(pa.float64())))
@@ -196,14 +201,8 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
                         .mapInArrow(_join(least_cosine), "a bigint, b bigint, links bigint"))
     groups = cut_lineage(linked_groups(found.where("a <> b").select("a", "b")))
     counted = found.where("links is not null").select(F.col("a").alias("id"), F.col("links").alias("n_links"))
-    joined = counted.join(groups, F.col("id") == F.col("node"), "left").select(
+    return counted.join(groups, F.col("id") == F.col("node"), "left").select(
         "id", "n_links", F.coalesce("root", "id").alias("component_id"))
-    return _result(joined.union(alone.withColumn("component_id", F.col("id"))), id_col)
-
-
-def _result(rows: DataFrame, id_col: str) -> DataFrame:
-    return rows.select(F.col("id").alias(id_col), "n_links", "component_id",
-                       F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
 
 
 def run_linked_embeddings(spark: SparkSession, root: str) -> DataFrame:

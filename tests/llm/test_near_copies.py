@@ -95,6 +95,12 @@ def test_vectors_match_all_pairs(spark, monkeypatch, block):
     assert all(r.component_id == label[r.vec_id] and r.kept == (label[r.vec_id] == r.vec_id) for r in found)
 
 
+def test_vectors_of_another_length_are_compared_among_their_like(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.01, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [2.0, 0.0]), (6, [1.0])]
+    found = embedding_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+
+
 def test_tables_without_usable_vectors(spark):
     only_odd = spark.createDataFrame([(1, None), (None, [0.0])], "vec_id long, embedding array<float>")
     assert sorted((r.vec_id or 0, r.n_links, r.kept) for r in embedding_links.linked_vectors(only_odd).collect()) == [(0, 0, False), (1, 0, True)]
