@@ -1,8 +1,10 @@
 """URL filter: explicit rules first, then trust and distrust spread over the hosts' link graph.
 
-Trust starts at hosts with most of their pages allowed by a rule and follows links; distrust
-starts at hosts with most of their pages blocked and follows links backwards, because a
-page is answerable for what it links to. Both are personalised PageRanks. A host with clearly more distrust than trust is blocked.
+Trust is a PageRank personalised on hosts with most of their pages allowed by a rule. Distrust starts
+at hosts with most of their pages blocked and follows links backwards, because a host is answerable for
+what it links to: it is the chance that a walk along a host's own links ends at a blocked one. So a
+few bad links among many don't count for much, and neither value changes with the size of the table.
+A host is blocked if its distrust is above a limit that its trust raises.
 
 All work is done by Spark's own SQL functions.
 """
@@ -68,18 +70,20 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
-    """(host, trust, distrust): PageRank personalised on ``seeds`` (host, trust, distrust), trust along
-    the links, distrust against them. After ``rounds`` steps the part still missing is damping**rounds."""
-    def share(e: DataFrame, kind: str) -> DataFrame:
-        total = cut_lineage(e.groupBy("src").agg(F.sum("weight").alias("total")))
-        return e.join(total, "src").select(F.lit(kind).alias("kind"), "src", "dst", (F.col("weight") / F.col("total")).alias("share"))
-
-    back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    edges = cut_lineage(share(links, "trust").union(share(back, "distrust")))
-    sums = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d")).first()
-    start = cut_lineage(seeds.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) as (kind, rank)")).where("rank > 0").select(
-        "kind", "host", (F.col("rank") / F.when(F.col("kind") == "trust", F.lit(sums.t)).otherwise(F.lit(sums.d))).alias("rank")))
-    ranks, base = start, start.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"))
+    """(host, trust, distrust) from ``links`` and ``seeds`` (host, trusted, blocked).
+
+    Every trusted host gives the same amount of trust, which follows the links. A blocked host has a distrust
+    of 1, any other ``damping`` times the mean of those it links to, weighted by its links; less than one whole
+    link counts as one. After ``rounds`` steps the part still missing is at most damping**rounds.
+    """
+    totals = cut_lineage(links.groupBy("src").agg(F.sum("weight").alias("total")))
+    out = links.join(totals, "src")
+    blocked = seeds.where("blocked").select(F.col("host").alias("src"))
+    edges = cut_lineage(out.select(F.lit("trust").alias("kind"), "src", "dst", (F.col("weight") / F.col("total")).alias("share")).union(
+        out.join(blocked, "src", "left_anti").select(F.lit("distrust"), "dst", "src", F.col("weight") / F.greatest("total", F.lit(1.0)))))
+    base = cut_lineage(seeds.where("trusted").select(F.lit("trust").alias("kind"), "host", F.lit(1 - damping).alias("rank")).union(
+        seeds.where("blocked").select(F.lit("distrust"), "host", F.lit(1.0))))
+    ranks = base
     if not edges.isEmpty():
         for _ in range(rounds):
             moved = edges.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"]).select(
@@ -90,21 +94,19 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping:
 
 
 def judge(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, id_col: str = "page_id", url_col: str = "url",
-          html_col: str = "html", margin: float = 2.0) -> DataFrame:
+          html_col: str = "html", limit: float = 0.425) -> DataFrame:
     """One row per row of ``pages``: id, host, path, rule (null if none fits), verdict, trust and distrust.
 
-    The verdict is the rule's; else ``block`` if the host's distrust is more than ``margin`` times its
-    trust, else ``allow``. Both are shares of all seeds and shrink as the table grows, so only their ratio counts. A url that is null or has no '://' has an empty host and
-    path, fits no rule and is allowed. Null html has no links. Other columns are not read.
+    The verdict is the rule's; else ``block`` if the host's distrust is above ``limit``, else ``allow``. A host
+    that links to blocked ones only has a distrust of 0.85, one with half of its links there 0.425. Trust raises
+    the limit towards 1. A url that is null or has no '://' has an empty host and path, fits no rule and is allowed. Null html has no links. Other columns are not read.
     """
     rows = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     rows = rows.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    seeds = rows.groupBy("host").agg(F.count("*").alias("pages"), *(
-        F.count(F.when(F.col("found.verdict") == v, 1)).cast("double").alias(k) for k, v in (("trust", "allow"), ("distrust", "block"))))
-    seeds = cut_lineage(seeds.where("host <> ''").select(
-        "host", *(F.when(F.col(k) * 2 > F.col("pages"), F.col(k)).otherwise(0.0).alias(k) for k in ("trust", "distrust"))))
+    seeds = cut_lineage(rows.where("host <> ''").groupBy("host").agg(*(
+        (2 * F.count(F.when(F.col("found.verdict") == v, 1)) > F.count("*")).alias(k) for k, v in (("trusted", "allow"), ("blocked", "block")))))
     links = cut_lineage(host_links(pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))))
-    bad = F.col("distrust") > margin * F.col("trust")
+    bad = F.col("distrust") > limit + (1 - limit) * F.col("trust") / (1 + F.col("trust"))
     hosts = cut_lineage(spread_trust(links, seeds).withColumn("bad", bad))
     return rows.join(hosts, "host", "left").select(
         F.col("id").alias(id_col), "host", "path", F.col("found.name").alias("rule"),
