@@ -63,6 +63,16 @@ def _card(value: Column) -> Column:
     return let(_digits(value), lambda d: F.when(F.length(d).between(12, 19), luhn(d)).otherwise(False))
 
 
+def _card_beside_digits() -> str:
+    """A card number as its issuers write it, in a longer run of digits: with an expiry date or a check number
+    before or after it. The run as a whole is no card, so the plain pattern misses it."""
+    groups = r"(?:4[0-9]{3}|5[1-5][0-9]{2}|2[2-7][0-9]{2}|6(?:011|5[0-9]{2}))(?:[\x20-]?[0-9]{4}){3}|3[47][0-9]{2}[\x20-]?[0-9]{6}[\x20-]?[0-9]{5}"
+    return rf"(?<![0-9])(?=[2-6])(?:{groups})(?=[\x20-][0-9])|(?<=[0-9][\x20-])(?=[2-6])(?:{groups})(?![0-9])"
+
+
+CARD_BESIDE_DIGITS = _card_beside_digits()
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data. ``score`` holds without context; ``gate`` is a string that every match contains."""
@@ -83,6 +93,7 @@ KINDS = (
     Kind("card", r"[0-9]++(?:[\x20-][0-9]++)*+", 0.6, r"card|visa|credit|debit|carte|karte|tarjeta", _card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.6, r"phone|call|tel|mobile|fax",
          lambda v: F.length(_digits(v)).between(9, 15), "+"),
+    Kind("card_number", CARD_BESIDE_DIGITS, 0.6, r"card|visa|credit|debit|carte|karte|tarjeta", _card),
     Kind("iban", _account_pattern(), 0.6, r"iban|account|konto|compte",
          lambda v: let(F.replace(v, F.lit(" "), F.lit("")), mod97)),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"ssn|social security",

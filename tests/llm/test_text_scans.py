@@ -59,6 +59,14 @@ def test_context_may_follow(spark):
     assert [r.n for r in found] == [int("<" in masked) for masked in texts.values()]
 
 
+def test_cards_beside_other_digits(spark):
+    texts = {"card 4111 1111 1111 1111 12/26": "card <card_number> 12/26", "4111111111111111 123": "<card_number> 123", "no. 7 4111-1111-1111-1111, ok": "no. 7 <card_number>, ok",
+             "4111 1111 1111 1112 12/26": "4111 1111 1111 1112 12/26", "4111 1111 1111 1111": "<card>", "1 3782 822463 10005 2": "1 <card_number> 2",
+             "94111111111111111 12": "94111111111111111 12"}
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    assert [r.text for r in pii.mask_documents(rows).orderBy("i").collect()] == list(texts.values())
+
+
 def test_license_words_match_plain_search(spark):
     rng = random.Random(2)
     parts = ["CC", "by", "cc-by", "all", "rights", "reserved", "General", "public", "license", "é", "x!", "\n"]
@@ -117,3 +125,30 @@ def test_verdicts_do_not_depend_on_the_size_of_the_table(spark):
     linking = spark.range(10_000).selectExpr("id", "concat('http://host', id, '.example/')", "'<a href=\"http://bad.net/\">'")
     for pages in (few, few.union(blocked).union(linking)):
         assert {r.verdict for r in url_trust.judge(pages).where("page_id < 0").collect()} == {"block"}
+
+
+def test_a_bad_link_among_many_does_not_block_a_host(spark):
+    link = '<a href="https://{}/x">'
+    pages = [(1, "http://bad.net/", ""), (2, "http://news.example/", "".join(link.format(f"h{i}.example") for i in range(199)) + link.format("bad.net")),
+             (3, "http://farm.example/", link.format("bad.net") * 3 + link.format("worse.net") + link.format("fine.example")),
+             (4, "http://reader.example/", link.format("news.example")), (5, "http://worse.net/", "")]
+    found = {r.page_id: r for r in url_trust.judge(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert {k: r.verdict for k, r in found.items()} == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "block"}
+
+
+def test_ranks_match_a_plain_iteration(spark):
+    rng = random.Random(8)
+    hosts = [f"h{i}" for i in range(30)]
+    links = {(rng.choice(hosts), rng.choice(hosts)): rng.choice([0.5, 1.0, 3.0]) for _ in range(90)}
+    trusted, blocked = set(hosts[:4]), set(hosts[4:7])
+    total = {h: sum(w for (a, _), w in links.items() if a == h) for h in hosts}
+    trust = {h: 0.15 * (h in trusted) for h in hosts}
+    distrust = {h: float(h in blocked) for h in hosts}
+    for _ in range(12):
+        trust = {h: 0.15 * (h in trusted) + 0.85 * sum(trust[a] * w / total[a] for (a, b), w in links.items() if b == h) for h in hosts}
+        distrust = {h: 1.0 if h in blocked else 0.85 * sum(distrust[b] * w / max(1, total[h]) for (a, b), w in links.items() if a == h) for h in hosts}
+    found = {r.host: r for r in url_trust.spread_trust(
+        spark.createDataFrame([(a, b, w) for (a, b), w in links.items()], "src string, dst string, weight double"),
+        spark.createDataFrame([(h, h in trusted, h in blocked) for h in hosts], "host string, trusted boolean, blocked boolean")).collect()}
+    for h in hosts:
+        assert abs((found[h].trust if h in found else 0) - trust[h]) < 1e-9 and abs((found[h].distrust if h in found else 0) - distrust[h]) < 1e-9
