@@ -12,26 +12,36 @@ from pyspark.sql import functions as F
 
 from kirana.llm import decontamination, packing, pii, quality, simhash
 from kirana.llm.common import read
-from kirana.session import new_run_dir
+from kirana.session import cut_lineage, new_run_dir
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column is called that."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the classifier, fitted on the labels, does not reject: a score of at least one half."""
-    model = quality.fit(docs, read(spark, root, "labels"))
-    return quality.score(docs, model, score_col="_score").where("_score >= 0.5").select(*docs.columns)
+    model, score = quality.fit(docs, read(spark, root, "labels")), unused(docs, "score")
+    return quality.score(docs, model, score_col=score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group linked by SimHash (4-word shingles, 4 bits).
-    Rows without an id cannot be named as copies and stay."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    """One document of each group linked by SimHash (4-word shingles, 4 bits). Rows are told apart by a number
+    of their own, so different texts with one id, or without an id, all stay."""
+    row = unused(docs, "row")
+    rows = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
+    kept = simhash.near_duplicates(rows, id_col=row).where(F.col(row) == F.col("component_id")).select(row)
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without a copy of any benchmark item."""
-    found = decontamination.find_leaks(docs, read(spark, root, "benchmark"), leaks_col="_leaks")
-    return found.where(F.size("_leaks") == 0).select(*docs.columns)
+    leaks = unused(docs, "leaks")
+    found = decontamination.find_leaks(docs, read(spark, root, "benchmark"), leaks_col=leaks)
+    return found.where(F.size(leaks) == 0).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
