@@ -1,9 +1,10 @@
 """Training conversations from reply trees.
 
 Messages point at the message they answer. Self-joins follow these pointers, each round
-doubling how far back a message's path reaches, so a tree of depth n takes log2(n) rounds.
-The paths that end in messages without a reply are the tree's branches; the one with the best
-score is written as a single text, in which turns are marked and everything that could be
+doubling how far back a message sees, so a tree of depth n takes log2(n) rounds. What is added up
+on the way is the score and the number of messages; no path is stored. The messages without a reply
+end the tree's branches. From the end of the best one, the same pointers mark all messages before
+it. The branch is written as a single text, in which turns are marked and everything that could be
 taken for a mark is escaped reversibly.
 """
 
@@ -13,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -50,43 +51,48 @@ def read_turns(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(body)) for role, body in TURN.findall(text)]
 
 
-def branches(messages: DataFrame) -> DataFrame:
-    """(tree, leaf, path, score) for every path from a root to a message without reply; ``path`` lists
-    the messages from the root on, ``score`` adds up theirs.
+def _same(tree: str = "tree", node: str = "node") -> Column:
+    """Joins columns of one side with ``t`` and ``n`` of the other."""
+    return F.col(tree).eqNullSafe(F.col("t")) & (F.col(node) == F.col("n"))
 
-    ``messages`` has tree, node, parent (null or unknown: a root) and score (null counts as 0). A node
-    should be listed once in its tree. Messages that answer each other in a circle hang on no root
-    and are in no path.
+
+def best_branches(messages: DataFrame) -> DataFrame:
+    """(tree, node, place) of every message on its tree's best branch, by place from the root on: the branch with the
+    highest score, of equal ones the longest, then the one with the smallest last node.
+
+    ``messages`` has tree, node, parent (null or unknown: a root) and score (null counts as 0). A node should be
+    listed once in its tree. Messages that answer each other in a circle hang on no root and are in no branch.
     """
-    known = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
-    parents = known.select(F.col("tree").alias("t"), F.col("node").alias("n"))
-    steps = cut_lineage(known.join(parents, F.col("tree").eqNullSafe(F.col("t")) & (F.col("parent") == F.col("n")), "left").select(
-        "tree", "node", F.col("n").alias("up"), F.array("node").alias("path"), "score"))
-    depth = 1
-    while not (open_ := steps.where("up is not null")).isEmpty():
-        back = steps.select(F.col("tree").alias("t"), F.col("node").alias("n"), F.col("up").alias("u"), F.col("path").alias("p"), F.col("score").alias("s"))
-        longer = open_.join(back, F.col("tree").eqNullSafe(F.col("t")) & (F.col("up") == F.col("n"))).select(
-            "tree", "node", F.col("u").alias("up"), F.concat("p", "path").alias("path"), (F.col("score") + F.col("s")).alias("score"))
-        # a path with a node twice runs in a circle and can never end
-        longer = longer.where(F.size(F.array_distinct("path")) == F.size("path"))
+    known = cut_lineage(messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score")))
+    ids = known.select(F.col("tree").alias("t"), F.col("node").alias("n"))
+    steps = cut_lineage(known.join(ids, _same(node="parent"), "left").select("tree", "node", F.col("n").alias("up"), "score", F.lit(1).cast("long").alias("place")))
+    jumps = []
+    for _ in range(known.count().bit_length()):         # after that, only circles go on
+        if (open_ := steps.where("up is not null")).isEmpty():
+            break
+        jumps.append(open_.select(F.col("tree").alias("t"), F.col("node").alias("n"), "up"))
+        back = steps.select(F.col("tree").alias("t"), F.col("node").alias("n"), F.col("up").alias("u"), F.col("score").alias("s"), F.col("place").alias("p"))
+        longer = open_.join(back, _same(node="up")).select("tree", "node", F.col("u").alias("up"), F.col("score") + F.col("s"), F.col("place") + F.col("p"))
         steps = cut_lineage(steps.where("up is null").union(longer))
-        depth *= 2
+    rooted = steps.where("up is null").select("tree", "node", "score", "place")
     answered = known.select(F.col("tree").alias("t"), F.col("parent").alias("n")).where("n is not null").distinct()
-    return steps.join(answered, F.col("tree").eqNullSafe(F.col("t")) & (F.col("node") == F.col("n")), "left_anti").select(
-        "tree", F.col("node").alias("leaf"), "path", "score")
+    ends = rooted.join(answered, _same(), "left_anti")
+    found = cut_lineage(ends.groupBy("tree").agg(F.max_by("node", F.struct("score", "place", -F.col("node"))).alias("node")))
+    for jump in reversed(jumps):
+        found = cut_lineage(found.union(found.join(jump, _same()).select("tree", F.col("up").alias("node"))))
+    return rooted.join(found.select(F.col("tree").alias("t"), F.col("node").alias("n")), _same()).select("tree", "node", "place")
 
 
 def format_best_branches(messages: DataFrame) -> DataFrame:
-    """One row per tree: tree, text (the branch with the highest score; of equal ones the longest,
-    then the one with the smallest last node) and ``loss``, the (start, end) spans that count in the loss.
+    """One row per tree: tree, text (its best branch, see ``best_branches``) and ``loss``, the (start, end) spans
+    that count in the loss.
 
-    ``messages`` has the columns of ``branches``, role and text; null roles and texts are empty.
+    ``messages`` has the columns of ``best_branches``, role and text; null roles and texts are empty.
     Other columns are not read. A tree without a root gives no row.
     """
-    best = branches(messages).groupBy("tree").agg(F.max_by("path", F.struct("score", F.size("path"), -F.col("leaf"))).alias("path"))
-    places = cut_lineage(best).select(F.col("tree").alias("t"), F.posexplode("path").alias("place", "n"))
-    turns = messages.join(places, F.col("tree").eqNullSafe(F.col("t")) & (F.col("node") == F.col("n"))).groupBy("tree").agg(
-        F.sort_array(F.collect_list(F.struct("place", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns"))
+    places = best_branches(messages).select(F.col("tree").alias("t"), F.col("node").alias("n"), "place")
+    own = messages.select("tree", "node", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turns = own.join(places, _same()).groupBy("tree").agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
     kind = T.StructType([turns.schema["tree"], T.StructField("text", T.StringType()),
                          T.StructField("loss", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))])
 

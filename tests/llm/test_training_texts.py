@@ -30,6 +30,28 @@ def test_best_branch_of_a_reply_tree(spark):
     assert conversations.format_best_branches(messages.limit(0)).count() == 0
 
 
+def test_branches_match_listing_all_paths(spark):
+    rng = random.Random(3)
+    rows, expected = [], {}
+    for tree in range(25):
+        size = rng.randrange(1, 40)
+        parent = {n: rng.choice([None, *range(max(1, n - 5), n)]) if n > 1 else None for n in range(1, size + 1)}
+        score = {n: rng.choice([0.0, 0.5, 1.0]) for n in parent}
+        paths = []
+        for leaf in parent.keys() - set(parent.values()):
+            path = [leaf]
+            while parent[path[0]]:
+                path.insert(0, parent[path[0]])
+            paths.append((sum(score[n] for n in path), len(path), -leaf, path))
+        expected[tree] = max(paths)[-1]
+        rows += [(tree, n, p, "user", str(n), score[n], "x", 1, 2) for n, p in parent.items()]
+    rows += [(99, n, n - 1 or None, "user", str(n), 0.0, "x", 1, 2) for n in range(1, 700)]
+    expected[99] = list(range(1, 700))
+    messages = spark.createDataFrame(rows, "tree long, node long, parent long, role string, text string, score double, t string, n int, place int")
+    found = {r.tree: [int(t) for _, t in conversations.read_turns(r.text)] for r in conversations.format_best_branches(messages).collect()}
+    assert found == expected
+
+
 @pytest.mark.parametrize("part", [50_000, 7])
 def test_leaks_match_comparing_all_runs(spark, monkeypatch, part):
     monkeypatch.setattr(decontamination, "PART", part)
