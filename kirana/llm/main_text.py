@@ -2,8 +2,9 @@
 
 A page is read as a sequence of words, which score positive, and tags, which score
 negative; the weights come from pages that mark their article. A single pass finds the
-contiguous stretch with the highest sum: the content region. The innermost section that
-encloses the region is the article, of which all text is kept, block by block; parts that are
+contiguous stretch with the highest sum: the content region. If it lies in an ``article`` or
+``main`` element, all text of that element is kept. Elsewhere the region bounds the text: what stands
+beside it in the same section stays only if it reads as content too (see ``beside``). Parts that are
 never content (menus, adverts, forms, comments and so on) are set aside before. A form or a part
 with a name like 'sidebar' may also be a wrapper of the whole article; then it stays.
 """
@@ -16,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,7 @@ class Element:
     out: bool                       # never content
     doubt: int = 0                  # set aside unless it holds the article: 1 if it may well do so, 2 if hardly
     words: float = 0.0              # with those of all elements inside
+    linked: bool = False            # a link, or inside one
 
 
 @dataclass
@@ -132,7 +135,7 @@ def parse(source: str) -> Page:
             while x and not inside:
                 inside, x = x.tag in ("article", "main"), x.parent
             never, doubt = (True, 0) if now.out else _judge(tag, found["attrs"], inside)
-            now = Element(tag, now, never, doubt)
+            now = Element(tag, now, never, doubt, linked=now.linked or tag == "a" and "href" in found["attrs"].lower())
             if not never:
                 page.elements.append(now)
         if not now.out:
@@ -240,12 +243,56 @@ def set_aside(page: Page, scores: list[float]) -> list[int]:
     return [k for k, (_, _, x) in enumerate(page.sequence) if not levels[id(x)]]
 
 
+def beside(page: Page, weights: Weights, region: set[int], holders: set[int], stay: list[int]) -> set[int]:
+    """Blocks outside the region that read as content. They are judged by the largest element around them that
+    holds nothing of the region (``holders`` are the elements that do). Most of its words must stand outside links. A
+    paragraph, heading, list or table then stays; a mere container, or text without an element of its own, stays if
+    its words outside links outweigh its tags. A main heading (h1) stays whatever it is wrapped in."""
+    tags, tops = dict(weights.tags), {}
+
+    def top(x: Element) -> Element | None:
+        """The judged element around ``x``; None for text that stands straight in a holder."""
+        path = []
+        while id(x) not in tops and id(x) not in holders and x.parent:
+            path.append(x)
+            x = x.parent
+        found = tops.get(id(x))
+        for y in reversed(path):
+            found = tops[id(y)] = found or (None if y.tag in INLINE else y)
+        return found
+
+    parts: dict[int | tuple[int], list] = {}           # score, words, words in links, blocks, container or not
+    titles = set()
+    for k in stay:
+        tag, n, x = page.sequence[k]
+        if tag is None and page.pieces[n][2] in region:
+            continue
+        y = top(x)
+        if tag is not None:
+            if y:
+                parts.setdefault(id(y), [tags.get(y.tag, weights.other), 0, 0, set(), y.tag in SECTIONS or y.tag in ("form", "center")])[0] += tags.get(tag, weights.other)
+            continue
+        text, _, block = page.pieces[n]
+        count = len(text.split())
+        part = parts.setdefault(id(y) if y else (block,), [2 * tags.get("div", weights.other), 0, 0, set(), True])
+        part[0] += 0 if x.linked else weights.word * count
+        part[1] += count
+        part[2] += count if x.linked else 0
+        part[3].add(block)
+        if not x.linked and any(z.tag == "h1" for z in islice(_above(x), 4)):
+            titles.add(block)
+    return titles.union(*(blocks for score, words, linked, blocks, container in parts.values()
+                          if linked * 2 < words and (score > 0 or not container)))
+
+
 def main_text(source: str | None, weights: Weights = Weights()) -> str:
     """The page's article: character references decoded, white space inside a block as one space,
     blocks joined by line breaks. Empty if the page has no text of its own."""
     page = parse(source or "")
     tags = dict(weights.tags)
-    scores = [tags.get(tag, weights.other) if tag else weights.word * len(page.pieces[n][0].split()) for tag, n, _ in page.sequence]
+    # words in links count little, as lists of links are no content
+    scores = [tags.get(tag, weights.other) if tag else weights.word * len(page.pieces[n][0].split()) * (0.1 if x.linked else 1)
+              for tag, n, x in page.sequence]
     stay = set_aside(page, scores)
     first, last = content_region(scores[k] for k in stay)
     region = [page.sequence[k] for k in stay[first:last + 1]]
@@ -260,8 +307,18 @@ def main_text(source: str | None, weights: Weights = Weights()) -> str:
     marked = [x for x in line if x.tag in ("article", "main")]
     section = (marked or [x for x in line if x.tag in SECTIONS] or line[-1:])[0]
     blocks: dict[int, list[str]] = {}
-    levels, inside = _levels(page), {}
+    levels, inside, kept = _levels(page), {}, None
+    if not marked:
+        kept = {page.pieces[n][2] for tag, n, _ in region if tag is None and page.pieces[n][0].strip()}
+        holders: set[int] = set()
+        for x in owners:
+            while x and id(x) not in holders:
+                holders.add(id(x))
+                x = x.parent
+        kept |= beside(page, weights, kept, holders, stay)
     for text, owner, block in page.pieces:
+        if kept is not None and block not in kept:
+            continue
         if id(owner) not in inside:
             inside[id(owner)] = not levels[id(owner)] and any(x is section for x in _above(owner))
         if inside[id(owner)]:
@@ -270,14 +327,15 @@ def main_text(source: str | None, weights: Weights = Weights()) -> str:
 
 
 def extract(pages: DataFrame, weights: Weights | None = None, html_col: str = "html", text_col: str = "main_text",
-            most: int = 200) -> DataFrame:
+            most: int = 200, longest: int = 200_000) -> DataFrame:
     """``pages`` with ``text_col``, the main text of ``html_col``. Null and empty pages have an empty one.
     All rows and other columns stay; a column named ``text_col`` is replaced. Without ``weights``, they are
-    learnt from at most ``most`` pages that mark their article, picked by a hash of the page."""
+    learnt from at most ``most`` pages that mark their article, picked by a hash of the page among those
+    shorter than ``longest`` characters; the text is taken from every page, however long."""
     if weights is None:
         # the hashes are picked first, so that few pages travel, however many tasks there are and however often a page repeats
         marked = pages.select(F.col(html_col).alias("h"), F.xxhash64(html_col).alias("k")).where(
-            F.contains("h", F.lit("<article")) & (F.length("h") < 200_000))
+            F.contains("h", F.lit("<article")) & (F.length("h") < longest))
         picked = [r.k for r in marked.select("k").distinct().orderBy("k").limit(most).collect()]
         weights = learn([r.h for r in marked.where(F.col("k") <= max(picked, default=0)).groupBy("k").agg(F.min("h").alias("h")).orderBy("k").collect()])
 

@@ -147,6 +147,35 @@ def test_main_text_inside_a_wrapper_with_a_doubtful_name(wrapper):
     assert main_text.main_text(f"<{wrapper}>{PAGE % body}</{wrapper.split()[0]}>") == expected
 
 
+STORY = "<h1>A walk</h1><p>We went along the river until evening came and the lamps were lit.</p><p>Then it rained.</p>"
+STORY_TEXT = "A walk\nWe went along the river until evening came and the lamps were lit.\nThen it rained."
+
+
+@pytest.mark.parametrize("page", [
+    "<body>Home News Sport{}Imprint Contact Terms</body>",
+    "<body><div>Home News Sport</div>{}<div>Imprint Contact Terms</div></body>",
+    "<body><a href='/'>Home</a> <a href='/n'>News and more news from here</a>{}<p><a href='/i'>Imprint</a> <a href='/c'>Contact</a></p></body>",
+    "<body>{}<div><a href='/1'>A long story about other things</a><a href='/2'>One more long story to read</a></div></body>",
+    "<body>{}<div><ul><li><a href='/1'>A long story about other things</a></li><li><a href='/2'>One more long story</a></li></ul></div></body>",
+    "<body><div><ul><li>Home</li><li>News</li></ul></div><div>{}</div></body>"])
+def test_the_region_bounds_the_text_of_pages_without_an_article_element(page):
+    assert main_text.main_text(page.format(STORY)) == STORY_TEXT
+
+
+def test_content_beside_the_region_stays():
+    wrapped = STORY.replace("<h1>A walk</h1>", "<div class='top'><div><h1>A walk</h1></div></div>")
+    assert main_text.main_text(f"<body>{wrapped}<ul><li>rain</li><li>wind</li></ul></body>") == STORY_TEXT + "\nrain\nwind"
+    far = "<div>" * 20 + "<p>On the next day we walked back over the hills and saw the sea.</p>" + "</div>" * 20
+    assert main_text.main_text(f"<body>{STORY}<p>It was late.</p></body>") == STORY_TEXT + "\nIt was late."
+    assert STORY_TEXT in main_text.main_text(f"<body>{STORY * 3}{far}</body>")
+
+
+@given(st.lists(st.integers(-5, 5), max_size=30))
+def test_content_region_matches_comparing_all_stretches(scores):
+    first, last = main_text.content_region(scores)
+    assert sum(scores[first:last + 1]) == max([0, *(sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1))])
+
+
 def test_long_comments_are_no_main_text():
     comments = "<div id='comments'>" + "<article class='comment'><p>I was there too and saw it all.</p></article>" * 9 + "</div>"
     for tag in ("article", "div"):
