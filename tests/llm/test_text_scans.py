@@ -98,6 +98,51 @@ def test_identifiers_and_abbreviations_of_licenses(spark):
     assert [r.license.labels for r in rows] == list(texts.values())
 
 
+def test_lists_of_licenses_and_denied_grants(spark):
+    texts = {"under the BSD 3-Clause License": ["bsd-3-clause"], "Licensed under either of Apache-2.0 or MIT at your option": ["apache-2.0", "mit"],
+             "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["apache-2.0", "mit"], "It is not licensed under the GPL.": [],
+             "not licensed under the GPL; available under the MIT license": ["mit"], "GPL-2.0 or BSD-3-Clause": ["bsd-3-clause", "gpl-2.0"],
+             "GPL 2 or GPL": ["gpl", "gpl-2"], "er kam mit dem Zug": [], "the bsd system and mit students": []}
+    rows = licenses.scan(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")).orderBy("i").collect()
+    assert [r.license.labels for r in rows] == list(texts.values())
+
+
+def test_notices_have_places(spark):
+    text = "One two. " * 50 + "Licensed under the Apache License, Version 2.0. Some words. Copyright 2020, GPL or MIT."
+    rows = licenses.scan(spark.createDataFrame([(text * 2,)], "text string")).collect()
+    words = re.findall("[a-z0-9]+", (text * 2).lower())
+    found = [(n.label, " ".join(words[n.first:n.last + 1])) for n in rows[0].license.notices]
+    assert found == [("apache-2.0", "apache license version 2 0"), ("copyright", "copyright 2020"), ("gpl", "gpl"), ("mit", "mit")] * 2
+
+
+def plain_notices(words):
+    """The same stretches and rules by plain loops over one text of lower-case words."""
+    found = []
+    for stretch in re.finditer(licenses.stretches(), words):
+        inside, text = [], f" {stretch.group()} "
+        for rule in licenses.rules():
+            for m in [m for m in re.finditer(f"(?<= )(?:{rule.pattern})(?= )", text) if rule.keyword in text]:
+                first = text[:m.start()].count(" ") - 1
+                inside.append((rule, first, first + m.group().count(" ")))
+        kept = []
+        for rule, first, last in inside:
+            if not any(a <= first and last <= b for r, a, b in kept if r is not rule):
+                kept.append((rule, first, last))
+        before = words[:stretch.start()].count(" ") - 1
+        found += [(r.label, before + a, before + b) for r, a, b in kept if r.label]
+    return found
+
+
+def test_notices_match_plain_search(spark):
+    rng = random.Random(4)
+    parts = ["gnu", "general public license", "lesser", "apache", "license", "version", "2", "0", "3", "v2", "or", "and", "mit", "bsd", "clause", "licensed under the",
+             "not", "cc by", "nc", "4", "spdx license identifier", "creative commons attribution", "copyright", "2020", "gpl", "gplv3", "either of", "all rights reserved"]
+    texts = [" ".join(rng.choice(parts) for _ in range(rng.choice([4, 12, 60]))) for _ in range(400)]
+    rows = licenses.scan(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")).collect()
+    for r in rows:
+        assert [(n.label, n.first, n.last) for n in r.license.notices] == plain_notices(f" {texts[r.i]} "), texts[r.i]
+
+
 def test_urls_and_rules(spark):
     urls = {"http://A.Example.NET/en/x?y#z": ("a.example.net", "/en/x", "example.net/en/", "allow"),
             "http://a.example.net/de/x": ("a.example.net", "/de/x", "net/", "block"), "http://b.net": ("b.net", "", None, "allow"),
