@@ -10,6 +10,7 @@ from kirana.plans.billing import SI, price_status
 from kirana.plans.prices import attach_list_prices, prices_by_item
 from kirana.schemas import TABLES
 from kirana.session import cut_lineage
+from kirana.sources.tables import write_once
 
 AUDIT_STREAM_COLUMNS = ["line", "parent", "customer", "item_code", "rate", "retail_rate", "list_rate",
                         "list_retail_rate", "status"]
@@ -17,10 +18,10 @@ AUDIT_STREAM_COLUMNS = ["line", "parent", "customer", "item_code", "rate", "reta
 
 def flag_lines(lines: DataFrame, docs: DataFrame, by_item: DataFrame) -> DataFrame:
     """Lines of sales invoices (returns included, any status) whose prices differ from the
-    list or have no list price. Works on a stream of lines joined with static tables;
-    ``by_item`` holds the prices as ``prices_by_item`` gives them."""
+    list or have no list price. ``by_item`` holds the prices as ``prices_by_item`` gives them.
+    The lines of an item with a large share of ``lines`` are spread over tasks."""
     heads = docs.where(F.col("doctype") == SI).select(F.col("name").alias("parent"), "customer")
-    priced = attach_list_prices(lines.join(heads, "parent"), by_item)
+    priced = attach_list_prices(lines.join(heads, "parent"), by_item, lines)
     status = price_status(F.col("rate"), F.col("retail_rate"), F.col("list_rate"), F.col("list_retail_rate"))
     return (priced.withColumn("status", status).where(F.col("status").isNotNull())
             .withColumnRenamed("name", "line").select(*AUDIT_STREAM_COLUMNS))
@@ -28,14 +29,17 @@ def flag_lines(lines: DataFrame, docs: DataFrame, by_item: DataFrame) -> DataFra
 
 def start_price_audit(spark: SparkSession, lines_path: str, docs: DataFrame, prices: DataFrame, out: str,
                       checkpoint: str, files_per_batch: int | None = None, glob: str | None = None):
-    """Append flagged lines to the Parquet table ``out``; the file sink's commit log makes
-    each line appear once across restarts."""
+    """Append flagged lines to the Parquet table ``out``. Each micro-batch writes a folder of its own
+    once, so each line appears once across restarts."""
     reader = spark.readStream.schema(TABLES["billing_lines"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     by_item = cut_lineage(prices_by_item(prices))        # once, not in every micro-batch
-    flagged = flag_lines(reader.parquet(lines_path), docs, by_item)
-    return (flagged.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_once(flag_lines(batch, docs, by_item), f"{out}/batch_id={batch_id}")
+
+    return (reader.parquet(lines_path).writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

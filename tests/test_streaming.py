@@ -137,6 +137,17 @@ def test_price_audit_stream_matches_batch(spark, sf001, stream_dirs):
     got = spark.read.parquet(f"{stream_dirs}/out")
     want = flag_lines(lines, t.billing_docs, prices_by_item(t.item_prices))
     assert not diff_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
+    shutil.rmtree(f"{stream_dirs}/ck/commits")           # as if stopped before the micro-batches were noted as done
+    start_price_audit(spark, f"{stream_dirs}/flat", t.billing_docs, t.item_prices, f"{stream_dirs}/out",
+                      f"{stream_dirs}/ck", files_per_batch=1).awaitTermination()
+    assert spark.read.parquet(f"{stream_dirs}/out").count() == want.count()
+
+
+def test_price_audit_spreads_the_lines_of_a_staple_item(spark):
+    lines = table(spark, "billing_lines", [{"name": f"l{i}", "parent": "SI", "item_code": "staple" if i % 2 else f"i{i}"} for i in range(400)])
+    docs = table(spark, "billing_docs", [{"name": "SI", "doctype": "Sales Invoice", "customer": "S"}])
+    flagged = flag_lines(lines, docs, prices_by_item(table(spark, "item_prices", [])))
+    assert "_salt" in flagged._jdf.queryExecution().optimizedPlan().toString() and flagged.where("status = 'no_price'").count() == 400
 
 
 def test_a_micro_batch_reads_only_the_parts_of_its_containers(spark, stream_dirs):
