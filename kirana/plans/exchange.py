@@ -89,16 +89,20 @@ EXPORT_TABLES_CSV_SQL = "\nUNION ALL\n".join(
     _column_counts_sql(name, f.name, f.dataType.typeName()) for name, schema in (TABLES | INTAKE_TABLES).items() for f in schema.fields)
 
 
-def delivery_stats(acks: DataFrame) -> DataFrame:
-    """Per delivery run: successes (status 200), failures, the failed keys in send order,
-    the mean latency, and the number of replies per status."""
+def delivery_stats(acks: DataFrame, most: int = 10_000) -> DataFrame:
+    """Per delivery run: successes (status 200), failures, the mean latency, the number of replies per
+    status, and the failed keys in send order. A run has a row for every ``most`` requests (``part``, counted
+    from its first ``seq``) with failures among them, so that no list outgrows ``most``; one without failures has one row with an empty list."""
     failed = F.col("status") != 200
     per_status = acks.groupBy("run", "status").agg(F.count(F.lit(1)).alias("n")).groupBy("run").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col("status").cast("string"), "n"))))
         .alias("replies_by_status"))
     stats = acks.groupBy("run").agg(
         F.count_if(~failed).alias("successes"), F.count_if(failed).alias("failures"),
-        F.transform(F.array_sort(F.collect_list(F.when(failed, F.struct("seq", "key")))), lambda x: x["key"])
-        .alias("failed_keys"),
-        F.avg("seconds").cast("decimal(18,6)").alias("mean_seconds"))
-    return stats.join(per_status, "run")
+        F.avg("seconds").cast("decimal(18,6)").alias("mean_seconds"), F.min("seq").alias("first_seq"))
+    part = F.floor((F.col("seq") - F.col("first_seq")) / most).cast("bigint")
+    keys = acks.where(failed).join(stats.select("run", "first_seq"), "run").groupBy("run", part.alias("part")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("seq", "key"))), lambda x: x["key"]).alias("failed_keys"))
+    return (stats.drop("first_seq").join(per_status, "run").join(keys, "run", "left")
+            
+            .withColumns({"part": F.coalesce("part", F.lit(0).cast("bigint")), "failed_keys": F.coalesce("failed_keys", F.array().cast("array<string>"))}))

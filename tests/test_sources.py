@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kirana.operators import apply_patch, delete_matching, upsert
+from kirana.plans.exchange import delivery_stats
 from kirana.schemas import BUNDLE_FILE, STOCK_REVERSAL_FILE, TABLES
 from kirana.sources import Tables
 from kirana.sources.files import read_csv, read_json_envelope, write_csv
@@ -118,3 +119,12 @@ def test_product_envelopes_first_occurrence_wins(spark, workdir):
                  for r in load_products_from_envelope(spark, f"{workdir}/env").collect())
     assert got == [("A", "again", "duplicate", False), ("A", "one", "ok", True), ("B", "late", "duplicate", False),
                    ("B", "two", "ok", True), ("C", None, "missing_field", False)]
+
+
+def test_failed_keys_of_a_run_come_in_bounded_lists(spark):
+    acks = spark.createDataFrame([("a", i, f"k{i}", 500 if i % 3 else 200, 1.0) for i in range(5, 30)] + [("b", 1, "x", 200, 2.0)],
+                                 "run string, seq long, key string, status int, seconds double")
+    rows = delivery_stats(acks, most=10).orderBy("run", "part").collect()
+    assert [(r.run, r.part, len(r.failed_keys)) for r in rows] == [("a", 0, 7), ("a", 1, 6), ("a", 2, 4), ("b", 0, 0)]
+    assert [k for r in rows for k in r.failed_keys] == [f"k{i}" for i in range(5, 30) if i % 3]
+    assert {(r.run, r.successes, r.failures) for r in rows} == {("a", 8, 17), ("b", 1, 0)}
