@@ -19,6 +19,12 @@ def _source(root: str, name: str) -> dict:
     return {"source": root.rstrip("/"), "glob": f"{name}.parquet"}
 
 
+def _table_path(root: str, name: str) -> str:
+    """Where a stream finds the table ``<root>/<name>.parquet``, be it one file or a folder of files. It is
+    a pattern, as a stream takes the path of a single file for a folder."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def run_picks_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "picks_stream_dedup")
     src = _source(root, "picks")
@@ -28,9 +34,7 @@ def run_picks_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def run_picks_hourly_throughput_stream(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "picks_hourly_throughput")
-    src = _source(root, "picks")
-    P.start_hourly_throughput(spark, src["source"], f"{run}/out", f"{run}/checkpoint",
-                              glob=src["glob"]).awaitTermination()
+    P.start_hourly_throughput(spark, _table_path(root, "picks"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return P.read_hourly_throughput(spark, f"{run}/out")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kirana.plans import picking
 from kirana.plans.prices import prices_by_item
 from kirana.sources import Tables
+from kirana.streaming import jobs
 from kirana.streaming import picks as P
 from kirana.streaming.prices import flag_lines, start_price_audit
 from tests.builders import table, ts
@@ -170,3 +171,14 @@ def test_a_micro_batch_writes_few_files(spark, stream_dirs):
     picks = table(spark, "picks", [{"pick_id": f"p{i}", "received_at": days[i % len(days)]} for i in range(2000)]).repartition(8)
     P.remember(picks, f"{stream_dirs}/seen", 0)
     assert len(glob.glob(f"{stream_dirs}/seen/*/*.parquet")) <= 8
+
+
+@pytest.mark.parametrize("job, names", [
+    (jobs.run_picks_hourly_throughput_stream, ["picks"]),
+])
+def test_tables_may_be_folders_of_files(spark, sf001, workdir, job, names):
+    for name in names:
+        Tables(spark, sf001)[name].repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    want = job(spark, sf001)
+    got = job(spark, workdir)
+    assert want.count() > 0 and not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
