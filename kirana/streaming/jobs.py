@@ -27,8 +27,7 @@ def _table_path(root: str, name: str) -> str:
 
 def run_picks_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "picks_stream_dedup")
-    src = _source(root, "picks")
-    P.start_picks_dedup(spark, src["source"], f"{run}/out", f"{run}/checkpoint", glob=src["glob"]).awaitTermination()
+    P.start_picks_dedup(spark, _table_path(root, "picks"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return spark.read.schema(Tables(spark, root).picks.schema).parquet(f"{run}/out").select(*P.DEDUP_COLUMNS)
 
 
@@ -41,9 +40,7 @@ def run_picks_hourly_throughput_stream(spark: SparkSession, root: str) -> DataFr
 def run_container_state_stream(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "container_state")
     items = Tables(spark, root).erp_items
-    src = _source(root, "picks")
-    P.start_container_state(spark, src["source"], items, f"{run}/out", f"{run}/checkpoint",
-                            glob=src["glob"]).awaitTermination()
+    P.start_container_state(spark, _table_path(root, "picks"), items, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return P.read_container_state(spark, f"{run}/out")
 
 
