@@ -14,11 +14,6 @@ from kirana.streaming.postings import COLUMNS, start_unanswered
 from kirana.streaming.prices import AUDIT_STREAM_COLUMNS, start_price_audit
 
 
-def _source(root: str, name: str) -> dict:
-    """Stream a table stored as ``<root>/<name>.parquet``: the folder, filtered to its file."""
-    return {"source": root.rstrip("/"), "glob": f"{name}.parquet"}
-
-
 def _table_path(root: str, name: str) -> str:
     """Where a stream finds the table ``<root>/<name>.parquet``, be it one file or a folder of files. It is
     a pattern, as a stream takes the path of a single file for a folder."""
@@ -47,9 +42,8 @@ def run_container_state_stream(spark: SparkSession, root: str) -> DataFrame:
 def run_streaming_price_audit(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "streaming_price_audit")
     t = Tables(spark, root)
-    src = _source(root, "billing_lines")
-    start_price_audit(spark, src["source"], t.billing_docs, t.item_prices, f"{run}/out", f"{run}/checkpoint",
-                      glob=src["glob"]).awaitTermination()
+    start_price_audit(spark, _table_path(root, "billing_lines"), t.billing_docs, t.item_prices, f"{run}/out",
+                      f"{run}/checkpoint").awaitTermination()
     out = spark.read.parquet(f"{run}/out")
     return out.select(*[F.col(c) for c in AUDIT_STREAM_COLUMNS])
 
@@ -57,8 +51,8 @@ def run_streaming_price_audit(spark: SparkSession, root: str) -> DataFrame:
 def run_unanswered_postings(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "unanswered_postings")
     for closing in (False, True):
-        start_unanswered(spark, root.rstrip("/"), f"{run}/out", f"{run}/checkpoint", closing=closing, docs_glob="billing_docs.parquet",
-                         receipts_glob="posting_receipts.parquet").awaitTermination()
+        start_unanswered(spark, _table_path(root, "billing_docs"), f"{run}/out", f"{run}/checkpoint", closing=closing,
+                         receipts_source=_table_path(root, "posting_receipts")).awaitTermination()
     return spark.read.schema(Tables(spark, root).billing_docs.select(*COLUMNS).schema).parquet(f"{run}/out").distinct()
 
 

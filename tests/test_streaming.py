@@ -177,6 +177,8 @@ def test_a_micro_batch_writes_few_files(spark, stream_dirs):
     (jobs.run_picks_hourly_throughput_stream, ["picks"]),
     (jobs.run_picks_stream_dedup, ["picks"]),
     (jobs.run_container_state_stream, ["picks", "erp_items"]),
+    (jobs.run_streaming_price_audit, ["billing_lines", "billing_docs", "item_prices"]),
+    (jobs.run_unanswered_postings, ["billing_docs", "posting_receipts"]),
 ])
 def test_tables_may_be_folders_of_files(spark, sf001, workdir, job, names):
     for name in names:
