@@ -80,3 +80,11 @@ def test_pricing_scans_the_lines_twice_at_most(spark, sf001, job):
     df.collect()
     plan = _plan(df).split("== Initial Plan ==")[0]
     assert 1 <= len(re.findall(r"FileScan parquet [^\n]*billing_lines", plan)) <= 2
+
+
+def test_few_selected_notes_leave_the_line_table_unshuffled(spark, sf001):
+    rows = Tables(spark, sf001)
+    docs, lines = (spark.createDataFrame(df.rdd, df.schema) for df in (rows.billing_docs, rows.billing_lines))   # of unknown size
+    notes = billing.reprice_selection(docs)
+    plan = _plan(billing.rebuilt_line_table(lines, notes, billing.reprice_lines(notes, lines, rows.item_prices, rows.erp_items)))
+    assert re.search(r"BroadcastHashJoin \[parent.*LeftAnti", plan) and "SortMergeJoin [parent" not in plan
