@@ -43,26 +43,44 @@ REPLICATE_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS \"table\", count(*) AS rows_written FROM {name}" for name in TABLES if name != "picks")
 
 
-def compare_copy(name: str, table: DataFrame, copy: DataFrame) -> DataFrame:
-    """Per column of ``copy``: its rows, nulls and total text length, and the rows, repeats counted, that only
-    one of the two tables holds. Rows are compared by a digest, so that long texts are not shuffled."""
-    texts = {f.name for f in table.schema.fields if f.dataType.typeName() == "string"}
+COMPARED_PARTS = 256        # by a hash of the row; only parts that differ are compared row by row
+
+
+def count_differences(table: DataFrame, copy: DataFrame) -> int:
+    """The rows, repeats counted, that only one of two tables of the same columns holds.
 
+    Rows are compared by a digest. Each part of the digests is first added up to a few checksums, for which no
+    row is shuffled; the rows themselves are only brought together in parts whose checksums differ.
+    """
     def marked(df: DataFrame, side: int) -> DataFrame:
         values = [F.to_json(F.struct(f.name), {"ignoreNullFields": "false"}) if isinstance(f.dataType, NESTED) else F.col(f.name).cast("string")
                   for f in df.schema.fields]
         whole = F.to_json(F.struct(*[v.alias(f"c{k}") for k, v in enumerate(values)]), {"ignoreNullFields": "false"})
-        return df.select(F.sha2(whole, 256).alias("row"), F.lit(side).alias("side"))
+        return df.select(F.sha2(whole, 256).alias("row"), F.lit(side).cast("bigint").alias("side"))
 
-    differing = (marked(table, 1).union(marked(copy, -1)).groupBy("row").agg(F.abs(F.sum("side")).alias("n"))
-                 .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("differences")))
+    rows = marked(table, 1).union(marked(copy, -1)).withColumns({"a": F.xxhash64("row"), "b": F.xxhash64(F.lit(1), "row")})
+    rows = rows.withColumn("part", F.pmod("a", F.lit(COMPARED_PARTS)))
+    # Halves of 32 bits, whose sums stay within 64 bits.
+    halves = [half for h in ("a", "b") for half in (F.shiftrightunsigned(h, 32), F.col(h).bitwiseAND(0xFFFFFFFF))]
+    sums = rows.groupBy("part").agg(F.sum("side").alias("n"), *[F.sum(F.col("side") * half).alias(f"s{k}") for k, half in enumerate(halves)])
+    differing = [r.part for r in sums.where("n != 0 or s0 != 0 or s1 != 0 or s2 != 0 or s3 != 0").select("part").collect()]
+    if not differing:
+        return 0
+    return (rows.where(F.col("part").isin(differing)).groupBy("row").agg(F.abs(F.sum("side")).alias("n"))
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first().n)
+
+
+def compare_copy(name: str, table: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per column of ``copy``: its rows, nulls and total text length, and the rows that only one of the two
+    tables holds (see ``count_differences``)."""
+    texts = {f.name for f in table.schema.fields if f.dataType.typeName() == "string"}
     zero = F.lit(0).cast("bigint")
     counts = copy.agg(F.count(F.lit(1)).alias("rows"), *[F.struct(
         F.count_if(F.col(c).isNull()).alias("nulls"), (F.coalesce(F.sum(F.length(c)), zero) if c in texts else F.lit(None).cast("bigint")).alias("length"))
         .alias(f"_{k}") for k, c in enumerate(copy.columns)])
     columns = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("rows").alias("row_count"), F.col(f"_{k}.nulls").alias("null_count"),
                                           F.col(f"_{k}.length").alias("text_length")) for k, c in enumerate(copy.columns)]))
-    return counts.select(F.lit(name).alias("table_name"), columns).crossJoin(F.broadcast(differing))
+    return counts.select(F.lit(name).alias("table_name"), columns).withColumn("differences", F.lit(count_differences(table, copy)).cast("bigint"))
 
 
 def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:

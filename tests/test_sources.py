@@ -52,6 +52,16 @@ def test_csv_keeps_every_value(spark, workdir):
     assert {r.differences for r in compare_copy("t", table, changed).collect()} == {2}
 
 
+def test_equal_tables_are_compared_without_shuffling_their_rows(spark):
+    from kirana.plans.exchange import compare_copy, count_differences
+    table = spark.range(3_000).select((F.col("id") % 2_000).alias("n"), F.col("id").cast("string").alias("t")).union(spark.createDataFrame([(7, "7")] * 2))
+    compared = compare_copy("t", table, table.repartition(3))
+    assert {r.differences for r in compared.collect()} == {0}
+    assert "hashpartitioning(row" not in compared._jdf.queryExecution().executedPlan().toString()
+    assert count_differences(table, table.distinct()) == 2      # repeats count
+    assert count_differences(table, table.withColumn("t", F.when(F.col("n") != 5, F.col("t")))) == 4
+
+
 def test_json_envelope(spark, workdir):
     os.makedirs(f"{workdir}/env")
     with open(f"{workdir}/env/products.json", "w") as f:
